@@ -74,8 +74,9 @@ def intent_of(text: F.Column) -> F.Column:
 
 
 def classify_questions(df: DataFrame, column: str = "question_text") -> DataFrame:
-    """Input rows with an ``intent`` column, blank questions dropped."""
-    return df.where(F.col(column).isNotNull() & (F.trim(F.col(column)) != "")).withColumn(
+    """Input rows with an ``intent`` column; null and blank (white space only) questions dropped."""
+    blank = F.col(column).rlike(r"^[\s\x0B\pZ]*$")
+    return df.where(F.col(column).isNotNull() & ~blank).withColumn(
         "intent", intent_of(F.col(column))
     )
 

@@ -31,8 +31,14 @@ class Thresholds:
 
 DEFAULT = Thresholds()
 
-ZERO_RATE = F.lit(0).cast("decimal(10,2)")
-ZERO_MONEY = F.lit(0).cast("decimal(18,2)")
+
+
+def _zero_rate() -> F.Column:
+    return F.lit(0).cast("decimal(10,2)")
+
+
+def _zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def _numbered(rows: F.Column) -> list[F.Column]:
@@ -79,10 +85,10 @@ def recommendations(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures:
         .join(repeat.select("merchant_id", "repeat_rate"), "merchant_id", "left")
         .join(txn.select("merchant_id", "approval_rate"), "merchant_id", "left")
     )
-    tk = F.coalesce(F.col("avg_ticket"), ZERO_MONEY)
-    ind = F.coalesce(F.col("industry_ticket"), ZERO_MONEY)
-    rep = F.coalesce(F.col("repeat_rate"), ZERO_RATE)
-    appr = F.coalesce(F.col("approval_rate"), ZERO_RATE)
+    tk = F.coalesce(F.col("avg_ticket"), _zero_money())
+    ind = F.coalesce(F.col("industry_ticket"), _zero_money())
+    rep = F.coalesce(F.col("repeat_rate"), _zero_rate())
+    appr = F.coalesce(F.col("approval_rate"), _zero_rate())
     c1 = (tk > 0) & (tk < ind)
     c2 = rep < thresholds.repeat
     c3 = appr < thresholds.approval
@@ -133,8 +139,8 @@ def merchant_alerts(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures:
         .join(hs.select("merchant_id", "fraud_rate"), "merchant_id", "left")
         .join(txn.select("merchant_id", "decline_rate"), "merchant_id", "left")
     )
-    fr = F.coalesce(F.col("fraud_rate"), ZERO_RATE)
-    dr = F.coalesce(F.col("decline_rate"), ZERO_RATE)
+    fr = F.coalesce(F.col("fraud_rate"), _zero_rate())
+    dr = F.coalesce(F.col("decline_rate"), _zero_rate())
     c1 = fr > thresholds.fraud
     c2 = dr > thresholds.decline
 
