@@ -13,8 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import activity, base, customers, filters, fraud, health, industry, rules, search, settlements
+from cardlens.operators import activity, base, customers, filters, fraud, health, industry, lookups, rules, search, settlements
 from cardlens.plans import dashboard
+from cardlens.sources import ingest
 from cardlens.sources.tables import PaymentTables, load_tables
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -312,3 +313,19 @@ def selected_merchant_dashboards(spark: SparkSession, tables_dir: str, ids: Iter
         chosen = picks.select(F.explode(F.array("a", "b", "a", F.lit(-1).cast("long"))).alias("merchant_id"))
         return dashboard.merchant_dashboards(t, chosen)
     return dashboard.merchant_dashboards(t, ids)
+
+
+# Assistant lookups
+
+
+def agent_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON answer per stored assistant lookup request."""
+    return lookups.agent_lookup_answers(tables(spark, tables_dir))
+
+
+# Ingest
+
+
+def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-table ingest counts; with ``out``, also writes clean and quarantine tables there."""
+    return ingest.ingest_payment_tables(spark, tables_dir, out)
