@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import activity, base, customers, filters, fraud, health, industry, lookups, rules, search, settlements
 from cardlens.plans import dashboard
+from cardlens.streaming import alerts as alert_stream
 from cardlens.sources import ingest
 from cardlens.sources.tables import PaymentTables, load_tables
 
@@ -329,3 +330,21 @@ def agent_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-table ingest counts; with ``out``, also writes clean and quarantine tables there."""
     return ingest.ingest_payment_tables(spark, tables_dir, out)
+
+
+# Streams
+
+
+def notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications kept current by the alert stream over the tables' files."""
+    return alert_stream.stream_job(spark, tables_dir, "notifications")
+
+
+def merchant_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant alerts kept current by the alert stream over the tables' files."""
+    return alert_stream.stream_job(spark, tables_dir, "merchant_alerts")
+
+
+def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest high-risk fraud alerts kept current by the alert stream over the tables' files."""
+    return alert_stream.stream_job(spark, tables_dir, "fraud_alerts")

@@ -112,16 +112,30 @@ def fraud_alerts(t: PaymentTables, above: int = 70, k: int = 5) -> DataFrame:
     Order: detection time descending with null times first, then
     ``fraud_id``.  The count is taken after the limit.  Every merchant gets a
     row; merchants without candidates get 0 and an empty list.
+    """
+    return alert_lists(t.merchants, top_alerts(base.fraud_matches(t), above, k))
+
+
+def top_alerts(matches: DataFrame, above: int = 70, k: int = 5) -> DataFrame:
+    """The ``k`` latest matched events above ``above`` per merchant, with their rank ``rn``.
 
     The ``row_number() <= k`` filter plans as a window group limit, which
     keeps only the top ``k`` per merchant inside each task before the
     shuffle, so a merchant with millions of events ships ``k`` rows per task.
+    Top-k lists merge: the top ``k`` of a union is the top ``k`` of the
+    union of the parts' top ``k``, which the streaming job relies on.
     """
-    cand = base.fraud_matches(t).where(
-        F.col("merchant_id").isNotNull() & (F.col("risk_score") > above)
-    )
+    cand = matches.where(F.col("merchant_id").isNotNull() & (F.col("risk_score") > above))
     w = Window.partitionBy("merchant_id").orderBy(F.col("detected_time").desc_nulls_first(), F.col("fraud_id").asc())
-    top = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+    return (
+        cand.select("merchant_id", "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time")
+        .withColumn("rn", F.row_number().over(w))
+        .where(F.col("rn") <= k)
+    )
+
+
+def alert_lists(merchants: DataFrame, top: DataFrame) -> DataFrame:
+    """``merchant_id, critical_fraud_alerts_count, alerts`` for every merchant from ranked alerts."""
     lists = top.groupBy("merchant_id").agg(
         F.array_sort(
             F.collect_list(
@@ -137,7 +151,7 @@ def fraud_alerts(t: PaymentTables, above: int = 70, k: int = 5) -> DataFrame:
             )
         ).alias("ranked")
     )
-    joined = t.merchants.select("merchant_id").join(lists, "merchant_id", "left")
+    joined = merchants.select("merchant_id").join(lists, "merchant_id", "left")
     alerts = F.coalesce(F.transform("ranked", lambda x: x["alert"]), F.array().cast(f"array<{ALERT_TYPE}>"))
     return joined.select(
         "merchant_id",
