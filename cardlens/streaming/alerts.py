@@ -82,6 +82,13 @@ def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -
     return df.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """The rows this batch wrote to ``path`` (read back, so later steps do not recompute them)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -114,8 +121,8 @@ def process_batch(
     new_frauds = batch_frauds.dropDuplicates(["fraud_id"]).join(old_frauds.select("fraud_id"), "fraud_id", "left_anti")
     _write(new_auths, p["auths"], batch_id)
     _write(new_frauds, p["frauds"], batch_id)
-    new_auths = spark.read.parquet(p["auths"]).where(F.col("batch_id") == batch_id).drop("batch_id")
-    new_frauds = spark.read.parquet(p["frauds"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+    new_auths = _written(spark, p["auths"], auth_schema, batch_id)
+    new_frauds = _written(spark, p["frauds"], fraud_schema, batch_id)
 
     # Matches completed by this batch: new events against every authorization,
     # and earlier (still unmatched) events against the new authorizations.
@@ -168,9 +175,9 @@ def process_batch(
     _write(types, p["types"], batch_id)
     _write(top, p["top"], batch_id)
 
-    totals = spark.read.parquet(p["totals"]).where(F.col("batch_id") == batch_id).drop("batch_id")
-    types = spark.read.parquet(p["types"]).where(F.col("batch_id") == batch_id).drop("batch_id")
-    top = spark.read.parquet(p["top"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+    totals = _written(spark, p["totals"], TOTALS_SCHEMA, batch_id)
+    types = _written(spark, p["types"], TYPES_SCHEMA, batch_id)
+    top = _written(spark, p["top"], TOP_SCHEMA, batch_id)
     for name, df in snapshots(merchants, totals, types, top, thresholds).items():
         _write(df, p[name], batch_id)
 
