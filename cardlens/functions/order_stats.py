@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.lineage import cut
+
 _GROUP = "_group"
 
 
@@ -36,7 +38,9 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: Data
         keys = [_GROUP]
     spark = values.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Checkpointed so that the chunk counts and the chunk rows below come from
+    # one and the same range partitioning, however the two branches are planned.
+    ranged = cut(
         values.select(*keys, value)
         .where(F.col(value).isNotNull())
         .repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col(value))

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,7 +168,7 @@ def authorizations_between_dates(
 ) -> DataFrame:
     """Unique authorizations inside an inclusive date range (ends may be None)."""
     t = tables(spark, tables_dir)
-    return base.authorizations(replace(t, auths=filters.between_dates(t.auths, start, end)))
+    return base.authorizations(t.replace(auths=filters.between_dates(t.auths, start, end)))
 
 
 def authorizations_in_period(
@@ -178,7 +176,7 @@ def authorizations_in_period(
 ) -> DataFrame:
     """Unique authorizations inside a period preset ending on ``as_of``."""
     t = tables(spark, tables_dir)
-    return base.authorizations(replace(t, auths=filters.in_period(t.auths, preset, as_of)))
+    return base.authorizations(t.replace(auths=filters.in_period(t.auths, preset, as_of)))
 
 
 # Industry and categories

@@ -15,8 +15,6 @@ map task first and only one partial row per task crosses the shuffle.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +65,7 @@ def with_unique_auths(t: PaymentTables) -> PaymentTables:
     ``auth_id`` exchange, which Spark computes once and reuses."""
     if t.auths_unique:
         return t
-    return replace(t, auths=unique_auths(t.auths), auths_unique=True)
+    return t.replace(auths=unique_auths(t.auths), auths_unique=True)
 
 
 def fraud_counts(frauds: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ body with ``to_json``; nothing is evaluated row by row in Python.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +87,7 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
         F.col("auth_id").isNotNull()
     ).distinct()
     st = settlements.settlement_status(
-        replace(
-            t,
-            auths=t.auths.join(wanted_auths, "auth_id", "left_semi"),
+        t.replace(auths=t.auths.join(wanted_auths, "auth_id", "left_semi"),
             settlements=settlements._settlements(t).join(wanted_auths, "auth_id", "left_semi"),
             auths_unique=False,
         )

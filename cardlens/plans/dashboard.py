@@ -1,8 +1,10 @@
 """The merchant dashboard: one row per merchant with eleven nested sections.
 
-All sections are derived in one plan from a single de-duplication of the
-authorizations (:func:`cardlens.operators.base.with_unique_auths`): Spark
-computes that ``auth_id`` exchange once and every section reads it.  Lists
+All sections are derived from a single de-duplication of the
+authorizations, written once as Parquet under the checkpoint folder: each
+section then scans only the columns it needs, and the optimizer cannot push
+a section's own filters into the shared step and so compute it again per
+section.  Lists
 are collected per merchant only after the per-section aggregation has
 reduced them to a bounded size (24 hours plus a null hour, the fraud types,
 three segments, eight categories, three recommendations, two alerts).
@@ -16,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.lineage import as_table
 from cardlens.operators import activity, base, customers, fraud, health, industry, rules
 from cardlens.operators.filters import for_merchants, in_period
 from cardlens.sources.tables import PaymentTables
@@ -61,7 +64,8 @@ def _listed(df: DataFrame, name: str, fields: list[str], sort_key: F.Column) ->
 
 def sections(t: PaymentTables, thresholds: rules.Thresholds = rules.DEFAULT) -> dict[str, DataFrame]:
     """Every dashboard section as a merchant-keyed DataFrame, sharing intermediate results."""
-    t = base.with_unique_auths(t)
+    if not t.auths_unique:
+        t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
     hs = health.health_scores(t)
     txn = health.transaction_health(t)
     pricing = health.pricing_signal(t)
@@ -146,9 +150,7 @@ def merchant_dashboards_in_period(
     Fraud events follow their authorization (they are matched to the kept
     authorizations only), and industry means use the same period.
     """
-    from dataclasses import replace
-
-    return merchant_dashboards(replace(t, auths=in_period(t.auths, preset, as_of), auths_unique=False), None, thresholds)
+    return merchant_dashboards(t.replace(auths=in_period(t.auths, preset, as_of), auths_unique=False), None, thresholds)
 
 
 def export_json(df: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -10,7 +10,7 @@ declared types (keeping filter pushdown and column pruning intact).
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,25 +55,63 @@ def read_table(
     return conform(reader.load(path), schema)
 
 
-@dataclass
+TABLE_FIELDS = {
+    "merchants": "merchants",
+    "auths": "authorization_transactions",
+    "frauds": "fraud_events",
+    "settlements": "settlement_transactions",
+    "requests": "agent_requests",
+    "questions": "assistant_questions",
+}
+
+
 class PaymentTables:
     """The payment tables as lazy DataFrames.
 
-    Any member may be replaced (``dataclasses.replace``) to run the same
-    operators over a filtered or streamed slice of the data.
+    A member is created on first use, so a job that only needs two tables
+    only touches two tables.  :meth:`replace` returns a copy with some
+    members swapped, for running the same operators over a filtered,
+    de-duplicated or streamed slice of the data.
     """
 
-    merchants: DataFrame
-    auths: DataFrame
-    frauds: DataFrame
-    settlements: DataFrame | None = None
-    requests: DataFrame | None = None
-    questions: DataFrame | None = None
-    # True when ``auths`` already holds one row per ``auth_id`` (for example
-    # after :func:`cardlens.operators.base.with_unique_auths`), so operators
-    # skip their own de-duplication and share the caller's.
-    auths_unique: bool = False
-    extras: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(
+        self,
+        merchants: DataFrame | None = None,
+        auths: DataFrame | None = None,
+        frauds: DataFrame | None = None,
+        settlements: DataFrame | None = None,
+        requests: DataFrame | None = None,
+        questions: DataFrame | None = None,
+        auths_unique: bool = False,
+        loader: Callable[[str], DataFrame | None] | None = None,
+    ):
+        given = dict(
+            merchants=merchants, auths=auths, frauds=frauds, settlements=settlements, requests=requests, questions=questions
+        )
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        # True when ``auths`` already holds one row per ``auth_id`` (for example
+        # after :func:`cardlens.operators.base.with_unique_auths`), so operators
+        # skip their own de-duplication and share the caller's.
+        self.auths_unique = auths_unique
+
+    def _get(self, member: str) -> DataFrame | None:
+        if member not in self._frames and self._loader is not None:
+            self._frames[member] = self._loader(TABLE_FIELDS[member])
+        return self._frames.get(member)
+
+    merchants = property(lambda self: self._get("merchants"))
+    auths = property(lambda self: self._get("auths"))
+    frauds = property(lambda self: self._get("frauds"))
+    settlements = property(lambda self: self._get("settlements"))
+    requests = property(lambda self: self._get("requests"))
+    questions = property(lambda self: self._get("questions"))
+
+    def replace(self, **changes) -> PaymentTables:
+        """A copy with the given members (or ``auths_unique``) replaced."""
+        out = PaymentTables(auths_unique=changes.pop("auths_unique", self.auths_unique), loader=self._loader)
+        out._frames = {**self._frames, **changes}
+        return out
 
     @property
     def spark(self) -> SparkSession:
@@ -87,26 +125,17 @@ def load_tables(
     options: dict[str, str] | None = None,
     optional: bool = True,
 ) -> PaymentTables:
-    """Load the payment tables found at ``location``.
+    """The payment tables found at ``location``, each read when first used.
 
-    The merchants, authorization and fraud tables are required.  Settlements,
-    agent requests and questions are loaded when present; with
-    ``optional=False`` their absence is an error.
+    Settlements, agent requests and questions are optional: when their file
+    is absent the member is ``None`` (with ``optional=False`` reading it
+    fails instead).
     """
 
-    def read(name: str) -> DataFrame:
+    def read(name: str) -> DataFrame | None:
+        required = name in ("merchants", "authorization_transactions", "fraud_events")
+        if fmt != "jdbc" and optional and not required and not os.path.exists(os.path.join(location, f"{name}.{fmt}")):
+            return None
         return read_table(spark, location, name, fmt, options)
 
-    def maybe(name: str) -> DataFrame | None:
-        if fmt != "jdbc" and optional and not os.path.exists(os.path.join(location, f"{name}.{fmt}")):
-            return None
-        return read(name)
-
-    return PaymentTables(
-        merchants=read("merchants"),
-        auths=read("authorization_transactions"),
-        frauds=read("fraud_events"),
-        settlements=maybe("settlement_transactions"),
-        requests=maybe("agent_requests"),
-        questions=maybe("assistant_questions"),
-    )
+    return PaymentTables(loader=read)

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions import exact
+from cardlens.functions.lineage import work_folder
 from cardlens.operators import base, fraud, rules
 from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
@@ -279,30 +280,6 @@ def run_to_completion(
     q.awaitTermination()
 
 
-def work_folder(spark: SparkSession, job: str, key: str) -> str:
-    """A folder for a job's state and stream checkpoint under the session's checkpoint directory.
-
-    The folder depends only on the job and ``key`` (the input location), so
-    running the job again resumes from its checkpoint.  When no checkpoint
-    directory is configured, a local-mode session gets one in the system
-    temporary folder; any other session must configure ``spark.checkpoint.dir``
-    on shared storage.
-    """
-    import hashlib
-    import tempfile
-
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="cardlens-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return os.path.join(root, job, digest)
-
-
 def table_files(tables_dir: str, name: str) -> str:
     """Stream source path for a table: its folder of arriving files, or its single Parquet file.
 
