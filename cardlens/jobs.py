@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import activity, base, customers, filters, fraud, health, industry, lookups, rules, search, settlements
+from cardlens.operators import activity, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements
 from cardlens.plans import dashboard
 from cardlens.streaming import alerts as alert_stream
 from cardlens.sources import ingest
@@ -346,3 +346,11 @@ def merchant_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest high-risk fraud alerts kept current by the alert stream over the tables' files."""
     return alert_stream.stream_job(spark, tables_dir, "fraud_alerts")
+
+
+# Fraud scoring
+
+
+def fraud_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud probability of every authorization from a model fitted on sales before July 2025."""
+    return fraud_model.fraud_risk_scores(tables(spark, tables_dir))
