@@ -34,18 +34,20 @@ def industry_tickets(t: PaymentTables) -> DataFrame:
     )
 
 
-def industry_benchmark(t: PaymentTables) -> DataFrame:
+def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None) -> DataFrame:
     """Each merchant's mean ticket against the mean ticket of its stored code.
 
     The industry mean pools every merchant's authorizations carrying that
     code (the merchant's own included) and is weighted by authorization.  A
     merchant appears when it has authorizations and its code has a mean.
-    The gap is one exact fraction rounded once.
+    The gap is one exact fraction rounded once.  ``industry`` may supply
+    precomputed :func:`industry_sums` (for example maintained incrementally).
     """
     totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"])).select(
         "merchant_id", "amount_sum", "amount_n"
     )
-    ind = industry_sums(t).where(F.col("amount_n") > 0).select(
+    sums = industry if industry is not None else industry_sums(t)
+    ind = sums.where(F.col("amount_n") > 0).select(
         "mcc", F.col("amount_sum").alias("i_sum"), F.col("amount_n").alias("i_n")
     )
     m = t.merchants.select("merchant_id", "merchant_name", "mcc")

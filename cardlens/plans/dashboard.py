@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.lineage import as_table
-from cardlens.operators import activity, base, customers, fraud, health, industry, rules
+from cardlens.operators import activity, base, customers, fraud, health, rules
+from cardlens.operators import industry as industry_mod
 from cardlens.operators.filters import for_merchants, in_period
 from cardlens.sources.tables import PaymentTables
 
@@ -62,14 +63,20 @@ def _listed(df: DataFrame, name: str, fields: list[str], sort_key: F.Column) ->
     )
 
 
-def sections(t: PaymentTables, thresholds: rules.Thresholds = rules.DEFAULT) -> dict[str, DataFrame]:
-    """Every dashboard section as a merchant-keyed DataFrame, sharing intermediate results."""
+def sections(
+    t: PaymentTables, thresholds: rules.Thresholds = rules.DEFAULT, industry: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every dashboard section as a merchant-keyed DataFrame, sharing intermediate results.
+
+    ``industry`` optionally supplies the industry sums behind the benchmark
+    (see :func:`cardlens.operators.industry.industry_sums`).
+    """
     if not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
     hs = health.health_scores(t)
     txn = health.transaction_health(t)
     pricing = health.pricing_signal(t)
-    bench = industry.industry_benchmark(t)
+    bench = industry_mod.industry_benchmark(t, industry)
     cards = customers.customer_totals(t)
     segs = customers.customer_segments(t, cards=cards)
     repeat = customers.repeat_analysis(t, cards=cards)
@@ -92,7 +99,7 @@ def sections(t: PaymentTables, thresholds: rules.Thresholds = rules.DEFAULT) ->
         "transaction_health": _single(txn, "transaction_health", TXN_FIELDS),
         "repeat_analysis": _single(repeat, "repeat_analysis", REPEAT_FIELDS),
         "category_insights": _listed(
-            industry.category_insights(t), "category_insights", CATEGORY_FIELDS, F.col("rank")
+            industry_mod.category_insights(t), "category_insights", CATEGORY_FIELDS, F.col("rank")
         ),
         "recommendations": _listed(
             rules.recommendations(t, thresholds, figures), "recommendations", REC_FIELDS, F.col("position")
@@ -115,6 +122,7 @@ def merchant_dashboards(
     t: PaymentTables,
     ids: Iterable[int] | DataFrame | None = None,
     thresholds: rules.Thresholds = rules.DEFAULT,
+    industry: DataFrame | None = None,
 ) -> DataFrame:
     """One dashboard row per merchant (or per selected merchant id).
 
@@ -124,7 +132,7 @@ def merchant_dashboards(
     ``merchant_id`` are still pushed below the per-merchant aggregations by
     the optimizer where that does not change results.
     """
-    parts = sections(t, thresholds)
+    parts = sections(t, thresholds, industry)
     out = t.merchants.select("merchant_id")
     for name in SECTIONS:
         out = out.join(parts[name], "merchant_id", "left")
