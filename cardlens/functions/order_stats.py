@@ -68,3 +68,37 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: Data
 def upper_quartile_position(n) -> F.Column:
     """Zero-based position ``floor(0.75 * (n - 1))`` of the interpolated 75th percentile's lower neighbour."""
     return F.call_function("div", (F.col(n) - 1) * 3, F.lit(4))
+
+
+def global_positions(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 1-based position in ``order`` over the whole table.
+
+    A window without a partition would sort everything in one task.  Here
+    rows are range-partitioned and sorted by ``order`` (checkpointed, so
+    every branch sees the same partitioning); each row's index inside its
+    partition comes from ``monotonically_increasing_id`` (which encodes the
+    partition in its upper bits and counts rows in the lower 33), and the
+    partition's offset from the counts of the partitions before it, a table
+    with one row per partition that is broadcast.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    low_bits = (1 << 33) - 1
+    ranged = cut(
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)))
+    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_pid")
+        .agg(F.count("*").alias("_cnt"))
+        .withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+        .select("_pid", "_offset")
+    )
+    # One row per partition: bounded by the partition count, not by the data.
+    positioned = ranged.join(F.broadcast(offsets), "_pid")
+    return positioned.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
+        "_pid", "_local", "_offset"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.order_stats import global_positions
 from cardlens.operators import base
 from cardlens.sources.tables import PaymentTables
 
@@ -42,12 +43,12 @@ def busiest_hours(t: PaymentTables, k: int = 3, hours: DataFrame | None = None)
 def merchant_directory(t: PaymentTables) -> DataFrame:
     """All merchants numbered by name (binary order, nulls last, ties by id).
 
-    A global ordering is a range-partitioned sort; the position is the
-    running count over that order, which Spark computes per range partition
-    plus the counts of the partitions before it.
+    The numbering is a range-partitioned sort plus per-partition offsets
+    (:func:`cardlens.functions.order_stats.global_positions`), so no single
+    task sorts the whole merchant table.
     """
-    w = Window.orderBy(F.col("merchant_name").asc_nulls_last(), F.col("merchant_id").asc())
-    return t.merchants.select("merchant_id", "merchant_name", F.row_number().over(w).cast("long").alias("position"))
+    order = [F.col("merchant_name").asc_nulls_last(), F.col("merchant_id").asc()]
+    return global_positions(t.merchants.select("merchant_id", "merchant_name"), order)
 
 
 # Keywords per intent, tested in this order as lower-case substrings; the first match wins.

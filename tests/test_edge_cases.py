@@ -193,3 +193,14 @@ def test_lookup_parameters(spark):
     body = json.loads(r["r7"].body)
     assert r["r7"].status == "success" and body["settlement_amount"] == 10.0 and body["date"] == "2025-03-05"
     assert r["r8"].status == "error"
+
+
+def test_global_positions_across_partitions(spark):
+    from cardlens.functions.order_stats import global_positions
+
+    rnd = random.Random(5)
+    names = [rnd.choice(["b", "a", "Z", "é", None, "a "]) for _ in range(500)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "merchant_id long, merchant_name string")
+    got = global_positions(df, [F.col("merchant_name").asc_nulls_last(), F.col("merchant_id").asc()], partitions=7)
+    want = sorted(range(500), key=lambda i: (names[i] is None, (names[i] or "").encode(), i))
+    assert {r.merchant_id: r.position for r in got.collect()} == {mid: pos + 1 for pos, mid in enumerate(want)}
