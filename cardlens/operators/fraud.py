@@ -19,7 +19,7 @@ from cardlens.sources.tables import PaymentTables
 ALERT_TYPE = "struct<fraud_type:string,risk_score:int,reason:string,detected_time:timestamp_ntz>"
 
 
-def fraud_monitor(t: PaymentTables) -> DataFrame:
+def fraud_monitor(t: PaymentTables, totals: DataFrame | None = None) -> DataFrame:
     """Event counts, rates and mean risk by fraud type for every active merchant.
 
     Each authorization contributes one row per fraud event (of that event's
@@ -31,9 +31,11 @@ def fraud_monitor(t: PaymentTables) -> DataFrame:
     Computed without expanding authorizations: typed rows come from the
     event join, and the clean-authorization count (authorizations minus
     flagged ones) is added to the null-type group by a union and a second
-    small aggregation.
+    small aggregation.  ``totals`` may supply precomputed merchant totals
+    with ``n`` and ``flagged``.
     """
-    totals = base.merchant_totals(base.auth_facts(t, ["auth_id", "merchant_id"]))
+    if totals is None:
+        totals = base.merchant_totals(base.auth_facts(t, ["auth_id", "merchant_id"]))
     events = (
         base.fraud_matches(t)
         .where(F.col("merchant_id").isNotNull())

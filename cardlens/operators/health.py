@@ -30,7 +30,7 @@ def health_counts(t: PaymentTables) -> DataFrame:
     return base.merchant_totals(facts).select("merchant_id", "n", "approved", "flagged")
 
 
-def health_scores(t: PaymentTables, compat: bool = False) -> DataFrame:
+def health_scores(t: PaymentTables, compat: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """Health score and band for every merchant.
 
     score = 55 + 0.3 * approval_rate - 0.2 * fraud_rate; Good from 80, Fair
@@ -39,6 +39,9 @@ def health_scores(t: PaymentTables, compat: bool = False) -> DataFrame:
     With ``compat=True`` every input row counts, repeats included, and each
     row is weighted by ``max(1, e)`` where ``e`` is its number of fraud
     events, as a left join of authorizations to fraud events counts them.
+
+    ``totals`` may supply precomputed :func:`cardlens.operators.base.merchant_totals`
+    (with ``flagged``) shared with other sections.
     """
     if compat:
         rows = t.auths.select("auth_id", "merchant_id", "auth_status").join(
@@ -55,6 +58,8 @@ def health_scores(t: PaymentTables, compat: bool = False) -> DataFrame:
                 F.sum(e).alias("flagged"),
             )
         )
+    elif totals is not None:
+        counts = totals.select("merchant_id", "n", "approved", "flagged")
     else:
         counts = health_counts(t)
     joined = _merchant_ids(t).join(counts, "merchant_id", "left")
@@ -63,9 +68,10 @@ def health_scores(t: PaymentTables, compat: bool = False) -> DataFrame:
     )
 
 
-def transaction_health(t: PaymentTables) -> DataFrame:
+def transaction_health(t: PaymentTables, totals: DataFrame | None = None) -> DataFrame:
     """Approval and decline rates of every merchant with authorizations."""
-    totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "auth_status"]))
+    if totals is None:
+        totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "auth_status"]))
     return totals.select(
         "merchant_id",
         exact.rate(F.col("approved"), F.col("n")).alias("approval_rate"),
@@ -73,13 +79,14 @@ def transaction_health(t: PaymentTables) -> DataFrame:
     )
 
 
-def pricing_signal(t: PaymentTables) -> DataFrame:
+def pricing_signal(t: PaymentTables, totals: DataFrame | None = None) -> DataFrame:
     """Mean ticket and the sample standard deviation of amounts per merchant.
 
     ``price_variance`` is, despite its name, the standard deviation, null
     below two non-null amounts.
     """
-    totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"]))
+    if totals is None:
+        totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"]))
     return totals.select(
         "merchant_id",
         exact.mean_money(F.col("amount_sum"), F.col("amount_n")).alias("avg_ticket"),

@@ -34,7 +34,7 @@ def industry_tickets(t: PaymentTables) -> DataFrame:
     )
 
 
-def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None) -> DataFrame:
+def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Each merchant's mean ticket against the mean ticket of its stored code.
 
     The industry mean pools every merchant's authorizations carrying that
@@ -43,9 +43,9 @@ def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None) -> D
     The gap is one exact fraction rounded once.  ``industry`` may supply
     precomputed :func:`industry_sums` (for example maintained incrementally).
     """
-    totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"])).select(
-        "merchant_id", "amount_sum", "amount_n"
-    )
+    if totals is None:
+        totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"]))
+    totals = totals.select("merchant_id", "amount_sum", "amount_n")
     sums = industry if industry is not None else industry_sums(t)
     ind = sums.where(F.col("amount_n") > 0).select(
         "mcc", F.col("amount_sum").alias("i_sum"), F.col("amount_n").alias("i_n")

@@ -73,14 +73,18 @@ def sections(
     """
     if not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
-    hs = health.health_scores(t)
-    txn = health.transaction_health(t)
-    pricing = health.pricing_signal(t)
-    bench = industry_mod.industry_benchmark(t, industry)
+    # One merchant-grain aggregation feeds health, transaction health, pricing,
+    # benchmark and fraud monitor, and one customer-grain aggregation feeds
+    # segments and repeat analysis.
+    totals = base.merchant_totals(base.auth_facts(t))
+    hs = health.health_scores(t, totals=totals)
+    txn = health.transaction_health(t, totals=totals)
+    pricing = health.pricing_signal(t, totals=totals)
+    bench = industry_mod.industry_benchmark(t, industry, totals=totals)
     cards = customers.customer_totals(t)
     segs = customers.customer_segments(t, cards=cards)
     repeat = customers.repeat_analysis(t, cards=cards)
-    monitor = fraud.fraud_monitor(t)
+    monitor = fraud.fraud_monitor(t, totals=totals)
     figures = rules.Figures(health=hs, txn_health=txn, pricing=pricing, benchmark=bench, repeat=repeat, monitor=monitor)
     return {
         "health_score": _single(hs, "health_score", HEALTH_FIELDS),
@@ -126,12 +130,17 @@ def merchant_dashboards(
 ) -> DataFrame:
     """One dashboard row per merchant (or per selected merchant id).
 
-    Selection is applied to the finished rows, never to the inputs, so
-    industry means, category names and cutoffs still see every merchant and
-    a selected merchant's row equals its row of the full build.  Filters on
-    ``merchant_id`` are still pushed below the per-merchant aggregations by
-    the optimizer where that does not change results.
+    With ``ids``, only the selected merchants' authorizations are read for
+    the per-merchant sections (a list becomes a filter pushed to the scan),
+    while industry sums and category names still use every merchant, so a
+    selected merchant's row equals its row of the full build.
     """
+    if ids is not None:
+        # Per-merchant sections only need the selected merchants' authorizations;
+        # industry means still pool every merchant's.
+        if industry is None:
+            industry = industry_mod.industry_sums(t)
+        t = t.replace(auths=for_merchants(t.auths, ids))
     parts = sections(t, thresholds, industry)
     out = t.merchants.select("merchant_id")
     for name in SECTIONS:

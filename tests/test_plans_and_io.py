@@ -47,3 +47,16 @@ def test_dashboard_json_round_trip(spark, data_root, tmp_path):
     doc = json.loads(line)
     assert set(doc) == {"merchant_id", *dashboard.SECTIONS}
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_selected_dashboards_equal_rows_of_full_build(spark, data_root):
+    t = load_tables(spark, str(data_root / "sf0.01"))
+    full = {r.merchant_id: repr(r) for r in dashboard.merchant_dashboards(t).collect()}
+    ids = sorted(full)[:2] + [sorted(full)[-1], sorted(full)[0], 0, -4]
+    picked = dashboard.merchant_dashboards(t, ids).collect()
+    assert sorted(r.merchant_id for r in picked) == sorted(set(ids) & set(full))
+    assert all(repr(r) == full[r.merchant_id] for r in picked)
+    as_frame = spark.createDataFrame([(i,) for i in ids], "merchant_id long")
+    assert sorted(map(repr, dashboard.merchant_dashboards(t, as_frame).collect())) == sorted(map(repr, picked))
+    plan = dashboard.merchant_dashboards(t, ids)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(merchant_id" in plan or "In(merchant_id" in plan
