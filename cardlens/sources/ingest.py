@@ -72,10 +72,11 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load, de-duplicate, validate and write the payment tables.
 
-    With ``out`` set, writes ``out/clean/<table>`` and
-    ``out/quarantine/<table>`` (Parquet, replacing earlier runs) and reports
-    counts read back from what was written.  Without ``out`` the report is
-    computed without writing.
+    With ``out`` set, writes ``out/clean/<table>.parquet`` and
+    ``out/quarantine/<table>.parquet`` (Parquet folders, replacing earlier
+    runs) and reports counts read back from what was written.  Without
+    ``out`` the report is computed without writing.  The clean folder loads
+    with ``load_tables(spark, out + "/clean", deduplicated=True)``.
     """
     if out is None:
         return ingest_report(spark, tables_dir)
@@ -83,8 +84,8 @@ def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None
     for name in INGESTED:
         src = read_table(spark, tables_dir, name)
         clean, quarantined = split_table(src, name)
-        clean_path = os.path.join(out, "clean", name)
-        bad_path = os.path.join(out, "quarantine", name)
+        clean_path = os.path.join(out, "clean", f"{name}.parquet")
+        bad_path = os.path.join(out, "quarantine", f"{name}.parquet")
         clean.write.mode("overwrite").parquet(clean_path)
         quarantined.write.mode("overwrite").parquet(bad_path)
         written = spark.read.parquet(clean_path).agg(F.count("*").alias("rows_written"))

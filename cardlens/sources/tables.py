@@ -124,12 +124,15 @@ def load_tables(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     optional: bool = True,
+    deduplicated: bool = False,
 ) -> PaymentTables:
     """The payment tables found at ``location``, each read when first used.
 
     Settlements, agent requests and questions are optional: when their file
     is absent the member is ``None`` (with ``optional=False`` reading it
-    fails instead).
+    fails instead).  ``deduplicated=True`` declares that authorizations hold
+    one row per ``auth_id`` (as the ingest job's clean tables do), so jobs
+    skip their de-duplication shuffle.
     """
 
     def read(name: str) -> DataFrame | None:
@@ -138,4 +141,4 @@ def load_tables(
             return None
         return read_table(spark, location, name, fmt, options)
 
-    return PaymentTables(loader=read)
+    return PaymentTables(loader=read, auths_unique=deduplicated)
