@@ -20,8 +20,15 @@ from cardlens.sources.tables import PaymentTables, load_tables
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 
+# Session setting declaring that the tables folder holds ingest output, whose
+# authorizations are already one row per auth_id.
+DEDUPLICATED_CONF = "cardlens.tables.deduplicated"
+
+
 def tables(spark: SparkSession, tables_dir: str) -> PaymentTables:
-    return load_tables(spark, tables_dir)
+    """The payment tables in ``tables_dir``, loaded lazily."""
+    clean = spark.conf.get(DEDUPLICATED_CONF, "false").lower() == "true"
+    return load_tables(spark, tables_dir, deduplicated=clean)
 
 
 # Health and performance
@@ -38,34 +45,42 @@ def health_scores_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval and decline rates of every merchant with authorizations."""
     return health.transaction_health(tables(spark, tables_dir))
 
 
 def pricing_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ticket and sample standard deviation of amounts per merchant."""
     return health.pricing_signal(tables(spark, tables_dir))
 
 
 def merchant_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored merchant profile with lifetime count, volume and approval rate."""
     return health.merchant_performance(tables(spark, tables_dir))
 
 
 def merchant_performance_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant performance over raw rows with case-sensitive approval."""
     return health.merchant_performance(tables(spark, tables_dir), compat=True)
 
 
 def platform_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One platform-wide summary of merchants, volume and rates."""
     return health.platform_health(tables(spark, tables_dir))
 
 
 def monthly_health_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health score of every active merchant per calendar month."""
     return health.monthly_health_scores(tables(spark, tables_dir))
 
 
 def health_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Health scores of every merchant for each period preset ending on a date."""
     return health.health_by_period(tables(spark, tables_dir), as_of)
 
 
 def transaction_health_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Approval and decline rates per merchant for each period preset."""
     return health.transaction_health_by_period(tables(spark, tables_dir), as_of)
 
 
@@ -73,18 +88,22 @@ def transaction_health_by_period(spark: SparkSession, tables_dir: str, as_of: dt
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authorization count and volume per merchant and hour of day."""
     return activity.peak_hours(tables(spark, tables_dir))
 
 
 def busiest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's three busiest hours."""
     return activity.busiest_hours(tables(spark, tables_dir))
 
 
 def merchant_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All merchants numbered by name."""
     return activity.merchant_directory(tables(spark, tables_dir))
 
 
 def question_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intent of every non-blank merchant question."""
     return activity.question_intents(tables(spark, tables_dir))
 
 
@@ -92,42 +111,52 @@ def question_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-time, regular and high-spending customers per merchant (cutoff per merchant)."""
     return customers.customer_segments(tables(spark, tables_dir))
 
 
 def customer_segments_platform_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments with one platform-wide spend cutoff."""
     return customers.customer_segments(tables(spark, tables_dir), cutoff="platform")
 
 
 def approx_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments with a sketch-based platform cutoff."""
     return customers.customer_segments(tables(spark, tables_dir), cutoff="approximate")
 
 
 def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer counts, spend, segment and high-spender flag."""
     return customers.customer_profiles(tables(spark, tables_dir))
 
 
 def repeat_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat and new customer rates and distinct cards per merchant."""
     return customers.repeat_analysis(tables(spark, tables_dir))
 
 
 def approx_repeat_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat analysis with an approximate distinct-card count."""
     return customers.repeat_analysis(tables(spark, tables_dir), approximate=True)
 
 
 def segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three labelled segment rows per merchant with whole-percent shares."""
     return customers.segment_shares(tables(spark, tables_dir))
 
 
 def retention_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention label of every merchant from its repeat rate."""
     return customers.retention_status(tables(spark, tables_dir))
 
 
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated and observed active customers per weekday."""
     return customers.weekly_activity(tables(spark, tables_dir))
 
 
 def approx_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly activity with approximate distinct active cards."""
     return customers.weekly_activity(tables(spark, tables_dir), approximate=True)
 
 
@@ -135,22 +164,27 @@ def approx_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud counts, rates and mean risk per merchant and fraud type."""
     return fraud.fraud_monitor(tables(spark, tables_dir))
 
 
 def fraud_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable typed fraud breakdown per merchant with a severity flag."""
     return fraud.fraud_breakdown(tables(spark, tables_dir))
 
 
 def platform_fraud_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud cases and mean risk per type over all merchants."""
     return fraud.platform_fraud_breakdown(tables(spark, tables_dir))
 
 
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's five latest fraud events scoring above 70."""
     return fraud.fraud_alerts(tables(spark, tables_dir))
 
 
 def unmatched_fraud_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud events naming an authorization that never arrived."""
     return fraud.unmatched_fraud_events(tables(spark, tables_dir))
 
 
@@ -183,34 +217,42 @@ def authorizations_in_period(
 
 
 def industry_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant mean ticket against its industry code's mean."""
     return industry.industry_benchmark(tables(spark, tables_dir))
 
 
 def industry_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ticket and count of every industry code."""
     return industry.industry_tickets(tables(spark, tables_dir))
 
 
 def category_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's top eight sales categories by revenue."""
     return industry.category_insights(tables(spark, tables_dir))
 
 
 def category_insights_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top eight categories by revenue over all merchants."""
     return industry.category_insights_platform(tables(spark, tables_dir))
 
 
 def category_insights_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-merchant top categories multiplied by merchants sharing code and description."""
     return industry.category_insights_compat(tables(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's first six categories with display names."""
     return industry.top_categories(tables(spark, tables_dir))
 
 
 def revenue_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's first five named categories."""
     return industry.revenue_top_categories(tables(spark, tables_dir))
 
 
 def pricing_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price advice per merchant from its ticket gap to the industry."""
     return industry.pricing_advice(tables(spark, tables_dir))
 
 
@@ -218,18 +260,22 @@ def pricing_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settlement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen settlement (or an error) for every authorization."""
     return settlements.settlement_status(tables(spark, tables_dir))
 
 
 def merchant_settlement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled amounts and fees per merchant, currency and status."""
     return settlements.merchant_settlement_totals(tables(spark, tables_dir))
 
 
 def orphan_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlements naming no known authorization, with copy counts."""
     return settlements.orphan_settlements(tables(spark, tables_dir))
 
 
 def duplicate_authorizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authorization ids delivered more than once."""
     return settlements.duplicate_authorizations(tables(spark, tables_dir))
 
 
@@ -237,26 +283,32 @@ def duplicate_authorizations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One to three rule-based recommendations per merchant."""
     return rules.recommendations(tables(spark, tables_dir))
 
 
 def merchant_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud-spike and decline-surge alerts per merchant, or all-normal."""
     return rules.merchant_alerts(tables(spark, tables_dir))
 
 
 def notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts followed by up to three high-risk fraud types per merchant."""
     return rules.notifications(tables(spark, tables_dir))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk band, non-approval rate and fraud totals per merchant."""
     return rules.risk_summary(tables(spark, tables_dir))
 
 
 def health_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants per health band and per risk band."""
     return rules.health_status_distribution(tables(spark, tables_dir))
 
 
 def attention_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants with a critical or warning alert."""
     return rules.attention_list(tables(spark, tables_dir))
 
 
@@ -264,22 +316,27 @@ def attention_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_recommendations(spark: SparkSession, tables_dir: str, text: str = "HIGH") -> DataFrame:
+    """Recommendations whose type or priority contains a text."""
     return search.search_recommendations(tables(spark, tables_dir), text)
 
 
 def search_alerts(spark: SparkSession, tables_dir: str, text: str = "rate") -> DataFrame:
+    """Alerts whose title or type contains a text."""
     return search.search_alerts(tables(spark, tables_dir), text)
 
 
 def search_fraud_breakdown(spark: SparkSession, tables_dir: str, text: str = "card") -> DataFrame:
+    """Fraud breakdown rows whose type or label contains a text."""
     return search.search_fraud_breakdown(tables(spark, tables_dir), text)
 
 
 def search_category_insights(spark: SparkSession, tables_dir: str, text: str = "Station") -> DataFrame:
+    """Top categories whose name or code contains a text."""
     return search.search_category_insights(tables(spark, tables_dir), text)
 
 
 def search_segment_shares(spark: SparkSession, tables_dir: str, text: str = "spend") -> DataFrame:
+    """Segment rows whose label contains a text."""
     return search.search_segment_shares(tables(spark, tables_dir), text)
 
 
@@ -297,6 +354,7 @@ def merchant_dashboards(spark: SparkSession, tables_dir: str, out: str | None =
 def merchant_dashboards_in_period(
     spark: SparkSession, tables_dir: str, preset: str = "30d", as_of: dt.date = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
+    """Dashboards from the authorizations of one period preset; with ``out``, also written as JSON."""
     df = dashboard.merchant_dashboards_in_period(tables(spark, tables_dir), preset, as_of)
     if out:
         dashboard.export_json(df, out)
