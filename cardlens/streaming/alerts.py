@@ -1,26 +1,33 @@
 """Keeping alerts, notifications and fraud-alert lists current while
 authorizations and fraud events arrive as append-only streams.
 
-Both streams are tagged, unioned and handled by one ``foreachBatch``
-function.  There is no stream-stream join: a fraud event can arrive weeks
-after, or before, its authorization, and a watermark would drop such
-matches while an unbounded join state would hold every authorization.
-Instead the state lives in Parquet tables under ``state_dir``, each written
+Matching is keyed streaming state, not a scan of stored history, so the work
+per micro-batch grows with the batch, not with everything seen before:
+
+* ``dropDuplicates("auth_id")`` keeps each authorization once, even when a
+  re-delivered copy lands in a later batch;
+* ``dropDuplicates("fraud_id")`` does the same for fraud events;
+* a stream-stream inner join on ``auth_id`` without a watermark emits each
+  (event, authorization) pair exactly once, whichever side arrives first and
+  however late -- nothing is dropped for lateness;
+* ``dropDuplicates("auth_id")`` on the matches emits an authorization the
+  first time it is flagged.
+
+The three change streams are tagged and unioned into one ``foreachBatch``
+that folds them into merchant-grain tables under ``state_dir``, each written
 under the micro-batch's ``batch_id`` partition:
 
-``auths``    authorizations first seen in that batch (re-deliveries dropped)
-``frauds``   fraud events first seen in that batch
 ``totals``   cumulative per-merchant counts after that batch
 ``types``    cumulative per-(merchant, fraud type) event counts and risk sums
 ``top``      cumulative top five high-risk events per merchant
 ``<output>`` the result snapshot after that batch
 
-Batch ``k`` reads only partitions below ``k`` and overwrites its own
-partitions, so replaying a batch after a failure rewrites the same rows, and
-Spark's checkpoint decides which batches ran.  Work per batch grows with the
-batch and the merchant count; the lookups of new fraud events among earlier
-authorizations (and of earlier unmatched events among new authorizations)
-are joins against the stored state, pruned to the ids in the batch.
+Batch ``k`` reads the latest partitions below ``k`` and overwrites its own,
+so a replayed batch (which Spark recomputes from the same offsets and state
+version) rewrites the same rows.  The streaming state lives in the query's
+checkpoint; the RocksDB state store is selected when the session has not
+chosen one, so state larger than memory spills to local disk and is
+checkpointed incrementally.
 """
 
 from __future__ import annotations
@@ -38,9 +45,10 @@ from cardlens.operators import base, fraud, rules
 from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
 
-AUTH_STATE = ["auth_id", "merchant_id", "auth_status"]
-FRAUD_STATE = ["fraud_id", "auth_id", "fraud_type", "risk_score", "fraud_reason", "detected_time"]
 OUTPUTS = ("merchant_alerts", "notifications", "fraud_alerts")
+CHANGE_COLUMNS = ["auth_id", "merchant_id", "auth_status", "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time"]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 TOTALS_SCHEMA = "merchant_id bigint, n bigint, approved bigint, declined bigint, flagged bigint"
 TYPES_SCHEMA = "merchant_id bigint, fraud_type string, fraud_txns bigint, risk_sum bigint, risk_n bigint"
@@ -49,8 +57,29 @@ TOP_SCHEMA = (
 )
 
 
-def _schema_of(fields: list[str], schema: T.StructType) -> T.StructType:
-    return T.StructType([schema[f] for f in fields])
+def _type_of(column: str) -> T.DataType:
+    return AUTHORIZATIONS[column].dataType if column in AUTHORIZATIONS.names else FRAUD_EVENTS[column].dataType
+
+
+def _tagged(df: DataFrame, kind: str) -> DataFrame:
+    have = set(df.columns)
+    return df.select(
+        F.lit(kind).alias("_kind"),
+        *[F.col(c) if c in have else F.lit(None).cast(_type_of(c)).alias(c) for c in CHANGE_COLUMNS],
+    )
+
+
+def changes(auths: DataFrame, frauds: DataFrame) -> DataFrame:
+    """Tagged change rows: ``auth`` (first sight of an authorization), ``match``
+    (an event paired with its authorization) and ``flag`` (first match of an
+    authorization).  Works on streaming and on static DataFrames alike."""
+    a = auths.select("auth_id", "merchant_id", "auth_status").dropDuplicates(["auth_id"])
+    f = frauds.select("fraud_id", "auth_id", "fraud_type", "risk_score", "fraud_reason", "detected_time").dropDuplicates(
+        ["fraud_id"]
+    )
+    matches = f.join(a.select("auth_id", "merchant_id"), "auth_id")
+    first = matches.select("auth_id", "merchant_id").dropDuplicates(["auth_id"])
+    return _tagged(a, "auth").unionByName(_tagged(matches, "match")).unionByName(_tagged(first, "flag"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,13 +89,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _before(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
-    """State rows written by batches before ``batch_id`` (empty when none)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def _with_batch(schema) -> T.StructType:
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     return T.StructType([*st.fields, T.StructField("batch_id", T.LongType())])
@@ -107,41 +129,20 @@ def process_batch(
     state_dir: str,
     thresholds: rules.Thresholds = rules.DEFAULT,
 ) -> None:
-    """Fold one micro-batch of tagged authorization and fraud rows into the state and write snapshots."""
+    """Fold one micro-batch of change rows (see :func:`changes`) into the
+    merchant-grain state and write the snapshots."""
     spark = batch.sparkSession
-    p = {name: os.path.join(state_dir, name) for name in ("auths", "frauds", "totals", "types", "top", *OUTPUTS)}
-    auth_schema = _schema_of(AUTH_STATE, AUTHORIZATIONS)
-    fraud_schema = _schema_of(FRAUD_STATE, FRAUD_EVENTS)
-
-    old_auths = _before(spark, p["auths"], auth_schema, batch_id)
-    old_frauds = _before(spark, p["frauds"], fraud_schema, batch_id)
-
-    batch_auths = batch.where(F.col("_kind") == "auth").select(*AUTH_STATE)
-    batch_frauds = batch.where(F.col("_kind") == "fraud").select(*FRAUD_STATE)
-    new_auths = base.unique_auths(batch_auths, AUTH_STATE).join(old_auths.select("auth_id"), "auth_id", "left_anti")
-    new_frauds = batch_frauds.dropDuplicates(["fraud_id"]).join(old_frauds.select("fraud_id"), "fraud_id", "left_anti")
-    _write(new_auths, p["auths"], batch_id)
-    _write(new_frauds, p["frauds"], batch_id)
-    new_auths = _written(spark, p["auths"], auth_schema, batch_id)
-    new_frauds = _written(spark, p["frauds"], fraud_schema, batch_id)
-
-    # Matches completed by this batch: new events against every authorization,
-    # and earlier (still unmatched) events against the new authorizations.
-    all_auths = old_auths.unionByName(new_auths).select("auth_id", "merchant_id")
-    matches = new_frauds.join(all_auths, "auth_id").unionByName(
-        old_frauds.join(new_auths.select("auth_id", "merchant_id"), "auth_id")
-    )
-    earlier_flagged = old_frauds.select("auth_id").join(old_auths.select("auth_id"), "auth_id", "left_semi").distinct()
-    newly_flagged = (
-        matches.select("auth_id", "merchant_id").distinct().join(earlier_flagged, "auth_id", "left_anti")
-    )
+    p = {name: os.path.join(state_dir, name) for name in ("totals", "types", "top", *OUTPUTS)}
+    kind = F.col("_kind")
+    new_auths = batch.where(kind == "auth").select("merchant_id", "auth_status")
+    matches = batch.where(kind == "match")
+    flags = batch.where((kind == "flag") & F.col("merchant_id").isNotNull())
 
     delta = (
         base.merchant_totals(new_auths)
         .select("merchant_id", "n", "approved", "declined", F.lit(0).cast("long").alias("flagged"))
         .unionByName(
-            newly_flagged.where(F.col("merchant_id").isNotNull())
-            .groupBy("merchant_id")
+            flags.groupBy("merchant_id")
             .agg(F.count("*").alias("flagged"))
             .select("merchant_id", *[F.lit(0).cast("long").alias(c) for c in ("n", "approved", "declined")], "flagged")
         )
@@ -219,8 +220,8 @@ def latest_snapshot(spark: SparkSession, state_dir: str, name: str) -> DataFrame
     return df.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def tagged_streams(spark: SparkSession, auth_path: str, fraud_path: str, max_files: int | None = None) -> DataFrame:
-    """Authorization and fraud file streams in one tagged, unioned stream."""
+def source_streams(spark: SparkSession, auth_path: str, fraud_path: str, max_files: int | None = None):
+    """Authorization and fraud file streams read with their declared schemas."""
 
     def reader(schema):
         r = spark.readStream.schema(schema)
@@ -228,15 +229,7 @@ def tagged_streams(spark: SparkSession, auth_path: str, fraud_path: str, max_fil
             r = r.option("maxFilesPerTrigger", max_files)
         return r
 
-    auths = reader(AUTHORIZATIONS).parquet(auth_path).select(
-        F.lit("auth").alias("_kind"), *AUTH_STATE, *[F.lit(None).cast(FRAUD_EVENTS[c].dataType).alias(c) for c in FRAUD_STATE if c != "auth_id"]
-    )
-    frauds = reader(FRAUD_EVENTS).parquet(fraud_path).select(
-        F.lit("fraud").alias("_kind"),
-        *[F.col(c) if c == "auth_id" else F.lit(None).cast(AUTHORIZATIONS[c].dataType).alias(c) for c in AUTH_STATE],
-        *[c for c in FRAUD_STATE if c != "auth_id"],
-    )
-    return auths.unionByName(frauds)
+    return reader(AUTHORIZATIONS).parquet(auth_path), reader(FRAUD_EVENTS).parquet(fraud_path)
 
 
 def start_alert_stream(
@@ -255,7 +248,9 @@ def start_alert_stream(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` to process what is there and stop).
     """
-    stream = tagged_streams(spark, auth_path, fraud_path, max_files)
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, ""):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    stream = changes(*source_streams(spark, auth_path, fraud_path, max_files))
     return (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, merchants, state_dir, thresholds))
         .option("checkpointLocation", checkpoint)
@@ -296,7 +291,7 @@ def stream_job(spark: SparkSession, tables_dir: str, output: str, thresholds: ru
     """Run the alert stream over the tables in ``tables_dir`` until caught up and return the latest ``output`` snapshot."""
     from cardlens.sources.tables import read_table
 
-    folder = work_folder(spark, "alert_stream", os.path.abspath(tables_dir))
+    folder = work_folder(spark, "alert_changes", os.path.abspath(tables_dir))
     merchants = read_table(spark, tables_dir, "merchants")
     q = start_alert_stream(
         spark,

@@ -60,24 +60,13 @@ def test_stream_matches_batch_after_restart(spark, data_root, tmp_path):
 
 def test_replayed_batch_changes_nothing(spark, data_root, tmp_path):
     t = load_tables(spark, str(data_root / "sf0.001"))
-    auth_dir, fraud_dir = str(tmp_path / "auths"), str(tmp_path / "frauds")
-    t.auths.coalesce(1).write.parquet(auth_dir)
-    t.frauds.coalesce(1).write.parquet(fraud_dir)
     state = str(tmp_path / "state")
-    batch = stream.tagged_streams(spark, auth_dir, fraud_dir)
-    static = spark.read.parquet(auth_dir).select(
-        F.lit("auth").alias("_kind"), "auth_id", "merchant_id", "auth_status",
-        *[F.lit(None).cast(c) .alias(n) for n, c in [("fraud_id", "string"), ("fraud_type", "string"), ("risk_score", "int"), ("fraud_reason", "string"), ("detected_time", "timestamp_ntz")]],
-    ).unionByName(
-        spark.read.parquet(fraud_dir).select(
-            F.lit("fraud").alias("_kind"), "auth_id", F.lit(None).cast("bigint").alias("merchant_id"),
-            F.lit(None).cast("string").alias("auth_status"), "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time",
-        )
-    )
-    assert sorted(batch.columns) == sorted(static.columns)
+    # The change rows a micro-batch would carry, computed on the static tables.
+    static = stream.changes(t.auths, t.frauds)
     stream.process_batch(static, 0, t.merchants, state)
     first = sorted(map(repr, stream.latest_snapshot(spark, state, "notifications").collect()))
     stream.process_batch(static, 0, t.merchants, state)
     again = sorted(map(repr, stream.latest_snapshot(spark, state, "notifications").collect()))
     assert first == again
     assert _same(stream.latest_snapshot(spark, state, "notifications"), rules.notifications(t))
+    assert _same(stream.latest_snapshot(spark, state, "fraud_alerts"), fraud.fraud_alerts(t))
