@@ -36,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--deduplicated", action="store_true", help="authorizations already hold one row per auth_id")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--keep-settings", action="store_true", help="keep the session's SQL settings instead of sizing them to the input"
+    )
     args = parser.parse_args(argv)
 
     table = available()
@@ -50,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"cardlens-{args.job}").getOrCreate()
+    if not args.keep_settings:
+        from cardlens.session import apply_scale_settings
+
+        apply_scale_settings(spark, args.tables)
     if args.deduplicated:
         spark.conf.set(jobs.DEDUPLICATED_CONF, "true")
     df = table[args.job](spark, args.tables)

@@ -60,3 +60,13 @@ def test_selected_dashboards_equal_rows_of_full_build(spark, data_root):
     assert sorted(map(repr, dashboard.merchant_dashboards(t, as_frame).collect())) == sorted(map(repr, picked))
     plan = dashboard.merchant_dashboards(t, ids)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(merchant_id" in plan or "In(merchant_id" in plan
+
+
+def test_scale_settings_grow_with_input():
+    from cardlens.session import scale_settings
+
+    small, large = scale_settings(10 << 30), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == "50000"
+    assert scale_settings(2 << 40)["spark.sql.shuffle.partitions"] == "1024"
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
