@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions import exact
+from cardlens.functions.lineage import cut
 from cardlens.functions.order_stats import kth_smallest, upper_quartile_position
 from cardlens.operators import base
 from cardlens.sources.tables import PaymentTables
@@ -47,6 +48,13 @@ def customer_totals(t: PaymentTables) -> DataFrame:
     )
 
 
+def shared_customer_totals(t: PaymentTables) -> DataFrame:
+    """:func:`customer_totals` checkpointed, for jobs that read the customer
+    grain several times (counts, the cutoff's order statistic, the final
+    join): it is aggregated from the authorizations once."""
+    return cut(customer_totals(t))
+
+
 def merchant_cutoffs(cards: DataFrame) -> DataFrame:
     """``merchant_id, cutoff``: each merchant's lower neighbour of the exact 75th percentile."""
     counts = (
@@ -103,7 +111,7 @@ def customer_segments(t: PaymentTables, cutoff: str = "merchant", cards: DataFra
     ``"platform"`` takes one exact cutoff over every customer;
     ``"approximate"`` takes one sketch-based platform cutoff.
     """
-    c = cards if cards is not None else customer_totals(t)
+    c = cards if cards is not None else shared_customer_totals(t)
     if cutoff == "merchant":
         with_cut = _with_merchant_cutoff(c)
     elif cutoff == "platform":
@@ -117,7 +125,7 @@ def customer_segments(t: PaymentTables, cutoff: str = "merchant", cards: DataFra
 
 def customer_profiles(t: PaymentTables) -> DataFrame:
     """Per-customer count, spend, segment label and high-spender flag (merchant cutoff)."""
-    with_cut = _with_merchant_cutoff(customer_totals(t))
+    with_cut = _with_merchant_cutoff(shared_customer_totals(t))
     return with_cut.select(
         "merchant_id",
         "card_number_masked",
