@@ -100,8 +100,3 @@ def health_columns(n: Column, approved: Column, flagged: Column) -> list[Column]
         rate(flagged, n).alias("fraud_rate"),
         status.alias("status"),
     ]
-
-
-def round_double(c: Column, places: int = 0) -> Column:
-    """Round a double half away from zero (Spark's ``round`` semantics)."""
-    return F.round(c, places)
