@@ -55,12 +55,16 @@ def as_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for a job's state under the checkpoint folder.
+    """A stable folder for a job's state under the configured checkpoint folder.
 
     It depends only on the job and ``key`` (for example the input location),
-    so running the job again resumes from what it stored.
+    not on the application, so a job started again in a new application
+    resumes from what it stored.  (The SparkContext's own checkpoint folder
+    carries a per-application subfolder, so its parent is used.)
     """
     import hashlib
 
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or os.path.dirname(checkpoint_root(spark).rstrip("/"))
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), job, digest)
+    return os.path.join(root, "cardlens-state", job, digest)

@@ -46,6 +46,8 @@ from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
 
 OUTPUTS = ("merchant_alerts", "notifications", "fraud_alerts")
+# Part of the state folder's key: a job never resumes from state of another layout.
+STATE_LAYOUT = "keyed-changes-1"
 CHANGE_COLUMNS = ["auth_id", "merchant_id", "auth_status", "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time"]
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -133,6 +135,16 @@ def process_batch(
     merchant-grain state and write the snapshots."""
     spark = batch.sparkSession
     p = {name: os.path.join(state_dir, name) for name in ("totals", "types", "top", *OUTPUTS)}
+    # The batch feeds several writes; persisting it runs the keyed streaming
+    # operators once per micro-batch instead of once per write.
+    batch = batch.persist()
+    try:
+        _fold(spark, batch, batch_id, merchants, p, thresholds)
+    finally:
+        batch.unpersist()
+
+
+def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataFrame, p: dict, thresholds) -> None:
     kind = F.col("_kind")
     new_auths = batch.where(kind == "auth").select("merchant_id", "auth_status")
     matches = batch.where(kind == "match")
@@ -291,7 +303,7 @@ def stream_job(spark: SparkSession, tables_dir: str, output: str, thresholds: ru
     """Run the alert stream over the tables in ``tables_dir`` until caught up and return the latest ``output`` snapshot."""
     from cardlens.sources.tables import read_table
 
-    folder = work_folder(spark, "alert_changes", os.path.abspath(tables_dir))
+    folder = work_folder(spark, "alert_stream", f"{os.path.abspath(tables_dir)}|{STATE_LAYOUT}")
     merchants = read_table(spark, tables_dir, "merchants")
     q = start_alert_stream(
         spark,
