@@ -59,13 +59,18 @@ def main(argv: list[str] | None = None) -> int:
         apply_scale_settings(spark, args.tables)
     if args.deduplicated:
         spark.conf.set(jobs.DEDUPLICATED_CONF, "true")
-    df = table[args.job](spark, args.tables)
-    writer = df.write.mode("overwrite")
-    if args.format == "json":
-        writer = writer.option("ignoreNullFields", "false")
-    if args.format == "csv":
-        writer = writer.option("header", "true")
-    writer.format(args.format).save(args.out)
+    from cardlens.functions.lineage import drop_intermediates
+
+    try:
+        df = table[args.job](spark, args.tables)
+        writer = df.write.mode("overwrite")
+        if args.format == "json":
+            writer = writer.option("ignoreNullFields", "false")
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.format(args.format).save(args.out)
+    finally:
+        drop_intermediates(spark)
     return 0
 
 

@@ -36,22 +36,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and checkpointed reliably; later plans read the checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+# Folders written by this process, per application, so they can be removed
+# once the results that read them have been written.
+_CREATED: dict[str, list[str]] = {}
 
 
 def as_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
     Readers of the result get column pruning and filter pushdown on the
-    written files, unlike a checkpoint, which stores whole rows.
+    written files (a checkpoint stores whole rows), and the lineage is cut:
+    a lost executor costs a re-read, not a recomputation.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    _CREATED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def cut(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """``df`` computed once and stored under the checkpoint folder; later plans read it."""
+    return as_table(df, name)
+
+
+def drop_intermediates(spark: SparkSession) -> int:
+    """Remove the folders :func:`as_table` wrote in this application; returns how many.
+
+    Call it after the results that read them have been written.
+    """
+    paths = _CREATED.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
+    return len(paths)
 
 
 def work_folder(spark: SparkSession, job: str, key: str) -> str:

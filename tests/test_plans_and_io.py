@@ -70,3 +70,19 @@ def test_scale_settings_grow_with_input():
     assert large["spark.sql.shuffle.partitions"] == "50000"
     assert scale_settings(2 << 40)["spark.sql.shuffle.partitions"] == "1024"
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_intermediates_are_removed_after_use(spark, data_root, tmp_path):
+    import os as _os
+
+    from cardlens.functions.lineage import drop_intermediates
+
+    drop_intermediates(spark)
+    out = str(tmp_path / "seg")
+    jobs.customer_segments(spark, str(data_root / "sf0.001")).write.parquet(out)
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    made = [p for p in _os.listdir(_os.path.join(root, "tables"))]
+    assert made
+    assert drop_intermediates(spark) >= 1
+    assert len(_os.listdir(_os.path.join(root, "tables"))) < len(made)
+    assert spark.read.parquet(out).count() > 0
