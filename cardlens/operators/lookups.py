@@ -74,7 +74,18 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     """
     req = parse_requests(requests if requests is not None else t.requests)
 
-    perf = health.merchant_performance(t)
+    # Only requested merchants and authorizations are looked up, so the work
+    # follows the request table rather than the whole history.
+    wanted_merchants = (
+        req.where(F.col("kind").isin(PERFORMANCE, FRAUD_ALERTS) & F.col("mid").isNotNull())
+        .select(F.col("mid").alias("merchant_id"))
+        .distinct()
+    )
+    tm = t.replace(
+        merchants=t.merchants.join(wanted_merchants, "merchant_id", "left_semi"),
+        auths=t.auths.join(wanted_merchants, "merchant_id", "left_semi"),
+    )
+    perf = health.merchant_performance(tm)
     perf_body = F.to_json(
         F.struct(
             "merchant_name", "category", "avg_ticket_size", "risk_level", "transaction_count", "total_volume", "approval_rate"
@@ -87,9 +98,9 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
         F.col("auth_id").isNotNull()
     ).distinct()
     st = settlements.settlement_status(
-        t.replace(auths=t.auths.join(wanted_auths, "auth_id", "left_semi"),
+        t.replace(
+            auths=t.auths.join(wanted_auths, "auth_id", "left_semi"),
             settlements=settlements._settlements(t).join(wanted_auths, "auth_id", "left_semi"),
-            auths_unique=False,
         )
     )
     st_body = F.to_json(
@@ -100,7 +111,7 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     )
     st_ans = st.select(F.col("auth_id").alias("_sa"), F.col("status").alias("_st_status"), st_body.alias("_st_body"))
 
-    alerts = fraud.fraud_alerts(t)
+    alerts = fraud.fraud_alerts(tm)
     fa_ans = alerts.select(F.col("merchant_id").alias("_fm"), "critical_fraud_alerts_count", "alerts")
 
     is_perf = F.col("kind") == PERFORMANCE
