@@ -7,11 +7,13 @@ triggers an action (``collect``, ``write``...).
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators import activity, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements
+from cardlens.functions.lineage import work_folder
 from cardlens.plans import dashboard
 from cardlens.streaming import alerts as alert_stream
 from cardlens.sources import ingest
@@ -343,22 +345,31 @@ def search_segment_shares(spark: SparkSession, tables_dir: str, text: str = "spe
 # Dashboards
 
 
+def output_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Default output folder of a job that writes files: stable per job and input,
+    under the configured checkpoint folder."""
+    return os.path.join(work_folder(spark, job, os.path.abspath(tables_dir)), "output")
+
+
 def merchant_dashboards(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Every merchant's dashboard; with ``out``, also written there as JSON documents."""
+    """Every merchant's dashboard, written as one JSON document per merchant to
+    ``out`` (by default a folder per input under the checkpoint folder), replacing
+    an earlier run; returns the documents as written."""
     df = dashboard.merchant_dashboards(tables(spark, tables_dir))
-    if out:
-        dashboard.export_json(df, out)
-    return df
+    target = out or output_folder(spark, "merchant_dashboards", tables_dir)
+    dashboard.export_json(df, target)
+    return spark.read.schema(df.schema).json(target)
 
 
 def merchant_dashboards_in_period(
     spark: SparkSession, tables_dir: str, preset: str = "30d", as_of: dt.date = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
-    """Dashboards from the authorizations of one period preset; with ``out``, also written as JSON."""
+    """Dashboards from the authorizations of one period preset, written as JSON
+    documents like :func:`merchant_dashboards`; returns the documents as written."""
     df = dashboard.merchant_dashboards_in_period(tables(spark, tables_dir), preset, as_of)
-    if out:
-        dashboard.export_json(df, out)
-    return df
+    target = out or output_folder(spark, f"merchant_dashboards_{preset}_{as_of}".replace(" ", "_"), tables_dir)
+    dashboard.export_json(df, target)
+    return spark.read.schema(df.schema).json(target)
 
 
 def selected_merchant_dashboards(spark: SparkSession, tables_dir: str, ids: Iterable[int] | None = None) -> DataFrame:
@@ -384,8 +395,9 @@ def agent_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Per-table ingest counts; with ``out``, also writes clean and quarantine tables there."""
-    return ingest.ingest_payment_tables(spark, tables_dir, out)
+    """Writes clean and quarantine tables to ``out`` (by default a folder per input
+    under the checkpoint folder) and returns the per-table counts."""
+    return ingest.ingest_payment_tables(spark, tables_dir, out or output_folder(spark, "ingest_payment_tables", tables_dir))
 
 
 # Streams
