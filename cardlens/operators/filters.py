@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.sources.tables import DATE_PARTITION
+
 # Period presets offered by the dashboard's date picker, in display order.
 PRESETS = ("Today", "7d", "30d", "90d", "YTD", "All Time")
 # Days before ``as_of`` at which the rolling presets start.
@@ -76,10 +78,22 @@ def date_window(start: dt.date | str | None, end: dt.date | str | None, column:
 
 
 def between_dates(df: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None, column: str = "transaction_time") -> DataFrame:
-    """Keep rows inside an inclusive calendar-date range whose ends may be open."""
+    """Keep rows inside an inclusive calendar-date range whose ends may be open.
+
+    When the rows carry the ingest job's date partition column, the same
+    range is also stated on it, so whole partitions are skipped.
+    """
     if start is None and end is None:
         return df
-    return df.where(date_window(start, end, column))
+    cond = date_window(start, end, column)
+    if DATE_PARTITION in df.columns:
+        part = F.col(DATE_PARTITION)
+        lo, hi = _as_date(start), _as_date(end)
+        if lo is not None:
+            cond = cond & (part >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (part <= F.lit(hi))
+    return df.where(cond)
 
 
 def in_period(df: DataFrame, preset: str, as_of: dt.date | str, column: str = "transaction_time") -> DataFrame:

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.sources.tables import read_table
+from cardlens.sources.tables import DATE_PARTITION, read_table
 
 INGESTED = ("merchants", "authorization_transactions", "fraud_events", "settlement_transactions")
 
@@ -86,7 +86,12 @@ def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None
         clean, quarantined = split_table(src, name)
         clean_path = os.path.join(out, "clean", f"{name}.parquet")
         bad_path = os.path.join(out, "quarantine", f"{name}.parquet")
-        clean.write.mode("overwrite").parquet(clean_path)
+        if name == "authorization_transactions":
+            # Partitioned by sale date so date-range jobs read only the days they need.
+            clean = clean.withColumn(DATE_PARTITION, F.to_date("transaction_time"))
+            clean.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(clean_path)
+        else:
+            clean.write.mode("overwrite").parquet(clean_path)
         quarantined.write.mode("overwrite").parquet(bad_path)
         written = spark.read.parquet(clean_path).agg(F.count("*").alias("rows_written"))
         held = spark.read.parquet(bad_path).agg(F.count("*").alias("quarantined"))

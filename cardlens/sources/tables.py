@@ -19,9 +19,18 @@ from pyspark.sql import types as T
 from cardlens.sources.schemas import TABLES
 
 
+# Date partition column of authorizations written by the ingest job; kept on
+# load so that date filters prune whole partitions.
+DATE_PARTITION = "transaction_date"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in declared order with declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns in declared order with declared types
+    (plus the date partition column when the files are partitioned by it)."""
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if DATE_PARTITION in df.columns and DATE_PARTITION not in schema.names:
+        cols.append(F.col(DATE_PARTITION).cast("date").alias(DATE_PARTITION))
+    return df.select(*cols)
 
 
 def read_table(

@@ -28,3 +28,21 @@ def test_ingest_writes_and_reruns(spark, data_root, tmp_path):
     assert sorted(map(repr, customers.customer_segments(clean).collect())) == sorted(
         map(repr, customers.customer_segments(raw).where(F.col("merchant_id").isNotNull()).collect())
     )
+
+
+def test_clean_authorizations_prune_by_date(spark, data_root, tmp_path):
+    from cardlens.operators import base, filters
+
+    src = str(data_root / "sf0.01")
+    out = str(tmp_path / "ingest")
+    ingest_payment_tables(spark, src, out)
+    clean = load_tables(spark, out + "/clean", deduplicated=True)
+    raw = load_tables(spark, src)
+    got = base.authorizations(clean.replace(auths=filters.between_dates(clean.auths, "2025-06-01", "2025-06-30")))
+    want = base.authorizations(raw.replace(auths=filters.between_dates(raw.auths, "2025-06-01", "2025-06-30")))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_date" in plan
+    keep = [c for c in want.columns]
+    assert sorted(map(repr, got.select(*keep).collect())) == sorted(
+        map(repr, want.where(F.col("merchant_id").isNotNull()).collect())
+    )
