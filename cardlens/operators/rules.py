@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.lineage import cut
 from cardlens.functions.text import is_blank, two_places, whole_text
-from cardlens.operators import customers, fraud, health, industry
+from cardlens.operators import base, customers, fraud, health, industry
 from cardlens.sources.tables import PaymentTables
 
 
@@ -65,6 +66,24 @@ class Figures:
     monitor: DataFrame | None = None
 
 
+def shared_figures(t: PaymentTables) -> Figures:
+    """All merchant-grain figures from one aggregation of the authorizations.
+
+    The merchant totals are written once under the checkpoint folder; health,
+    transaction health, pricing, benchmark and fraud monitor are then cheap
+    merchant-grain projections of them, instead of one pass over the
+    authorizations each.
+    """
+    totals = cut(base.merchant_totals(base.auth_facts(t)), "merchant_totals")
+    return Figures(
+        health=health.health_scores(t, totals=totals),
+        txn_health=health.transaction_health(t, totals=totals),
+        pricing=health.pricing_signal(t, totals=totals),
+        benchmark=industry.industry_benchmark(t, totals=totals),
+        monitor=fraud.fraud_monitor(t, totals=totals),
+    )
+
+
 def recommendations(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures: Figures | None = None) -> DataFrame:
     """One to three recommendations per merchant, in rule order.
 
@@ -73,7 +92,7 @@ def recommendations(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures:
     UX/Medium when approval rate < 85; (4) Revenue Booster/Medium when none
     fired.  Missing figures read as 0.
     """
-    f = figures or Figures()
+    f = figures or shared_figures(t)
     pricing = f.pricing if f.pricing is not None else health.pricing_signal(t)
     bench = f.benchmark if f.benchmark is not None else industry.industry_benchmark(t)
     repeat = f.repeat if f.repeat is not None else customers.repeat_analysis(t)
@@ -131,7 +150,7 @@ def recommendations(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures:
 
 def merchant_alerts(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures: Figures | None = None) -> DataFrame:
     """Fraud-spike (critical) and decline-surge (warning) alerts, or one all-normal (info) row."""
-    f = figures or Figures()
+    f = figures or shared_figures(t)
     hs = f.health if f.health is not None else health.health_scores(t)
     txn = f.txn_health if f.txn_health is not None else health.transaction_health(t)
     m = (
@@ -172,7 +191,7 @@ def high_risk_types(monitor: DataFrame, above: float = 80, k: int = 3) -> DataFr
 
 def notifications(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures: Figures | None = None) -> DataFrame:
     """Each merchant's alerts (``alert-0``...) followed by up to three high-risk fraud types (``fraud-0``...)."""
-    f = figures or Figures()
+    f = figures or shared_figures(t)
     alerts = merchant_alerts(t, thresholds, f)
     monitor = f.monitor if f.monitor is not None else fraud.fraud_monitor(t)
     return notifications_from(alerts, monitor)
@@ -208,7 +227,7 @@ def notifications_from(alerts: DataFrame, monitor: DataFrame) -> DataFrame:
 
 def risk_summary(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures: Figures | None = None) -> DataFrame:
     """Risk band, non-approval rate, typed fraud totals and critical alert count per merchant."""
-    f = figures or Figures()
+    f = figures or shared_figures(t)
     hs = f.health if f.health is not None else health.health_scores(t)
     monitor = f.monitor if f.monitor is not None else fraud.fraud_monitor(t)
     alerts = merchant_alerts(t, thresholds, Figures(health=hs, txn_health=f.txn_health))
@@ -236,8 +255,9 @@ def risk_summary(t: PaymentTables, thresholds: Thresholds = DEFAULT, figures: Fi
 
 def health_status_distribution(t: PaymentTables, thresholds: Thresholds = DEFAULT) -> DataFrame:
     """Number of merchants per health band and per risk band; every band has a row."""
-    hs = health.health_scores(t)
-    risk = risk_summary(t, thresholds, Figures(health=hs))
+    f = shared_figures(t)
+    hs = f.health
+    risk = risk_summary(t, thresholds, f)
     bands = {"status": ("Good", "Fair", "Poor"), "risk": ("High", "Medium", "Low")}
     s = hs.agg(*[F.count_if(F.col("status") == b).alias(f"status_{b}") for b in bands["status"]])
     r = risk.agg(*[F.count_if(F.col("risk_level") == b).alias(f"risk_{b}") for b in bands["risk"]])
@@ -254,8 +274,9 @@ def health_status_distribution(t: PaymentTables, thresholds: Thresholds = DEFAUL
 
 def attention_list(t: PaymentTables, thresholds: Thresholds = DEFAULT) -> DataFrame:
     """Merchants with a critical or warning alert, with name, health and which alerts fired."""
-    hs = health.health_scores(t)
-    alerts = merchant_alerts(t, thresholds, Figures(health=hs))
+    f = shared_figures(t)
+    hs = f.health
+    alerts = merchant_alerts(t, thresholds, f)
     flags = (
         alerts.groupBy("merchant_id")
         .agg(
