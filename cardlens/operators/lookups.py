@@ -97,12 +97,7 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     wanted_auths = req.where(F.col("kind") == SETTLEMENT).select(F.col("aid").alias("auth_id")).where(
         F.col("auth_id").isNotNull()
     ).distinct()
-    st = settlements.settlement_status(
-        t.replace(
-            auths=t.auths.join(wanted_auths, "auth_id", "left_semi"),
-            settlements=settlements._settlements(t).join(wanted_auths, "auth_id", "left_semi"),
-        )
-    )
+    st = settlements.settlement_status(t, wanted_auths)
     st_body = F.to_json(
         F.struct(
             "status", "auth_id", "merchant_id", "settlement_amount", "currency", "date", "settlement_status", "network_fee"

@@ -47,8 +47,23 @@ def chosen_settlements(t: PaymentTables) -> DataFrame:
     return distinct_settlements(t).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def settlement_status(t: PaymentTables) -> DataFrame:
-    """Settlement status of every authorization id: the chosen settlement, or an error."""
+def settlement_status(t: PaymentTables, auth_ids: DataFrame | list[str] | None = None) -> DataFrame:
+    """Settlement status of every authorization id (or of ``auth_ids``): the
+    chosen settlement, or an error.
+
+    ``auth_ids`` is a list of ids or a DataFrame with an ``auth_id`` column;
+    both tables are narrowed to those ids (a semi join) before any shuffle.
+    """
+    if auth_ids is not None:
+        ids = (
+            auth_ids.select("auth_id")
+            if isinstance(auth_ids, DataFrame)
+            else t.spark.createDataFrame([(i,) for i in dict.fromkeys(auth_ids)], "auth_id string")
+        )
+        t = t.replace(
+            auths=t.auths.join(ids, "auth_id", "left_semi"),
+            settlements=_settlements(t).join(ids, "auth_id", "left_semi"),
+        )
     ua = base.authorizations(t, ["auth_id", "merchant_id"])
     joined = ua.join(chosen_settlements(t).withColumn("_found", F.lit(True)), "auth_id", "left")
     found = F.col("_found").isNotNull()

@@ -64,12 +64,18 @@ def _listed(df: DataFrame, name: str, fields: list[str], sort_key: F.Column) ->
 
 
 def sections(
-    t: PaymentTables, thresholds: rules.Thresholds = rules.DEFAULT, industry: DataFrame | None = None
+    t: PaymentTables,
+    thresholds: rules.Thresholds = rules.DEFAULT,
+    industry: DataFrame | None = None,
+    compat: bool = False,
 ) -> dict[str, DataFrame]:
     """Every dashboard section as a merchant-keyed DataFrame, sharing intermediate results.
 
     ``industry`` optionally supplies the industry sums behind the benchmark
-    (see :func:`cardlens.operators.industry.industry_sums`).
+    (see :func:`cardlens.operators.industry.industry_sums`).  ``compat=True``
+    uses the row-weighted health score and the code-and-description category
+    join (see the ``compat`` modes of those operators) in the sections and
+    in the rules built on them.
     """
     if not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
@@ -79,7 +85,7 @@ def sections(
     # prunes different columns, so without it every consumer would repeat
     # the aggregation over the authorizations.
     totals = cut(base.merchant_totals(base.auth_facts(t)))
-    hs = health.health_scores(t, totals=totals)
+    hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)
     txn = health.transaction_health(t, totals=totals)
     pricing = health.pricing_signal(t, totals=totals)
     bench = industry_mod.industry_benchmark(t, industry, totals=totals)
@@ -105,7 +111,10 @@ def sections(
         "transaction_health": _single(txn, "transaction_health", TXN_FIELDS),
         "repeat_analysis": _single(repeat, "repeat_analysis", REPEAT_FIELDS),
         "category_insights": _listed(
-            industry_mod.category_insights(t), "category_insights", CATEGORY_FIELDS, F.col("rank")
+            industry_mod.category_insights_compat(t) if compat else industry_mod.category_insights(t),
+            "category_insights",
+            CATEGORY_FIELDS,
+            F.col("rank"),
         ),
         "recommendations": _listed(
             rules.recommendations(t, thresholds, figures), "recommendations", REC_FIELDS, F.col("position")
@@ -129,6 +138,7 @@ def merchant_dashboards(
     ids: Iterable[int] | DataFrame | None = None,
     thresholds: rules.Thresholds = rules.DEFAULT,
     industry: DataFrame | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """One dashboard row per merchant (or per selected merchant id).
 
@@ -143,7 +153,7 @@ def merchant_dashboards(
         if industry is None:
             industry = industry_mod.industry_sums(t)
         t = t.replace(auths=for_merchants(t.auths, ids))
-    parts = sections(t, thresholds, industry)
+    parts = sections(t, thresholds, industry, compat)
     out = t.merchants.select("merchant_id")
     for name in SECTIONS:
         out = out.join(parts[name], "merchant_id", "left")

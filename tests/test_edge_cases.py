@@ -204,3 +204,19 @@ def test_global_positions_across_partitions(spark):
     got = global_positions(df, [F.col("merchant_name").asc_nulls_last(), F.col("merchant_id").asc()], partitions=7)
     want = sorted(range(500), key=lambda i: (names[i] is None, (names[i] or "").encode(), i))
     assert {r.merchant_id: r.position for r in got.collect()} == {mid: pos + 1 for pos, mid in enumerate(want)}
+
+
+def test_settlement_status_for_given_ids(spark):
+    t = tables(spark, [merchant(1)], [auth("a", 1), auth("b", 1)], settlements=[settlement("a")])
+    got = {r.auth_id: r.status for r in settlements.settlement_status(t, ["a", "zz", "a"]).collect()}
+    assert got == {"a": "success"}
+
+
+def test_dashboard_compat_passes_through(spark):
+    from cardlens.plans import dashboard
+
+    auths = [auth("a", 1, status="APPROVED"), auth("b", 1, status="DECLINED")]
+    t = tables(spark, [merchant(1)], auths, [fraud_row("f1", "a"), fraud_row("f2", "a")])
+    row = dashboard.merchant_dashboards(t, compat=True).first()
+    assert row.health_score.fraud_rate == Decimal("66.67")
+    assert dashboard.merchant_dashboards(t).first().health_score.fraud_rate == Decimal("50.00")
