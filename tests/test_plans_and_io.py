@@ -86,3 +86,26 @@ def test_intermediates_are_removed_after_use(spark, data_root, tmp_path):
     assert drop_intermediates(spark) >= 1
     assert len(_os.listdir(_os.path.join(root, "tables"))) < len(made)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_other_file_formats_load_with_declared_types(spark, data_root, tmp_path):
+    from cardlens.operators import health
+    from cardlens.sources.schemas import TABLES
+
+    src = load_tables(spark, str(data_root / "sf0.001"))
+    want = sorted(map(repr, health.health_scores(src).collect()))
+    frames = {"merchants": src.merchants, "authorization_transactions": src.auths, "fraud_events": src.frauds}
+    for fmt in ("orc", "json", "csv"):
+        folder = tmp_path / fmt
+        for name, df in frames.items():
+            writer = df.write.mode("overwrite")
+            if fmt == "csv":
+                # keep trailing spaces: 'APPROVED ' is a different status
+                writer = writer.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+            writer.format(fmt).save(str(folder / f"{name}.{fmt}"))
+        opts = {"header": "true"} if fmt == "csv" else None
+        t = load_tables(spark, str(folder), fmt=fmt, options=opts)
+        assert t.auths.schema == TABLES["authorization_transactions"] or [f.dataType for f in t.auths.schema] == [
+            f.dataType for f in TABLES["authorization_transactions"]
+        ]
+        assert sorted(map(repr, health.health_scores(t).collect())) == want, fmt
