@@ -80,8 +80,8 @@ def date_window(start: dt.date | str | None, end: dt.date | str | None, column:
 def between_dates(df: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None, column: str = "transaction_time") -> DataFrame:
     """Keep rows inside an inclusive calendar-date range whose ends may be open.
 
-    When the rows carry the ingest job's date partition column, the same
-    range is also stated on it, so whole partitions are skipped.
+    When the rows carry the ingest job's month partition column, the
+    covering months are also stated on it, so whole partitions are skipped.
     """
     if start is None and end is None:
         return df
@@ -90,9 +90,9 @@ def between_dates(df: DataFrame, start: dt.date | str | None = None, end: dt.dat
         part = F.col(DATE_PARTITION)
         lo, hi = _as_date(start), _as_date(end)
         if lo is not None:
-            cond = cond & (part >= F.lit(lo))
+            cond = cond & (part >= F.lit(lo.replace(day=1)))
         if hi is not None:
-            cond = cond & (part <= F.lit(hi))
+            cond = cond & (part <= F.lit(hi.replace(day=1)))
     return df.where(cond)
 
 

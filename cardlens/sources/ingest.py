@@ -87,8 +87,12 @@ def ingest_payment_tables(spark: SparkSession, tables_dir: str, out: str | None
         clean_path = os.path.join(out, "clean", f"{name}.parquet")
         bad_path = os.path.join(out, "quarantine", f"{name}.parquet")
         if name == "authorization_transactions":
-            # Partitioned by sale date so date-range jobs read only the days they need.
-            clean = clean.withColumn(DATE_PARTITION, F.to_date("transaction_time"))
+            # Partitioned by sale month so date-range jobs read only the months
+            # they need.  Range-partitioning on (month, auth_id) first gives each
+            # task a contiguous slice -- a busy month is split across tasks, and
+            # a task writes one or two month folders instead of every month.
+            clean = clean.withColumn(DATE_PARTITION, F.trunc(F.to_date("transaction_time"), "month"))
+            clean = clean.repartitionByRange(F.col(DATE_PARTITION), F.col("auth_id"))
             clean.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(clean_path)
         else:
             clean.write.mode("overwrite").parquet(clean_path)

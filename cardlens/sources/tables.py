@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from cardlens.sources.schemas import TABLES
 
 
-# Date partition column of authorizations written by the ingest job; kept on
-# load so that date filters prune whole partitions.
-DATE_PARTITION = "transaction_date"
+# Month partition column (first day of the sale's month) of authorizations
+# written by the ingest job; kept on load so that date filters prune whole
+# partitions.
+DATE_PARTITION = "transaction_month"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -41,7 +41,7 @@ def test_clean_authorizations_prune_by_date(spark, data_root, tmp_path):
     got = base.authorizations(clean.replace(auths=filters.between_dates(clean.auths, "2025-06-01", "2025-06-30")))
     want = base.authorizations(raw.replace(auths=filters.between_dates(raw.auths, "2025-06-01", "2025-06-30")))
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(transaction_date" in plan
+    assert "PartitionFilters: [isnotnull(transaction_month" in plan
     keep = [c for c in want.columns]
     assert sorted(map(repr, got.select(*keep).collect())) == sorted(
         map(repr, want.where(F.col("merchant_id").isNotNull()).collect())
