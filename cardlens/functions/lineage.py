@@ -60,11 +60,33 @@ def cut(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return as_table(df, name)
 
 
+# DataFrames persisted by :func:`share`, per application.
+_SHARED: dict[str, list[DataFrame]] = {}
+
+
+def share(df: DataFrame) -> DataFrame:
+    """``df`` persisted (memory, spilling to disk) for several consumers in one plan.
+
+    For deterministic aggregates read by several branches: each branch reads
+    the cached blocks and prunes its own columns, instead of repeating the
+    aggregation.  A block lost with an executor is recomputed from lineage to
+    the same values.  Released by :func:`drop_intermediates`.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED.setdefault(df.sparkSession.sparkContext.applicationId, []).append(kept)
+    return kept
+
+
 def drop_intermediates(spark: SparkSession) -> int:
-    """Remove the folders :func:`as_table` wrote in this application; returns how many.
+    """Remove the folders :func:`as_table` wrote and release what :func:`share`
+    persisted in this application; returns how many folders were removed.
 
     Call it after the results that read them have been written.
     """
+    for df in _SHARED.pop(spark.sparkContext.applicationId, []):
+        df.unpersist()
     paths = _CREATED.pop(spark.sparkContext.applicationId, [])
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

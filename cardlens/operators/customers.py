@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions import exact
-from cardlens.functions.lineage import cut
+from cardlens.functions.lineage import share
 from cardlens.functions.order_stats import kth_smallest, upper_quartile_position
 from cardlens.operators import base
 from cardlens.sources.tables import PaymentTables
@@ -49,10 +49,10 @@ def customer_totals(t: PaymentTables) -> DataFrame:
 
 
 def shared_customer_totals(t: PaymentTables) -> DataFrame:
-    """:func:`customer_totals` checkpointed, for jobs that read the customer
-    grain several times (counts, the cutoff's order statistic, the final
-    join): it is aggregated from the authorizations once."""
-    return cut(customer_totals(t))
+    """:func:`customer_totals` shared (persisted), for jobs that read the
+    customer grain several times (counts, the cutoff's order statistic, the
+    final join): it is aggregated from the authorizations once."""
+    return share(customer_totals(t))
 
 
 def merchant_cutoffs(cards: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.functions.lineage import cut
+from cardlens.functions.lineage import share
 from cardlens.functions.text import is_blank, two_places, whole_text
 from cardlens.operators import base, customers, fraud, health, industry
 from cardlens.sources.tables import PaymentTables
@@ -69,12 +69,12 @@ class Figures:
 def shared_figures(t: PaymentTables) -> Figures:
     """All merchant-grain figures from one aggregation of the authorizations.
 
-    The merchant totals are written once under the checkpoint folder; health,
+    The merchant totals are computed once and shared (persisted); health,
     transaction health, pricing, benchmark and fraud monitor are then cheap
     merchant-grain projections of them, instead of one pass over the
     authorizations each.
     """
-    totals = cut(base.merchant_totals(base.auth_facts(t)), "merchant_totals")
+    totals = share(base.merchant_totals(base.auth_facts(t)))
     return Figures(
         health=health.health_scores(t, totals=totals),
         txn_health=health.transaction_health(t, totals=totals),

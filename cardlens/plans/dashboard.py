@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.lineage import as_table, cut
+from cardlens.functions.lineage import as_table, share
 from cardlens.operators import activity, base, customers, fraud, health, rules
 from cardlens.operators import industry as industry_mod
 from cardlens.operators.filters import for_merchants, in_period
@@ -81,15 +81,15 @@ def sections(
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
     # One merchant-grain aggregation feeds health, transaction health, pricing,
     # benchmark and fraud monitor, and one customer-grain aggregation feeds
-    # segments and repeat analysis.  Both are checkpointed: each consumer
+    # segments and repeat analysis.  Both are shared (persisted): each consumer
     # prunes different columns, so without it every consumer would repeat
     # the aggregation over the authorizations.
-    totals = cut(base.merchant_totals(base.auth_facts(t)))
+    totals = share(base.merchant_totals(base.auth_facts(t)))
     hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)
     txn = health.transaction_health(t, totals=totals)
     pricing = health.pricing_signal(t, totals=totals)
     bench = industry_mod.industry_benchmark(t, industry, totals=totals)
-    cards = cut(customers.customer_totals(t))
+    cards = share(customers.customer_totals(t))
     segs = customers.customer_segments(t, cards=cards)
     repeat = customers.repeat_analysis(t, cards=cards)
     monitor = fraud.fraud_monitor(t, totals=totals)
