@@ -220,3 +220,24 @@ def test_dashboard_compat_passes_through(spark):
     row = dashboard.merchant_dashboards(t, compat=True).first()
     assert row.health_score.fraud_rate == Decimal("66.67")
     assert dashboard.merchant_dashboards(t).first().health_score.fraud_rate == Decimal("50.00")
+
+
+def test_period_presets():
+    assert filters.period_bounds("Today", "2025-12-31") == (dt.date(2025, 12, 31), dt.date(2025, 12, 31))
+    start, end = filters.period_bounds("7d", "2025-12-31")
+    assert (end - start).days + 1 == 8
+    assert filters.period_bounds("YTD", "2025-03-05") == (dt.date(2025, 1, 1), dt.date(2025, 3, 5))
+    assert filters.period_bounds("All Time", "2025-03-05") == (None, None)
+
+
+def test_merchant_selection(spark):
+    import pytest
+
+    t = tables(spark, [merchant(0), merchant(-3), merchant(5)], [auth("a", 0), auth("b", -3), auth("c", 5), auth("d", None)])
+    assert sorted(r.auth_id for r in filters.for_merchants(t.auths, [0, -3, 0, 99]).collect()) == ["a", "b"]
+    assert filters.for_merchants(t.auths, None).count() == 4
+    assert filters.for_merchants(t.auths, []).count() == 0
+    ids = spark.createDataFrame([(5,), (5,)], "merchant_id long")
+    assert [r.auth_id for r in filters.for_merchants(t.auths, ids).collect()] == ["c"]
+    with pytest.raises(TypeError):
+        filters.for_merchants(t.auths, ["5"])
