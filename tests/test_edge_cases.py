@@ -241,3 +241,22 @@ def test_merchant_selection(spark):
     assert [r.auth_id for r in filters.for_merchants(t.auths, ids).collect()] == ["c"]
     with pytest.raises(TypeError):
         filters.for_merchants(t.auths, ["5"])
+
+
+def test_question_intents(spark):
+    from cardlens.operators import activity
+
+    # Questions made up for the test.
+    rows = [
+        (1, 1, T0, "Why is WEEKEND revenue down?"),
+        (2, 1, T0, "Is this a brisk day?"),
+        (3, 1, T0, "How do I compare with my industry?"),
+        (4, 1, T0, "Which product sells best? Any fraud?"),
+        (5, 1, T0, "¿Cuántos clientes?"),
+        (6, 1, T0, " \t \n"),
+        (7, 1, T0, None),
+        (8, None, T0, "customer loyalty"),
+    ]
+    t = tables(spark, [merchant(1)], [], questions=rows)
+    got = {r.question_id: r.intent for r in activity.question_intents(t).collect()}
+    assert got == {1: "revenue", 2: "fraud", 3: "benchmark", 4: "fraud", 5: "general", 8: "retention"}
