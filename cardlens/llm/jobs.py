@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, quality
+from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, quality, repeated_bytes, repeated_passages
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -49,3 +49,13 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie inside ten-word windows of benchmark items, and which items those are."""
     hits = decontamination.benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when later copies of 100-byte strings are removed."""
+    return repeated_bytes.remove_repeats(read(spark, tables_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document when 50-word passages of earlier documents are removed."""
+    return repeated_passages.remove_passages(read(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

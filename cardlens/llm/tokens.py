@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -37,7 +37,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 def powers(n: int) -> list[np.ndarray]:
     """BASE to the power 0..n-1, and its inverses, modulo 2**64."""
     if not _powers or len(_powers[0]) < n:
-        n = max(n, CHUNK_BYTES + (1 << 20))
+        n = max(n, 2 * CHUNK_BYTES)
         _powers[:] = []
         for base in (BASE, INVERSE):
             p = np.full(n, base, np.uint64)
