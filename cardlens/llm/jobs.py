@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, language_id, quality, repeated_bytes, repeated_passages
+from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, quality, repeated_bytes, repeated_passages
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -59,3 +59,8 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document when 50-word passages of earlier documents are removed."""
     return repeated_passages.remove_passages(read(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document under links of 0.9 Jaccard similarity over three-word shingles."""
+    return jaccard_join.similar_groups(read(spark, tables_dir, "documents"), width=3, percent=90)

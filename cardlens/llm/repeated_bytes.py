@@ -20,11 +20,14 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cardlens.llm.repeats import byte_tokens, covered, suffix_ranks, with_repeats
 from cardlens.llm.tables import one_row_per_id
+from cardlens.llm.tokens import BYTE_VALUES
+
+BYTES_IN_ORDER = np.sort(BYTE_VALUES)
 
 
 def has_previous_factor(values: np.ndarray, start: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Whether the longest previous factor of each window start reaches ``length``."""
-    rank = suffix_ranks(values, length)[start]
+    rank = suffix_ranks(np.searchsorted(BYTES_IN_ORDER, values), start, length)
     order = np.lexsort((at, ids, rank))
     neighbour = order[:-1]
     long_enough = (rank[order[1:]] == rank[neighbour]) & ((ids[order[1:]] != ids[neighbour]) | (at[order[1:]] != at[neighbour]))
@@ -36,7 +39,7 @@ def has_previous_factor(values: np.ndarray, start: np.ndarray, ids: np.ndarray,
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay."""
     docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
-    marked = with_repeats(docs, byte_tokens, length, length // 2, has_previous_factor, same_document=True)
+    marked = with_repeats(docs, byte_tokens, length, length * 3 // 8, has_previous_factor, same_document=True)
     schema = StructType([StructField(id_col, docs.schema["id"].dataType), *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")], StructField("kept", BinaryType())])
 
     def run(batches):

@@ -25,7 +25,7 @@ from cardlens.llm.tables import one_row_per_id
 
 def below_shared_node(values: np.ndarray, start: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Which suffixes lie below a node ``length`` words deep together with one of a smaller document."""
-    node = np.unique(suffix_ranks(values, length)[start], return_inverse=True)[1]
+    node = suffix_ranks(np.unique(values, return_inverse=True)[1], start, length)
     order = np.lexsort((ids, node))
     first = np.ones(len(order), bool)
     first[1:] = node[order[1:]] != node[order[:-1]]

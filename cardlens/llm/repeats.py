@@ -32,7 +32,7 @@ Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nda
 Earlier = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 GROUP_BLOCKS = 20_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def byte_tokens(data: np.ndarray, offsets: np.ndarray):
@@ -71,18 +71,22 @@ def anchors(values: np.ndarray, offsets: np.ndarray, length: int, gram: int):
     return grams[place[first]], text, starts[first] - offsets[text], np.diff(np.append(first, len(starts)))
 
 
-def suffix_ranks(values: np.ndarray, length: int) -> np.ndarray:
-    """Rank of each suffix, by its first ``length`` tokens, among all suffixes of ``values``.
+def suffix_ranks(rank: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Rank of the suffixes at ``start`` by their first ``length`` tokens, given the rank of every single token.
 
-    Ranks of twice the depth come from pairs of ranks, so equal ranks mean equal tokens. Suffixes shorter than ``length`` get ranks without meaning.
+    Ranks of a greater depth come from as many neighbouring ranks as fit 64 bits, so equal ranks mean equal tokens.
     """
-    rank = np.unique(values, return_inverse=True)[1]
     depth = 1
     while depth < length:
-        step = min(depth, length - depth)
-        after = np.minimum(np.arange(len(rank)) + step, len(rank) - 1)
-        rank = np.unique((rank.astype(np.int64) << 32) | rank[after], return_inverse=True)[1]
-        depth += step
+        bits = max(1, int(rank.max()).bit_length())
+        deeper = min(length, depth * (64 // bits))
+        places = [*range(0, deeper - depth, depth), deeper - depth]
+        at = start if deeper == length else np.arange(len(rank))
+        key = np.zeros(len(at), np.uint64)
+        for place in places:
+            key = (key << np.uint64(bits)) | rank[np.minimum(at + place, len(rank) - 1)].astype(np.uint64)
+        rank = np.unique(key, return_inverse=True)[1]
+        depth = deeper
     return rank
 
 
@@ -242,15 +246,43 @@ def repeated_windows(docs: DataFrame, tokens: Tokens, length: int, gram: int, ea
     return rows.mapInArrow(ranges, schema)
 
 
-def with_repeats(docs: DataFrame, tokens: Tokens, length: int, gram: int, earlier: Earlier, same_document: bool) -> DataFrame:
-    """``docs`` (``id``, ``text``) plus ``copy`` (an earlier document has the same text) and ``ranges``, the repeated windows of the others."""
+def _merged(windows: DataFrame) -> DataFrame:
+    """One row per document with its ranges of windows, adjoining ones joined."""
+    lists = windows.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("ranges"))
+
+    def run(batches):
+        for batch in batches:
+            ranges = batch.column("ranges")
+            flat, size = ranges.flatten(), ranges.value_lengths().to_numpy(zero_copy_only=False)
+            row, at, n = np.repeat(np.arange(len(batch)), size), flat.field("at").to_numpy(), flat.field("n").to_numpy()
+            # Blocks of a document never overlap, so only touching ones join.
+            new = np.ones(len(at), bool)
+            new[1:] = (at[1:] != at[:-1] + n[:-1]) | (row[1:] != row[:-1])
+            first = np.flatnonzero(new)
+            total = np.add.reduceat(n, first) if len(first) else n
+            offsets = np.searchsorted(row[first], np.arange(len(batch) + 1)).astype(np.int32)
+            pairs = pa.StructArray.from_arrays([pa.array(at[first].astype(np.int32)), pa.array(total.astype(np.int32))], names=["at", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets), pairs)], names=["id", "ranges"])
+
+    return lists.mapInArrow(run, lists.schema)
+
+
+def without_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` (``id``, ``text``) without later copies of equal texts, and those copies (``_copy``) with the ``first`` id of each text."""
     digests = as_table(docs.select("id", F.sha2("text", 256).alias("digest")), "text-digests")
     same = as_table(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "equal-texts")
-    copies = broadcast_if_small(as_table(digests.join(broadcast_if_small(same), "digest").where("id > first").select(F.col("id").alias("_copy")), "copies"))
-    single = docs.join(copies, F.col("id") == F.col("_copy"), "left_anti")
+    copies = broadcast_if_small(as_table(digests.join(broadcast_if_small(same), "digest").where("id > first").select(F.col("id").alias("_copy"), "first"), "copies"))
+    return docs.join(copies, F.col("id") == F.col("_copy"), "left_anti"), copies
+
+
+def with_repeats(docs: DataFrame, tokens: Tokens, length: int, gram: int, earlier: Earlier, same_document: bool) -> DataFrame:
+    """``docs`` (``id``, ``text``) plus ``copy`` (an earlier document has the same text) and ``ranges``, the repeated windows of the others."""
+    single, copies = without_copies(docs)
     windows = as_table(repeated_windows(single, tokens, length, gram, earlier, same_document), "repeated-windows")
-    ranges = windows.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
-    if windows.count() <= 2_000_000:
+    ranges = as_table(_merged(windows), "repeated-ranges")
+    size = ranges.agg(F.sum(F.size("ranges"))).first()[0] or 0
+    ranges = ranges.select(F.col("id").alias("_id"), "ranges")
+    if size <= 2_000_000:
         ranges = F.broadcast(ranges)
     return docs.join(copies, F.col("id") == F.col("_copy"), "left").join(ranges, F.col("id") == F.col("_id"), "left").select("id", "text", F.col("_copy").isNotNull().alias("copy"), "ranges")
 
