@@ -32,6 +32,7 @@ from cardlens.llm.tables import broadcast_if_small, one_row_per_id
 from cardlens.llm.tokens import BYTE_VALUES, LOWER, Sums, chunks, mix, rows_of, words
 
 REGION_DOCS = 5000
+MEETINGS = 3
 PIVOTS = 8
 FAR = 0.8
 MAX_LEVELS = 6
@@ -90,18 +91,33 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _placements(sets: DataFrame) -> DataFrame:
-    """``key`` and ``id``: the regions of each document that hold another one too, each region once."""
-    early = sets.select("id", "room", F.explode("early").alias("key"))
+def _placements(sets: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``id`` and ``size``: regions that together hold every pair of documents sharing one of their rarest shingles.
+
+    Near copies share many of them. Documents that meet in several regions are put into one region together, so that
+    their shingles move once; other regions stay only where their members are not together already.
+    """
+    early = sets.select("id", "n", "room", F.explode("early").alias("key"))
     several = as_table(early.groupBy("key").count().where("count > 1"), "shared-shingles")
     shared = early.join(broadcast_if_small(several, 2_000_000), "key")
     of_doc = Window.partitionBy("id")
     ranked = shared.withColumns({"rank": F.row_number().over(of_doc.orderBy("count", "key")), "shared": F.count("*").over(of_doc)})
     # Shingles that no other document has are the rarest and take their places first.
-    rows = as_table(ranked.where(F.col("rank") <= F.col("room") + F.col("shared")).select("key", "id").unionByName(sets.select(F.explode("late").alias("key"), "id")), "rarest-shingles")
-    regions = rows.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("first")).where("size > 1")
-    regions = as_table(regions.groupBy("size", "members", "first").agg(F.min("key").alias("key")).select("key", "size"), "regions")
-    return rows.join(broadcast_if_small(regions), "key")
+    rows = as_table(ranked.where(F.col("rank") <= F.col("room") + F.col("shared")).select("key", "id", "n").unionByName(sets.select(F.explode("late").alias("key"), "id", "n")), "rarest-shingles")
+    regions = rows.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("first"), F.min("n").alias("least"), F.max("n").alias("most"))
+    # Two sets of too different sizes cannot be similar.
+    regions = regions.where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("least") >= percent * F.col("most")))
+    regions = as_table(regions.groupBy("size", "members", "first").agg(F.min("key").alias("key"), F.count("*").alias("times")).drop("members"), "regions")
+    places = as_table(rows.select("key", "id").join(broadcast_if_small(regions), "key"), "regions-of-rarest-shingles")
+
+    meetings = places.groupBy("id", "first").agg(F.sum("times").alias("times")).where(F.col("times") >= MEETINGS)
+    together = as_table(components(meetings.select(F.col("id").alias("a"), F.col("first").alias("b"))), "documents-that-meet")
+    joined = as_table(places.join(broadcast_if_small(together), "id", "left").withColumn("component", F.coalesce("component", "id")), "joined-regions")
+    split = as_table(joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key"), "regions-not-joined")
+    groups = joined.select("id", "component").distinct()
+    sizes = as_table(groups.groupBy("component").agg(F.count("*").alias("size")).where("size > 1"), "joined-sizes")
+    groups = groups.join(broadcast_if_small(sizes), "component").select(F.xxhash64("component").alias("key"), "id", "size")
+    return groups.unionByName(joined.join(broadcast_if_small(split), "key", "left_semi").select("key", "id", "size"))
 
 
 def _with_sets(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
@@ -217,7 +233,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
     single, copies = without_copies(docs)
     sets = as_table(_signatures(single, width, percent), "shingle-sets")
-    places = as_table(_placements(sets), "placements")
+    places = as_table(_placements(sets, percent), "placements")
     is_large, reach = F.col("size") > REGION_DOCS, 1 - percent / 100
     links = _links(_with_sets(single, places.where(~is_large), width), percent)
     large = places.where(is_large)
