@@ -99,7 +99,7 @@ def _placements(sets: DataFrame, percent: int) -> DataFrame:
     """
     early = sets.select("id", "n", "room", F.explode("early").alias("key"))
     several = as_table(early.groupBy("key").count().where("count > 1"), "shared-shingles")
-    shared = early.join(broadcast_if_small(several, 2_000_000), "key")
+    shared = early.join(several, "key")
     of_doc = Window.partitionBy("id")
     ranked = shared.withColumns({"rank": F.row_number().over(of_doc.orderBy("count", "key")), "shared": F.count("*").over(of_doc)})
     # Shingles that no other document has are the rarest and take their places first.
@@ -235,7 +235,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     sets = as_table(_signatures(single, width, percent), "shingle-sets")
     places = as_table(_placements(sets, percent), "placements")
     is_large, reach = F.col("size") > REGION_DOCS, 1 - percent / 100
-    links = _links(_with_sets(single, places.where(~is_large), width), percent)
+    links = as_table(_links(_with_sets(single, places.where(~is_large), width), percent), "links-in-regions")
     large = places.where(is_large)
     if large.take(1):
         members = as_table(_with_sets(single, large, width), "large-regions")
@@ -244,7 +244,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
             sizes = as_table(parts.groupBy("key").agg(F.count("*").alias("size")), "region-sizes")
             parts = parts.join(broadcast_if_small(sizes), "key")
             last = level == MAX_LEVELS
-            links = links.unionByName(_links(parts.where(~is_large | F.lit(last)).drop("size"), percent))
+            links = links.unionByName(as_table(_links(parts.where(~is_large | F.lit(last)).drop("size"), percent), "links-in-regions"))
             members = as_table(parts.where(is_large).drop("size"), "large-regions")
             if last or not members.take(1):
                 break

@@ -82,10 +82,11 @@ def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int =
     weights = np.zeros(BUCKETS, np.float32)
     if len(levels) < 2:
         return Model(weights, np.zeros(0), levels)
-    texts = np.bincount(feats, minlength=BUCKETS)
+    texts = sum(np.bincount(feats[i : i + (1 << 20)], minlength=BUCKETS) for i in range(0, max(1, len(feats)), 1 << 20))
     often = (texts >= max(3, least_share * len(grades))) & (texts <= most_share * len(grades))
-    row = np.repeat(np.arange(len(counts)), counts)[often[feats]]
-    used, col = np.unique(feats[often[feats]], return_inverse=True)
+    kept = often[feats]
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[kept]
+    used, col = np.unique(feats[kept], return_inverse=True)
     above = y[:, None] > np.arange(len(levels) - 1)[None, :]
     share = above.mean(axis=0)
     # The thresholds are the first one and positive gaps, kept as logarithms, which keeps them in order.
@@ -116,7 +117,7 @@ def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int =
     return Model(weights, params[len(used)] + np.concatenate([[0.0], np.cumsum(np.exp(params[len(used) + 1 :]))]), levels)
 
 
-def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text: str = "text", max_rated: int = 20_000) -> Model:
+def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text: str = "text", max_rated: int = 10_000) -> Model:
     """Fit on at most ``max_rated`` documents of ``ratings`` (id, ``grade``), chosen by a hash of the id."""
     rated = ratings.where(F.col("grade").isNotNull()).select(F.col(id_col).alias("_id"), "grade").orderBy(F.xxhash64(id_col), "grade").limit(max_rated)
     found = docs.select(id_col, text).join(F.broadcast(rated), F.col(id_col) == F.col("_id")).select("grade", text)
