@@ -41,6 +41,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 _CREATED: dict[str, list[str]] = {}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whichever file system it names."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on whichever file system it names."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, the same from any working directory."""
+    fs, hpath = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def as_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
@@ -60,33 +83,20 @@ def cut(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return as_table(df, name)
 
 
-# DataFrames persisted by :func:`share`, per application.
-_SHARED: dict[str, list[DataFrame]] = {}
-
-
 def share(df: DataFrame) -> DataFrame:
-    """``df`` persisted (memory, spilling to disk) for several consumers in one plan.
+    """``df`` for several consumers in one plan, computed once.
 
-    For deterministic aggregates read by several branches: each branch reads
-    the cached blocks and prunes its own columns, instead of repeating the
-    aggregation.  A block lost with an executor is recomputed from lineage to
-    the same values.  Released by :func:`drop_intermediates`.
+    It is written to a new folder each time. (Data that Spark caches would also
+    serve later plans over the same paths, even after their files changed.)
     """
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _SHARED.setdefault(df.sparkSession.sparkContext.applicationId, []).append(kept)
-    return kept
+    return as_table(df, "shared")
 
 
 def drop_intermediates(spark: SparkSession) -> int:
-    """Remove the folders :func:`as_table` wrote and release what :func:`share`
-    persisted in this application; returns how many folders were removed.
+    """Remove the folders :func:`as_table` wrote in this application; returns how many.
 
     Call it after the results that read them have been written.
     """
-    for df in _SHARED.pop(spark.sparkContext.applicationId, []):
-        df.unpersist()
     paths = _CREATED.pop(spark.sparkContext.applicationId, [])
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators import activity, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements
-from cardlens.functions.lineage import work_folder
+from cardlens.functions.lineage import full_path, work_folder
 from cardlens.plans import dashboard
 from cardlens.streaming import alerts as alert_stream
 from cardlens.sources import ingest
@@ -348,7 +348,7 @@ def search_segment_shares(spark: SparkSession, tables_dir: str, text: str = "spe
 def output_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Default output folder of a job that writes files: stable per job and input,
     under the configured checkpoint folder."""
-    return os.path.join(work_folder(spark, job, os.path.abspath(tables_dir)), "output")
+    return os.path.join(work_folder(spark, job, full_path(spark, tables_dir)), "output")
 
 
 def merchant_dashboards(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH ua AS (SELECT DISTINCT * FROM authorization_transactions),
 cards AS (
   SELECT merchant_id, card_number_masked, count(*) AS txn_count, sum(amount) AS spend_sum, count(amount) AS spend_n,
-    CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS mean_spend
+    CAST(sum(amount) * 100 AS DOUBLE) / nullif(count(amount), 0) / 100 AS mean_spend
   FROM ua WHERE merchant_id IS NOT NULL
   GROUP BY 1, 2
 ),

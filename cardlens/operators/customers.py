@@ -40,11 +40,12 @@ def customer_totals(t: PaymentTables) -> DataFrame:
     """``merchant_id, card_number_masked, txn_count, spend_sum, spend_n, mean_spend``.
 
     ``mean_spend`` is the mean of non-null amounts as a double, used only to
-    order customers; displayed means are rounded exactly from the sums.
+    order customers; displayed means are rounded exactly from the sums. It is
+    taken from whole cents, so customers with equal means compare as equal.
     """
     ua = base.authorizations(t, ["merchant_id", "card_number_masked", "amount"])
     return base.card_totals(ua).withColumn(
-        "mean_spend", F.col("spend_sum").cast("double") / F.col("spend_n")
+        "mean_spend", (F.col("spend_sum") * 100).cast("double") / F.col("spend_n") / 100
     )
 
 

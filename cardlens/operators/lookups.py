@@ -88,7 +88,7 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     perf = health.merchant_performance(tm)
     perf_body = F.to_json(
         F.struct(
-            "merchant_name", "category", "avg_ticket_size", "risk_level", "transaction_count", "total_volume", "approval_rate"
+            "merchant_id", "merchant_name", "category", "avg_ticket_size", "risk_level", "transaction_count", "total_volume", "approval_rate"
         ),
         JSON_OPTIONS,
     )

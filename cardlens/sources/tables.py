@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.functions.lineage import path_exists
 from cardlens.sources.schemas import TABLES
 
 
@@ -147,7 +148,7 @@ def load_tables(
 
     def read(name: str) -> DataFrame | None:
         required = name in ("merchants", "authorization_transactions", "fraud_events")
-        if fmt != "jdbc" and optional and not required and not os.path.exists(os.path.join(location, f"{name}.{fmt}")):
+        if fmt != "jdbc" and optional and not required and not path_exists(spark, os.path.join(location, f"{name}.{fmt}")):
             return None
         return read_table(spark, location, name, fmt, options)
 

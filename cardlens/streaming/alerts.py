@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions import exact
-from cardlens.functions.lineage import work_folder
+from cardlens.functions.lineage import full_path, is_folder, path_exists, work_folder
 from cardlens.operators import base, fraud, rules
 from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
@@ -84,13 +84,6 @@ def changes(auths: DataFrame, frauds: DataFrame) -> DataFrame:
     return _tagged(a, "auth").unionByName(_tagged(matches, "match")).unionByName(_tagged(first, "flag"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _with_batch(schema) -> T.StructType:
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     return T.StructType([*st.fields, T.StructField("batch_id", T.LongType())])
@@ -98,7 +91,7 @@ def _with_batch(schema) -> T.StructType:
 
 def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """The cumulative state written by the latest batch before ``batch_id``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") < batch_id)
     last = df.agg(F.max("batch_id")).first()[0]
@@ -109,7 +102,7 @@ def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -
 
 def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
     """The rows this batch wrote to ``path`` (read back, so later steps do not recompute them)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
 
@@ -287,28 +280,29 @@ def run_to_completion(
     q.awaitTermination()
 
 
-def table_files(tables_dir: str, name: str) -> str:
-    """Stream source path for a table: its folder of arriving files, or its single Parquet file.
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Stream source path for a table: its folder of files, or its single Parquet file.
 
     File streams need a folder or a glob, so a single ``<name>.parquet`` file
     is addressed by a glob that matches just that file (and any later files
     named ``<name>.parquet*`` that land beside it).
     """
-    folder = os.path.join(tables_dir, name)
-    single = os.path.join(tables_dir, f"{name}.parquet")
-    return single + "*" if os.path.isfile(single) and not os.path.isdir(folder) else folder
+    stored = os.path.join(tables_dir, f"{name}.parquet")
+    if is_folder(spark, stored):
+        return stored
+    return stored + "*" if path_exists(spark, stored) else os.path.join(tables_dir, name)
 
 
 def stream_job(spark: SparkSession, tables_dir: str, output: str, thresholds: rules.Thresholds = rules.DEFAULT) -> DataFrame:
     """Run the alert stream over the tables in ``tables_dir`` until caught up and return the latest ``output`` snapshot."""
     from cardlens.sources.tables import read_table
 
-    folder = work_folder(spark, "alert_stream", f"{os.path.abspath(tables_dir)}|{STATE_LAYOUT}")
+    folder = work_folder(spark, "alert_stream", f"{full_path(spark, tables_dir)}|{STATE_LAYOUT}")
     merchants = read_table(spark, tables_dir, "merchants")
     q = start_alert_stream(
         spark,
-        table_files(tables_dir, "authorization_transactions"),
-        table_files(tables_dir, "fraud_events"),
+        table_files(spark, tables_dir, "authorization_transactions"),
+        table_files(spark, tables_dir, "fraud_events"),
         merchants,
         os.path.join(folder, "state"),
         os.path.join(folder, "checkpoint"),

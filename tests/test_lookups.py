@@ -30,7 +30,7 @@ def test_answers_equal_underlying_rows(spark, data_root):
             continue
         seen.add(a.function)
         if a.function == "get_merchant_performance":
-            want = {k: plain(v) for k, v in perf[a.merchant_id].items() if k != "merchant_id"}
+            want = {k: plain(v) for k, v in perf[a.merchant_id].items()}
             assert body == want
         elif a.function == "get_settlement_status":
             row = settle[a.auth_id]
