@@ -155,7 +155,7 @@ def _divide(members: DataFrame, reach: float, level: int) -> DataFrame:
     """Members of large regions, placed in smaller ones around pivots taken from them."""
     chosen = [F.min_by("shingles", F.xxhash64("id", F.lit(level * PIVOTS + i))).alias(f"p{i}") for i in range(PIVOTS)]
     pivots = broadcast_if_small(as_table(members.groupBy("key").agg(*chosen), "pivots"), 1000)
-    schema = members.schema
+    schema = StructType([*[members.schema[c] for c in ("key", "id", "shingles")], StructField("parent", LongType())])
 
     def run(batches):
         for batch in batches:
@@ -168,7 +168,7 @@ def _divide(members: DataFrame, reach: float, level: int) -> DataFrame:
                     distance[j, i] = 1 - both / (len(a) + len(b) - both)
             row, cell = np.nonzero(cells(distance, reach))
             key = mix(batch.column("key").to_numpy().view(np.uint64)[row] + cell.astype(np.uint64) + np.uint64(1000 * level))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("shingles").take(pa.array(row))], names=schema.names)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("shingles").take(pa.array(row)), batch.column("size").take(pa.array(row))], names=schema.names)
 
     return members.join(pivots, "key").mapInArrow(run, schema)
 
@@ -238,15 +238,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     links = as_table(_links(_with_sets(single, places.where(~is_large), width), percent), "links-in-regions")
     large = places.where(is_large)
     if large.take(1):
-        members = as_table(_with_sets(single, large, width), "large-regions")
+        sizes = as_table(large.select("key", "size").distinct(), "region-sizes")
+        members = as_table(_with_sets(single, large, width).join(broadcast_if_small(sizes), "key"), "large-regions")
         for level in range(1, MAX_LEVELS + 1):
             parts = as_table(_divide(members, reach, level), "divided-regions")
-            sizes = as_table(parts.groupBy("key").agg(F.count("*").alias("size")), "region-sizes")
-            parts = parts.join(broadcast_if_small(sizes), "key")
-            last = level == MAX_LEVELS
-            links = links.unionByName(as_table(_links(parts.where(~is_large | F.lit(last)).drop("size"), percent), "links-in-regions"))
-            members = as_table(parts.where(is_large).drop("size"), "large-regions")
-            if last or not members.take(1):
+            sizes = parts.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("first"), F.min("parent").alias("parent"))
+            # Cells with the same members are one region.
+            sizes = as_table(sizes.groupBy("size", "members", "first").agg(F.min("key").alias("key"), F.min("parent").alias("parent")).select("key", "size", "parent"), "region-sizes")
+            parts = parts.drop("parent").join(broadcast_if_small(sizes), "key")
+            # A region that pivots hardly divide is joined as it is: more copies of it would only add work.
+            last = (F.col("size") * 2 > F.col("parent")) | F.lit(level == MAX_LEVELS)
+            links = links.unionByName(as_table(_links(parts.where(~is_large | last).select("key", "id", "shingles"), percent), "links-in-regions"))
+            members = as_table(parts.where(is_large & ~last).select("key", "id", "shingles", "size"), "large-regions")
+            if not members.take(1):
                 break
     groups = as_table(components(links).select(F.col("id").alias("_id"), "component"), "components")
     known = sets.select("id", "n").join(broadcast_if_small(groups), F.col("id") == F.col("_id"), "left").select("id", "n", F.coalesce("component", "id").alias("component"))
