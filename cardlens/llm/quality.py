@@ -72,7 +72,7 @@ class Model:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, penalty: float = 1e-4, least_share: float = 0.001, most_share: float = 0.2) -> Model:
+def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, penalty: float = 1e-3, least_share: float = 0.001, most_share: float = 0.1) -> Model:
     """Maximum likelihood by full-batch Adam steps.
 
     Features in under ``least_share`` of the texts are chance, and those in over ``most_share`` say little about one
@@ -83,7 +83,7 @@ def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int =
     if len(levels) < 2:
         return Model(weights, np.zeros(0), levels)
     texts = sum(np.bincount(feats[i : i + (1 << 20)], minlength=BUCKETS) for i in range(0, max(1, len(feats)), 1 << 20))
-    often = (texts >= max(3, least_share * len(grades))) & (texts <= most_share * len(grades))
+    often = (texts >= max(5, least_share * len(grades))) & (texts <= most_share * len(grades))
     kept = often[feats]
     row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[kept]
     used, col = np.unique(feats[kept], return_inverse=True)
