@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import activity, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements
+from cardlens.operators import activity, answers, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements, trends, velocity
 from cardlens.functions.lineage import full_path, work_folder
 from cardlens.plans import dashboard
 from cardlens.streaming import alerts as alert_stream
@@ -271,6 +271,16 @@ def merchant_settlement_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return settlements.merchant_settlement_totals(tables(spark, tables_dir))
 
 
+def settlement_lag(spark: SparkSession, tables_dir: str, late_after: int = 3) -> DataFrame:
+    """Days from sale to settlement per merchant and currency."""
+    return settlements.settlement_lag(tables(spark, tables_dir), late_after)
+
+
+def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every discrepancy between authorizations and their settlements."""
+    return settlements.settlement_reconciliation(tables(spark, tables_dir))
+
+
 def orphan_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settlements naming no known authorization, with copy counts."""
     return settlements.orphan_settlements(tables(spark, tables_dir))
@@ -342,6 +352,26 @@ def search_segment_shares(spark: SparkSession, tables_dir: str, text: str = "spe
     return search.search_segment_shares(tables(spark, tables_dir), text)
 
 
+# Trends
+
+
+def merchant_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authorizations, approved volume and declines per merchant and day."""
+    return trends.merchant_daily_volume(tables(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers are active in later months."""
+    return trends.cohort_retention(tables(spark, tables_dir))
+
+
+def period_over_period(
+    spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 12, 1), end: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Volume and rates of every merchant against the period before."""
+    return trends.period_over_period(tables(spark, tables_dir), start, end)
+
+
 # Dashboards
 
 
@@ -372,6 +402,26 @@ def merchant_dashboards_in_period(
     return spark.read.schema(df.schema).json(target)
 
 
+def merchant_dashboards_custom(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date | None = dt.date(2025, 7, 1),
+    end: dt.date | None = dt.date(2025, 9, 30),
+    fraud: float = 5,
+    decline: float = 10,
+    repeat: float = 50,
+    out: str | None = None,
+) -> DataFrame:
+    """Dashboards from the authorizations between two dates, either of them open, with
+    alerts and recommendations under the given percent thresholds; written as JSON
+    documents like :func:`merchant_dashboards`."""
+    thresholds = rules.Thresholds(fraud=fraud, decline=decline, repeat=repeat)
+    df = dashboard.merchant_dashboards_between(tables(spark, tables_dir), start, end, thresholds)
+    target = out or output_folder(spark, f"merchant_dashboards_{start}_{end}_{fraud}_{decline}_{repeat}", tables_dir)
+    dashboard.export_json(df, target)
+    return spark.read.schema(df.schema).json(target)
+
+
 def selected_merchant_dashboards(spark: SparkSession, tables_dir: str, ids: Iterable[int] | None = None) -> DataFrame:
     """Dashboards of the listed merchants; by default the first and last merchant
     by id, plus an unknown id and a repeated id, which select nothing extra."""
@@ -386,6 +436,11 @@ def selected_merchant_dashboards(spark: SparkSession, tables_dir: str, ids: Iter
 # Assistant lookups
 
 
+def question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An answer to every merchant question, with a figure from the merchant's own data."""
+    return answers.question_answers(tables(spark, tables_dir))
+
+
 def agent_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON answer per stored assistant lookup request."""
     return lookups.agent_lookup_answers(tables(spark, tables_dir))
@@ -424,3 +479,8 @@ def fraud_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud probability of every authorization from a model fitted on sales before July 2025."""
     return fraud_model.fraud_risk_scores(tables(spark, tables_dir))
+
+
+def card_velocity_flags(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Masked cards tried unusually often at one merchant within an hour."""
+    return velocity.card_velocity_flags(tables(spark, tables_dir), min_count)

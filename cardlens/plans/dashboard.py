@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.lineage import as_table, share
 from cardlens.operators import activity, base, customers, fraud, health, rules
 from cardlens.operators import industry as industry_mod
-from cardlens.operators.filters import for_merchants, in_period
+from cardlens.operators.filters import between_dates, for_merchants, period_bounds
 from cardlens.sources.tables import PaymentTables
 
 HEALTH_FIELDS = ["health_score", "approval_rate", "fraud_rate", "status"]
@@ -179,7 +179,17 @@ def merchant_dashboards_in_period(
     Fraud events follow their authorization (they are matched to the kept
     authorizations only), and industry means use the same period.
     """
-    return merchant_dashboards(t.replace(auths=in_period(t.auths, preset, as_of), auths_unique=False), None, thresholds)
+    return merchant_dashboards_between(t, *period_bounds(preset, as_of), thresholds)
+
+
+def merchant_dashboards_between(
+    t: PaymentTables,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    thresholds: rules.Thresholds = rules.DEFAULT,
+) -> DataFrame:
+    """Dashboards built only from authorizations between two dates, both included; either may be open."""
+    return merchant_dashboards(t.replace(auths=between_dates(t.auths, start, end)), None, thresholds)
 
 
 def export_json(df: DataFrame, path: str, partitions: int | None = None) -> None:

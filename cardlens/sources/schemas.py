@@ -81,6 +81,16 @@ QUESTIONS = T.StructType(
     ]
 )
 
+BLOCKED = T.StructType(
+    [
+        T.StructField("auth_id", T.StringType(), False),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("card_number_masked", T.StringType()),
+        T.StructField("amount", MONEY),
+        T.StructField("transaction_time", T.TimestampNTZType()),
+    ]
+)
+
 # Table name -> declared schema, in load order.
 TABLES: dict[str, T.StructType] = {
     "merchants": MERCHANTS,
@@ -89,4 +99,5 @@ TABLES: dict[str, T.StructType] = {
     "settlement_transactions": SETTLEMENTS,
     "agent_requests": AGENT_REQUESTS,
     "assistant_questions": QUESTIONS,
+    "blocked_authorizations": BLOCKED,
 }

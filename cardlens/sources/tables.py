@@ -73,6 +73,7 @@ TABLE_FIELDS = {
     "settlements": "settlement_transactions",
     "requests": "agent_requests",
     "questions": "assistant_questions",
+    "blocked": "blocked_authorizations",
 }
 
 
@@ -93,11 +94,18 @@ class PaymentTables:
         settlements: DataFrame | None = None,
         requests: DataFrame | None = None,
         questions: DataFrame | None = None,
+        blocked: DataFrame | None = None,
         auths_unique: bool = False,
         loader: Callable[[str], DataFrame | None] | None = None,
     ):
         given = dict(
-            merchants=merchants, auths=auths, frauds=frauds, settlements=settlements, requests=requests, questions=questions
+            merchants=merchants,
+            auths=auths,
+            frauds=frauds,
+            settlements=settlements,
+            requests=requests,
+            questions=questions,
+            blocked=blocked,
         )
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._loader = loader
@@ -117,6 +125,7 @@ class PaymentTables:
     settlements = property(lambda self: self._get("settlements"))
     requests = property(lambda self: self._get("requests"))
     questions = property(lambda self: self._get("questions"))
+    blocked = property(lambda self: self._get("blocked"))
 
     def replace(self, **changes) -> PaymentTables:
         """A copy with the given members (or ``auths_unique``) replaced."""
@@ -139,8 +148,8 @@ def load_tables(
 ) -> PaymentTables:
     """The payment tables found at ``location``, each read when first used.
 
-    Settlements, agent requests and questions are optional: when their file
-    is absent the member is ``None`` (with ``optional=False`` reading it
+    Settlements, agent requests, questions and blocked authorizations are
+    optional: when their file is absent the member is ``None`` (with ``optional=False`` reading it
     fails instead).  ``deduplicated=True`` declares that authorizations hold
     one row per ``auth_id`` (as the ingest job's clean tables do), so jobs
     skip their de-duplication shuffle.

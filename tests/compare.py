@@ -16,6 +16,7 @@ TABLES = [
     "settlement_transactions",
     "agent_requests",
     "assistant_questions",
+    "blocked_authorizations",
 ]
 
 

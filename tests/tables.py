@@ -25,7 +25,7 @@ def settlement(aid, amount="10.00", currency="USD", date=dt.date(2025, 3, 5), st
     return (aid, None if amount is None else Decimal(amount), currency, date, status, None if fee is None else Decimal(fee))
 
 
-def tables(spark, merchants=(), auths=(), frauds=(), settlements=(), requests=None, questions=None):
+def tables(spark, merchants=(), auths=(), frauds=(), settlements=(), requests=None, questions=None, blocked=()):
     return PaymentTables(
         merchants=spark.createDataFrame(list(merchants), schemas.MERCHANTS),
         auths=spark.createDataFrame(list(auths), schemas.AUTHORIZATIONS),
@@ -33,4 +33,5 @@ def tables(spark, merchants=(), auths=(), frauds=(), settlements=(), requests=No
         settlements=spark.createDataFrame(list(settlements), schemas.SETTLEMENTS),
         requests=None if requests is None else spark.createDataFrame(list(requests), schemas.AGENT_REQUESTS),
         questions=None if questions is None else spark.createDataFrame(list(questions), schemas.QUESTIONS),
+        blocked=spark.createDataFrame(list(blocked), schemas.BLOCKED),
     )
