@@ -1,23 +1,39 @@
 """Run a cardlens job from the command line.
 
     python -m cardlens <job> --tables DIR --out PATH [--format parquet|json|csv] [--deduplicated]
+                           [--set NAME=VALUE ...]
     python -m cardlens --list
 
 Jobs are the functions of :mod:`cardlens.jobs`.  The result is written to
 ``--out`` (replacing what is there); dashboards written as JSON keep null
 fields.  ``--deduplicated`` reads tables produced by the ingest job without
-de-duplicating authorizations again.
+de-duplicating authorizations again.  ``--set`` gives a parameter of the job,
+for example ``--set start=2025-07-01 --set fraud=5``; ``none`` leaves it open.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from cardlens import jobs
 
-NOT_JOBS = {"tables"}
+NOT_JOBS = {"tables", "output_folder"}
+
+
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value`` with the value as none, a number, a date or text, whichever it reads as."""
+    name, _, value = text.partition("=")
+    if value.lower() == "none":
+        return name, None
+    for kind in (int, float, dt.date.fromisoformat):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
 
 
 def available() -> dict:
@@ -35,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--deduplicated", action="store_true", help="authorizations already hold one row per auth_id")
+    parser.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument(
         "--keep-settings", action="store_true", help="keep the session's SQL settings instead of sizing them to the input"
@@ -62,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     from cardlens.functions.lineage import drop_intermediates
 
     try:
-        df = table[args.job](spark, args.tables)
+        df = table[args.job](spark, args.tables, **dict(args.set))
         writer = df.write.mode("overwrite")
         if args.format == "json":
             writer = writer.option("ignoreNullFields", "false")

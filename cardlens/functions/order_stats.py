@@ -6,9 +6,10 @@ group's values in memory, and a window partitioned by merchant sorts a
 merchant's customers in a single task; both fail when one merchant holds a
 third of all customers.
 
-Here the values are range-partitioned on ``(group keys, value)``, so a large
-group is spread over many partitions in sorted order.  Per-(group,
-partition) counts are tiny; their running sums tell, for each group, which
+Here equal values of a group are first counted into one row. These rows are
+range-partitioned on ``(group keys, value)``, so a large group is spread over
+many partitions in sorted order, also when most of its values are equal.
+Per-(group, partition) counts are tiny; their running sums tell, for each group, which
 partition holds the requested position and at which offset.  Only the rows
 of that (group, partition) chunk are then ranked, and a chunk is never
 larger than one range partition.
@@ -41,12 +42,13 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: Data
     # Checkpointed so that the chunk counts and the chunk rows below come from
     # one and the same range partitioning, however the two branches are planned.
     ranged = cut(
-        values.select(*keys, value)
-        .where(F.col(value).isNotNull())
+        values.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("_times"))
         .repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col(value))
         .withColumn("_pid", F.spark_partition_id())
     )
-    chunks = ranged.groupBy(*keys, "_pid").agg(F.count("*").alias("_cnt"))
+    chunks = ranged.groupBy(*keys, "_pid").agg(F.sum("_times").alias("_cnt"))
     running = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunks = chunks.withColumn("_end", F.sum("_cnt").over(running))
     start = F.col("_end") - F.col("_cnt")
@@ -55,11 +57,11 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: Data
         .where((F.col("k") >= start) & (F.col("k") < F.col("_end")))
         .select(*keys, "_pid", (F.col("k") - start).alias("_local"))
     )
-    within = Window.partitionBy(*keys, "_pid").orderBy(F.col(value))
+    within = Window.partitionBy(*keys, "_pid").orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
         ranged.join(target, [*keys, "_pid"])
-        .withColumn("_rn", F.row_number().over(within))
-        .where(F.col("_rn") == F.col("_local") + 1)
+        .withColumn("_upto", F.sum("_times").over(within))
+        .where((F.col("_local") < F.col("_upto")) & (F.col("_local") >= F.col("_upto") - F.col("_times")))
         .select(*keys, F.col(value).alias("kth"))
     )
     return picked.drop(_GROUP) if keys == [_GROUP] else picked

@@ -11,6 +11,8 @@ body with ``to_json``; nothing is evaluated row by row in Python.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,11 +114,14 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     is_perf = F.col("kind") == PERFORMANCE
     is_st = F.col("kind") == SETTLEMENT
     is_fa = F.col("kind") == FRAUD_ALERTS
-    joined = (
-        req.join(perf_ans, is_perf & F.col("mid_ok") & (F.col("mid") == F.col("_pm")), "left")
-        .join(st_ans, is_st & (F.col("aid") == F.col("_sa")), "left")
-        .join(fa_ans, is_fa & F.col("mid_ok") & (F.col("mid") == F.col("_fm")), "left")
-    )
+    # Each request joins only the answers of its function.
+    parts = [
+        req.where(is_perf).join(perf_ans, F.col("mid_ok") & (F.col("mid") == F.col("_pm")), "left"),
+        req.where(is_st).join(st_ans, F.col("aid") == F.col("_sa"), "left"),
+        req.where(is_fa).join(fa_ans, F.col("mid_ok") & (F.col("mid") == F.col("_fm")), "left"),
+        req.where(F.col("kind").isNull()),
+    ]
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     fa_body = F.to_json(
         F.struct(
             F.col("mid").alias("merchant_id"),

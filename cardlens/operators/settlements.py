@@ -75,6 +75,8 @@ def settlement_status(t: PaymentTables, auth_ids: DataFrame | list[str] | None =
             settlements=_settlements(t).join(ids, "auth_id", "left_semi"),
         )
     ua = base.authorizations(t, ["auth_id", "merchant_id"])
+    if auth_ids is not None:
+        ua = ids.where(F.col("auth_id").isNotNull()).distinct().join(ua, "auth_id", "left")
     joined = ua.join(chosen_settlements(t).withColumn("_found", F.lit(True)), "auth_id", "left")
     found = F.col("_found").isNotNull()
     zero = F.lit(0).cast("decimal(18,2)")

@@ -17,18 +17,17 @@ MiB = 1 << 20
 GiB = 1 << 30
 
 
-def scale_settings(input_bytes: int, shuffle_bytes_per_partition: int = 2 * GiB, max_partitions: int = 50_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, shuffle_bytes_per_partition: int = 2 * GiB) -> dict[str, str]:
     """SQL settings for a job reading about ``input_bytes`` of Parquet.
 
     * ``spark.sql.shuffle.partitions``: one partition per
-      ``shuffle_bytes_per_partition`` of input (at least 200, at most
-      ``max_partitions``); compressed columnar input expands in shuffles, and
+      ``shuffle_bytes_per_partition`` of input (at least 200); compressed columnar input expands in shuffles, and
       adaptive execution coalesces partitions that end up small.
     * ``spark.sql.files.maxPartitionBytes``: 512 MB splits, so a 100 TB scan
       is about 200,000 tasks rather than 800,000.
     * adaptive skew-join handling and runtime Bloom filters on.
     """
-    partitions = min(max(200, math.ceil(input_bytes / shuffle_bytes_per_partition)), max_partitions)
+    partitions = max(200, math.ceil(input_bytes / shuffle_bytes_per_partition))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions import exact
-from cardlens.functions.lineage import full_path, is_folder, path_exists, work_folder
+from cardlens.functions.lineage import folder_names, full_path, is_folder, path_exists, remove_own, work_folder
 from cardlens.operators import base, fraud, rules
 from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
@@ -89,15 +89,17 @@ def _with_batch(schema) -> T.StructType:
     return T.StructType([*st.fields, T.StructField("batch_id", T.LongType())])
 
 
+def stored_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the micro-batches whose rows are stored at ``path``, from its folder names."""
+    return [int(name.removeprefix("batch_id=")) for name in folder_names(spark, path) if name.startswith("batch_id=")]
+
+
 def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """The cumulative state written by the latest batch before ``batch_id``."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") < batch_id)
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    earlier = [b for b in stored_batches(spark, path) if b < batch_id]
+    return _written(spark, path, schema, max(earlier)) if earlier else spark.createDataFrame([], schema)
 
 
 def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
@@ -117,6 +119,11 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+# Micro-batches whose tables are kept, and those that this process wrote, oldest first, by state folder.
+KEPT_BATCHES = 3
+_OWN_BATCHES: dict[str, list[int]] = {}
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -135,6 +142,13 @@ def process_batch(
         _fold(spark, batch, batch_id, merchants, p, thresholds)
     finally:
         batch.unpersist()
+    # Only the last batch can be replayed, and it needs the one before it.
+    own = _OWN_BATCHES.setdefault(state_dir, [])
+    own += [batch_id] if batch_id not in own else []
+    while len(own) > KEPT_BATCHES:
+        old = own.pop(0)
+        for path in p.values():
+            remove_own(spark, os.path.join(path, f"batch_id={old}"))
 
 
 def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataFrame, p: dict, thresholds) -> None:
@@ -220,9 +234,17 @@ def snapshots(
 def latest_snapshot(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """The most recent snapshot of ``name`` (one of ``merchant_alerts``, ``notifications``, ``fraud_alerts``)."""
     path = os.path.join(state_dir, name)
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    last = max(stored_batches(spark, path))
+    return spark.read.parquet(path).where(F.col("batch_id") == last).drop("batch_id")
+
+
+def current_result(
+    spark: SparkSession, state_dir: str, merchants: DataFrame, name: str, thresholds: rules.Thresholds = rules.DEFAULT
+) -> DataFrame:
+    """``name`` from the stored state and today's ``merchants``, also those added since the last micro-batch."""
+    stored = {"totals": TOTALS_SCHEMA, "types": TYPES_SCHEMA, "top": TOP_SCHEMA}
+    state = [_latest_before(spark, os.path.join(state_dir, k), schema, 1 << 62) for k, schema in stored.items()]
+    return snapshots(merchants, *state, thresholds)[name]
 
 
 def source_streams(spark: SparkSession, auth_path: str, fraud_path: str, max_files: int | None = None):
@@ -294,7 +316,7 @@ def table_files(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def stream_job(spark: SparkSession, tables_dir: str, output: str, thresholds: rules.Thresholds = rules.DEFAULT) -> DataFrame:
-    """Run the alert stream over the tables in ``tables_dir`` until caught up and return the latest ``output`` snapshot."""
+    """Run the alert stream over the tables in ``tables_dir`` until caught up and return ``output`` for today's merchants."""
     from cardlens.sources.tables import read_table
 
     folder = work_folder(spark, "alert_stream", f"{full_path(spark, tables_dir)}|{STATE_LAYOUT}")
@@ -310,4 +332,4 @@ def stream_job(spark: SparkSession, tables_dir: str, output: str, thresholds: ru
         thresholds,
     )
     q.awaitTermination()
-    return latest_snapshot(spark, os.path.join(folder, "state"), output)
+    return current_result(spark, os.path.join(folder, "state"), merchants, output, thresholds)

@@ -47,15 +47,20 @@ def test_stream_matches_batch_after_restart(spark, data_root, tmp_path):
     # First run stops after two micro-batches; the second resumes from the checkpoint.
     q = stream.start_alert_stream(spark, auth_dir, fraud_dir, t.merchants, state, ckpt, {"availableNow": True}, max_files=1)
     q.awaitTermination()
-    batches_first = len(os.listdir(os.path.join(state, "notifications")))
+    batches_first = q.lastProgress["batchId"] + 1
     stream.run_to_completion(spark, auth_dir, fraud_dir, t.merchants, state, ckpt, max_files=2)
     assert batches_first >= 4
+    assert len(stream.stored_batches(spark, os.path.join(state, "notifications"))) == stream.KEPT_BATCHES
     got_n = stream.latest_snapshot(spark, state, "notifications")
     got_a = stream.latest_snapshot(spark, state, "merchant_alerts")
     got_f = stream.latest_snapshot(spark, state, "fraud_alerts")
     assert _same(got_n, rules.notifications(t))
     assert _same(got_a, rules.merchant_alerts(t))
     assert _same(got_f, fraud.fraud_alerts(t))
+    # A merchant without any event, added after the last micro-batch, appears at once.
+    newcomer = t.merchants.limit(1).withColumn("merchant_id", F.lit(-5).cast("long"))
+    more = t.replace(merchants=t.merchants.unionByName(newcomer))
+    assert _same(stream.current_result(spark, state, more.merchants, "merchant_alerts"), rules.merchant_alerts(more))
 
 
 def test_replayed_batch_changes_nothing(spark, data_root, tmp_path):

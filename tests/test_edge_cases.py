@@ -96,6 +96,13 @@ def test_kth_smallest_matches_sorting_with_a_hot_group(spark):
         assert sum(v > p75 for v in vals) == sum(v > got[g] for v in vals)
 
 
+def test_equal_means_are_no_high_spenders(spark):
+    # One sale of 0.10 and three of 0.10 have the same mean.
+    auths = [auth("a", 1, "x", "0.10")] + [auth(f"b{i}", 1, "y", "0.10") for i in range(3)]
+    r = by_id(customers.customer_segments(tables(spark, [merchant(1)], auths)))[1]
+    assert (r.high_spender, r.regular, r.one_time) == (0, 1, 1)
+
+
 def test_fraud_alerts_cut_limit_and_order(spark):
     auths = [auth("a", 1)]
     frauds = [fraud_row("f70", "a", score=70, time=T0)]
@@ -209,7 +216,7 @@ def test_global_positions_across_partitions(spark):
 def test_settlement_status_for_given_ids(spark):
     t = tables(spark, [merchant(1)], [auth("a", 1), auth("b", 1)], settlements=[settlement("a")])
     got = {r.auth_id: r.status for r in settlements.settlement_status(t, ["a", "zz", "a"]).collect()}
-    assert got == {"a": "success"}
+    assert got == {"a": "success", "zz": "error"}
 
 
 def test_dashboard_compat_passes_through(spark):

@@ -1,5 +1,6 @@
 """Plan shape (pushdown, no Python, one fact shuffle) and the JSON export round trip."""
 
+import datetime as dt
 import json
 import os
 
@@ -109,3 +110,10 @@ def test_other_file_formats_load_with_declared_types(spark, data_root, tmp_path)
             f.dataType for f in TABLES["authorization_transactions"]
         ]
         assert sorted(map(repr, health.health_scores(t).collect())) == want, fmt
+
+
+def test_command_line_parameters_have_types():
+    from cardlens.__main__ import available, parameter
+
+    assert [parameter(x)[1] for x in ("a=none", "a=5", "a=2.5", "a=2025-07-01", "a=x=y")] == [None, 5, 2.5, dt.date(2025, 7, 1), "x=y"]
+    assert "output_folder" not in available()
