@@ -68,7 +68,7 @@ def test_scale_settings_grow_with_input():
 
     small, large = scale_settings(10 << 30), scale_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert large["spark.sql.shuffle.partitions"] == "50000"
+    assert large["spark.sql.shuffle.partitions"] == "51200"
     assert scale_settings(2 << 40)["spark.sql.shuffle.partitions"] == "1024"
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
