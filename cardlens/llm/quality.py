@@ -72,20 +72,27 @@ class Model:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, penalty: float = 1e-3, least_share: float = 0.001, most_share: float = 0.1) -> Model:
-    """Maximum likelihood by full-batch Adam steps.
+def fit(feats: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 200, rate: float = 0.1, penalty: float = 1e-4, least_texts: int = 4, deviation: float = 4.0, most_share: float = 0.1) -> Model:
+    """Maximum likelihood by full-batch Adam steps, over the features that tell grades apart.
 
-    Features in under ``least_share`` of the texts are chance, and those in over ``most_share`` say little about one
-    text but would make a very short one, which lacks them, look bad; both are left out.
+    A feature is used when the mean grade of its texts is ``deviation`` standard errors from that of all texts; the
+    many others would only let the model learn chance. Features in under ``least_texts`` texts are left out, and so are
+    those in over ``most_share`` of them, which would make a very short text, which lacks them, look bad.
     """
     levels, y = np.unique(grades, return_inverse=True)
     weights = np.zeros(BUCKETS, np.float32)
     if len(levels) < 2:
         return Model(weights, np.zeros(0), levels)
-    texts = sum(np.bincount(feats[i : i + (1 << 20)], minlength=BUCKETS) for i in range(0, max(1, len(feats)), 1 << 20))
-    often = (texts >= max(5, least_share * len(grades))) & (texts <= most_share * len(grades))
-    kept = often[feats]
-    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[kept]
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    apart = (y - y.mean()) / y.std()
+    texts, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for i in range(0, len(feats), 1 << 20):
+        part = slice(i, i + (1 << 20))
+        texts += np.bincount(feats[part], minlength=BUCKETS)
+        total += np.bincount(feats[part], apart[row[part]], minlength=BUCKETS)
+    telling = (texts >= least_texts) & (texts <= most_share * len(grades)) & (np.abs(total) >= deviation * np.sqrt(texts))
+    kept = telling[feats]
+    row = row[kept]
     used, col = np.unique(feats[kept], return_inverse=True)
     above = y[:, None] > np.arange(len(levels) - 1)[None, :]
     share = above.mean(axis=0)

@@ -212,9 +212,9 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert (np.diff(model.thresholds) > 0).all()
     scored = quality.score(docs, model).join(labels.where("doc_id % 3 = 1"), "doc_id").selectExpr("good", "poor", "p_top >= 0.5 as selected").toPandas()
     assert scored[scored.good].selected.mean() >= 0.98
-    assert (~scored[scored.poor].selected).mean() >= 0.9
+    assert (~scored[scored.poor].selected).mean() >= 0.95
     # Insults in four languages are rare among the few thousand ratings of this table.
-    assert (~scored[~scored.good].selected).mean() >= 0.75
+    assert (~scored[~scored.good].selected).mean() >= 0.85
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert quality.score(odd, quality.train(docs, labels.where("false"))).where("p_top = 1").count() == 2
 
