@@ -14,6 +14,11 @@ pivots, and a set goes to the nearest one and to all that are at most 2e
 farther. Within a region, distances to a few pivots rule out most pairs, and
 documents already linked through others are not compared again.
 
+A large region that pivots cannot divide is mostly one group of near copies.
+Its documents are linked with the pivots directly and dealt out in blocks. Only
+blocks that such links have not put together yet are compared with each other,
+so a group of any size is spread over many tasks of a bounded size.
+
 Links are reported as connected components. Null and empty texts have no
 shingles and no links. A repeated id is one document.
 """
@@ -173,16 +178,25 @@ def _divide(members: DataFrame, reach: float, level: int) -> DataFrame:
     return members.join(pivots, "key").mapInArrow(run, schema)
 
 
-def join_region(ids: np.ndarray, values: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
-    """For each document of a region, the smallest id it is linked with, directly or through others."""
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def join_region(ids: np.ndarray, values: np.ndarray, at: np.ndarray, percent: int, known: np.ndarray | None = None) -> np.ndarray:
+    """For each document of a region, the smallest id it is linked with, directly or through others.
+
+    ``known`` holds such ids as far as they are known before; documents that share one are not compared.
+    """
     n, reach = np.diff(at), 1 - percent / 100 + 1e-9
     if len(ids) == 2:
-        both = len(np.intersect1d(values[: at[1]], values[at[1] :], assume_unique=True))
-        return np.full(2, ids.min()) if 100 * both >= percent * (n.sum() - both) else ids
+        return np.full(2, ids.min()) if similar(values[: at[1]], values[at[1] :], percent) else ids
     names, rank = np.unique(values, return_inverse=True)
-    mark, group, pivots = np.zeros(len(names), bool), ids.copy(), []
+    mark, group, pivots = np.zeros(len(names), bool), (ids if known is None else known).copy(), []
+    place = np.arange(len(ids))
     for i in range(len(ids)):
-        other = (group != group[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+        # Earlier documents were compared with this one in their turn.
+        other = (place > i) & (group != group[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
         for distance in pivots:
             other &= np.abs(distance - distance[i]) <= reach
         if not other.any():
@@ -201,6 +215,8 @@ def join_region(ids: np.ndarray, values: np.ndarray, at: np.ndarray, percent: in
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of each region (``key``, ``id``, ``shingles``), which may bring a ``group`` that is known before."""
+    grouped = "group" in members.columns
     schema = StructType([StructField("a", members.schema["id"].dataType), StructField("b", members.schema["id"].dataType)])
 
     def run(batches):
@@ -212,7 +228,8 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
             for i, j in zip(cuts[:-1], cuts[1:], strict=True):
                 if j - i > 1:
                     at = np.concatenate([[0], np.cumsum([len(s) // 8 for s in sets[i:j]])])
-                    group = join_region(ids[i:j], np.frombuffer(b"".join(sets[i:j]), np.uint64), at, percent)
+                    known = table.column("group").to_numpy()[i:j] if grouped else None
+                    group = join_region(ids[i:j], np.frombuffer(b"".join(sets[i:j]), np.uint64), at, percent, known)
                     linked = group != ids[i:j]
                     a.append(ids[i:j][linked])
                     b.append(group[linked])
@@ -222,7 +239,45 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow = to_arrow_schema(schema)
-    return members.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
+    # Documents without a known group come first: once they are compared, little is left to do for the others.
+    order = ["key", F.col("group") != F.col("id")] if grouped else ["key"]
+    return members.repartition("key").sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with a ``leader``: the smallest id among the pivots that a document is linked with, null if there are none."""
+    chosen = [F.min_by(F.struct("id", "shingles"), F.xxhash64("id", F.lit(-1 - i))).alias(f"p{i}") for i in range(PIVOTS)]
+    pivots = broadcast_if_small(as_table(members.groupBy("key").agg(*chosen), "leaders"), 1000)
+    schema = StructType([*[members.schema[c] for c in ("key", "id", "shingles")], StructField("leader", members.schema["id"].dataType)])
+
+    def run(batches):
+        for batch in batches:
+            around, leaders = {}, []
+            for row, (key, packed) in enumerate(zip(batch.column("key").to_pylist(), batch.column("shingles").to_pylist(), strict=True)):
+                if key not in around:
+                    found = {p["id"]: np.frombuffer(p["shingles"], np.uint64) for p in (batch.column(f"p{i}")[row].as_py() for i in range(PIVOTS))}
+                    at = np.concatenate([[0], np.cumsum([len(s) for s in found.values()])])
+                    around[key] = list(zip(join_region(np.array(list(found)), np.concatenate(list(found.values())), at, percent).tolist(), found.values(), strict=True))
+                own = np.frombuffer(packed, np.uint64)
+                leaders.append(next((leader for leader, s in around[key] if similar(own, s, percent)), None))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in schema.names[:3]], pa.array(leaders, batch.column("id").type)], names=schema.names)
+
+    return members.join(pivots, "key").mapInArrow(run, schema)
+
+
+def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links of large regions, each joined as many pairs of blocks of at most about REGION_DOCS documents together."""
+    together = F.col("leader").isNotNull()
+    led = as_table(_with_leaders(members, percent).withColumn("part", F.xxhash64(together, "leader")), "documents-with-leaders")
+    last = F.ceil(F.count("*") / max(1, REGION_DOCS // 2)) - 1
+    parts = as_table(led.groupBy("key", "part").agg(last.cast("long").alias("last"), F.max(together).alias("together")), "parts-of-regions")
+    blocks = parts.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).select("key", "together", F.struct("part", "block").alias("a"))
+    pairs = blocks.join(blocks.select("key", F.col("a").alias("b")), "key").where("a <= b and not (together and a.part = b.part)")
+    pairs = pairs.select("key", F.xxhash64("key", "a", "b").alias("task"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    places = as_table(pairs.select("key", "block.part", "block.block", "task"), "pairs-of-blocks")
+    dealt = led.join(broadcast_if_small(parts.select("key", "part", "last")), ["key", "part"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+    rows = dealt.join(broadcast_if_small(places), ["key", "part", "block"]).select(F.col("task").alias("key"), "id", "shingles", F.coalesce("leader", "id").alias("group"))
+    return _links(rows, percent).unionByName(led.where("leader != id").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,9 +301,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
             # Cells with the same members are one region.
             sizes = as_table(sizes.groupBy("size", "members", "first").agg(F.min("key").alias("key"), F.min("parent").alias("parent")).select("key", "size", "parent"), "region-sizes")
             parts = parts.drop("parent").join(broadcast_if_small(sizes), "key")
-            # A region that pivots hardly divide is joined as it is: more copies of it would only add work.
+            # A region that pivots hardly divide is joined in blocks: more copies of it would only add work.
             last = (F.col("size") * 2 > F.col("parent")) | F.lit(level == MAX_LEVELS)
-            links = links.unionByName(as_table(_links(parts.where(~is_large | last).select("key", "id", "shingles"), percent), "links-in-regions"))
+            links = links.unionByName(as_table(_links(parts.where(~is_large).select("key", "id", "shingles"), percent), "links-in-regions"))
+            whole = parts.where(is_large & last).select("key", "id", "shingles")
+            if whole.take(1):
+                links = links.unionByName(as_table(_links_in_blocks(whole, percent), "links-in-blocks"))
             members = as_table(parts.where(is_large & ~last).select("key", "id", "shingles", "size"), "large-regions")
             if not members.take(1):
                 break

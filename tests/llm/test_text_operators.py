@@ -117,6 +117,34 @@ def test_similar_documents_meet_in_a_cell():
     assert all((cell[i] & cell[j]).any() for i, j in zip(*np.nonzero(d <= 0.1), strict=True))
 
 
+def test_large_groups_are_joined_in_blocks(spark, monkeypatch):
+    r, sets = np.random.default_rng(2), []
+    for family, edits in ((range(0, 200), 3), (range(150, 350), 9), (range(600, 800), 3)):
+        sets += [set(family) - set(r.choice(family, edits).tolist()) | {1000 + int(x) for x in r.choice(5000, edits)} for _ in range(50)]
+    packed = [np.array(sorted(s), np.uint64) for s in sets]
+    at = np.concatenate([[0], np.cumsum([len(s) for s in packed])])
+    want = jaccard_join.join_region(np.arange(len(sets)), np.concatenate(packed), at, 90)
+    brute = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and brute[a] != brute[b]:
+            low, high = sorted((brute[a], brute[b]))
+            brute = [low if g == high else g for g in brute]
+    assert want.tolist() == brute
+
+    largest, links = [], jaccard_join._links
+
+    def watched(rows, percent):
+        largest.append(rows.groupBy("key").count().agg({"count": "max"}).first()[0])
+        return links(rows, percent)
+
+    monkeypatch.setattr(jaccard_join, "REGION_DOCS", 20)
+    monkeypatch.setattr(jaccard_join, "_links", watched)
+    members = spark.createDataFrame([(7, i, bytearray(s.tobytes())) for i, s in enumerate(packed)], "key long, id long, shingles binary")
+    found = {row["id"]: row["component"] for row in components(jaccard_join._links_in_blocks(members, 90)).collect()}
+    assert [found.get(i, i) for i in range(len(sets))] == brute
+    assert largest[0] <= 50
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(5, 5)], "a long, b long")
     assert {r["id"]: r["component"] for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(1, 61) if i != 31}
