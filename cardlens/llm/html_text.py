@@ -7,6 +7,13 @@ with siblings that score nearly as well; an enclosing ``article`` or ``main``
 takes its place. Menus, headers, footers, forms, scripts, notices, adverts and
 reader comments are never part of it.
 
+A part is left out for its tag, or for a class or id name that says as a whole
+what it is: ``sidebar`` does, ``has-sidebar`` does not. Such a part stays if it
+holds an ``article`` or ``main``, or most of what the page's paragraphs are
+worth (nearly all, if there is an ``article`` or ``main`` elsewhere, which an
+advert can outweigh): then it is a wrapper. Menus, footers, comments and cookie notices can
+outweigh a short text, so only an ``article`` or ``main`` keeps those.
+
 Text comes out in blocks, in page order, one to a line. A null or empty page,
 and one without text, gives an empty text.
 """
@@ -21,13 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-LEFT_OUT = {*RAW, "head", "nav", "header", "footer", "aside", "form", "button", "select", "template", "svg", "object", "dialog", "menu"}
+NO_TEXT = {*RAW, "button", "select", "template", "svg", "object"}
+LEFT_OUT = {"head", "header", "aside", "form", "dialog"}
+OUTWEIGHS_TEXT = {"nav", "footer", "menu", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "replies"}
 PARTS_LEFT_OUT = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that add nothing to what a name says: "sidebar-left" is a sidebar.
+PLAIN_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "left", "links", "list", "main", "posts", "right", "section", "site", "top", "wrapper"}
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LIST_LIKE = {"ul", "ol", "dl", "table"}
@@ -35,25 +46,36 @@ PARAGRAPHS = {"p", "pre", "blockquote", "td", "li"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "out", "parts", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "part", "is_story", "out", "parts", "points", "chars", "link_chars", "commas", "worth", "held", "has_story")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent, self.out = tag, parent, False
         self.parts: list[str | Node] = []
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
-
-
-def _is_left_out(tag: str, attributes: str) -> bool:
-    if tag in LEFT_OUT:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(not PARTS_LEFT_OUT.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
+        self.points = 0.0
+        self.part = _part(tag, attributes)
+        self.is_story = tag in ("article", "main") and not self.part
+        if tag in ("html", "body", "article", "main"):
+            self.part = ""
+
+
+def _part(tag: str, attributes: str) -> str:
+    """The word for which an element may be left out, or an empty text."""
+    if tag in NO_TEXT or tag in LEFT_OUT or tag in OUTWEIGHS_TEXT:
+        return tag
+    found = ""
+    if "=" in attributes:
+        for m in NAMES.findall(attributes):
+            for name in "".join(m).lower().split():
+                said = [w for w in re.split(r"[^a-z]+", name) if w]
+                named = [w for w in said if w in PARTS_LEFT_OUT]
+                if named and all(w in PARTS_LEFT_OUT or w in PLAIN_WORDS for w in said):
+                    found = next((w for w in named if w in OUTWEIGHS_TEXT), found or named[0])
+    return found
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
     """The page as a tree, and its nodes with parents before children."""
-    root = Node("", None, False)
+    root = Node("", None)
     here, nodes, at = root, [root], 0
     open_tags: dict[str, int] = {}
 
@@ -89,7 +111,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             if last:
                 close(last)
-        node = Node(tag, here, here.out or _is_left_out(tag, m[3] or m[6] or ""))
+        node = Node(tag, here, m[3] or m[6] or "")
         here.parts.append(node)
         nodes.append(node)
         if tag in RAW:
@@ -102,28 +124,57 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
-def score(nodes: list[Node]) -> None:
-    """Points of each container, from the paragraphs below it."""
-    commas = {}
+def weigh(nodes: list[Node]) -> None:
+    """Text in each node without the parts to leave out, and what all paragraphs below it are worth (``held``)."""
+    for node in nodes:
+        node.chars = node.link_chars = node.commas = 0
+        node.worth = node.held = 0.0
+        node.has_story = False
     for node in reversed(nodes):
-        if node.out:
+        if node.tag in NO_TEXT:
             continue
         own = [p for p in node.parts if isinstance(p, str)]
         node.chars += sum(len(p.strip()) for p in own)
-        commas[node] = commas.get(node, 0) + sum(p.count(",") + p.count("、") + p.count("，") for p in own)
+        node.commas += sum(p.count(",") + p.count("、") + p.count("，") for p in own)
         if node.tag == "a":
             node.link_chars = node.chars
-        if node.parent:
-            node.parent.chars += node.chars
-            node.parent.link_chars += node.link_chars
-            commas[node.parent] = commas.get(node.parent, 0) + commas[node]
         text_block = node.tag in PARAGRAPHS or node.tag in ("div", "section", "article") and any(p.strip() for p in own)
         if text_block and node.chars:
-            points, above, share = 1 + commas[node] + min(node.chars / 100, 3), node.parent if node.tag in PARAGRAPHS else node, 1.0
+            node.worth = 1 + node.commas + min(node.chars / 100, 3)
+            node.held += node.worth * (1 - _density(node))
+        node.has_story |= node.is_story and node.chars > 0
+        if above := node.parent:
+            above.has_story |= node.has_story
+            if node.part not in OUTWEIGHS_TEXT:
+                above.held += node.held
+            if not node.part:
+                above.chars += node.chars
+                above.link_chars += node.link_chars
+                above.commas += node.commas
+
+
+def leave_out(nodes: list[Node]) -> None:
+    """Mark what is not part of the text, but no part that wraps it."""
+    weigh(nodes)
+    most = (0.9 if nodes[0].has_story else 0.5) * nodes[0].held
+    wrappers = [n for n in nodes if n.part and n.tag not in NO_TEXT and (n.has_story or n.part not in OUTWEIGHS_TEXT and n.held > most)]
+    if wrappers:
+        for node in wrappers:
+            node.part = ""
+        weigh(nodes)
+    for node in nodes:
+        node.out = bool(node.part) or node.parent is not None and node.parent.out
+
+
+def score(nodes: list[Node]) -> None:
+    """Points of each container, from the paragraphs below it."""
+    for node in reversed(nodes):
+        if node.worth and not node.out:
+            above, share = node.parent if node.tag in PARAGRAPHS else node, 1.0
             for level in range(1, 6):
                 if not above or above.tag in ("", "html"):
                     break
-                above.points += points * share
+                above.points += node.worth * share
                 above, share = above.parent, 1 / (2 * level)
 
 
@@ -137,6 +188,7 @@ def _worth(node: Node) -> float:
 
 def choose(root: Node, nodes: list[Node]) -> list[Node]:
     """The best container and its siblings that belong to the text."""
+    leave_out(nodes)
     score(nodes)
     open_nodes = [n for n in nodes if not n.out and n.points]
     if not open_nodes:

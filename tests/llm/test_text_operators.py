@@ -222,6 +222,21 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()} == {1: "", 2: "", 3: "only <", 4: "deep, text"}
 
 
+def test_parts_that_wrap_the_text_stay():
+    text = "<p>One, two, three, and a sentence that is long enough to count.</p>" * 5
+    want = "\n".join(["One, two, three, and a sentence that is long enough to count."] * 5)
+    menu, comments = '<nav><a href="/">Menu</a></nav>', f'<div id="comments"><article class="comment-body">{text * 3}</article></div>'
+    for shell in (
+        '<div class="layout has-sidebar"><article>{}</article></div>', '<div class="layout has-sidebar">{}</div>', '<form id="page">{}</form>',
+        '<form><div class="sidebar"><main>{}</main></div></form>', '<div class="social">{}</div>', '<header><div>{}</div></header>',
+        '<div class="sidebar-left"><p>Short, aside.</p></div><div data-id="share">{}</div>', '<div class="ad"><p>Buy, buy, buy.</p></div><article>{}</article>',
+    ):
+        assert html_text.main_text("<body>" + shell.format(menu + text) + comments + "</body>") == want, shell
+    short = '<div class="ad"><p>Buy, buy, buy, buy, and buy.</p></div><article><p>Short.</p></article>'
+    assert html_text.main_text(short) == "Short."
+    assert html_text.main_text('<article><p>Work, and more.</p><section id="related-work"><p>Others, too.</p></section></article>') == "Work, and more.\nOthers, too."
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 3 != 1"))
