@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, nearer ones more. A container's points are discounted by the
-share of its text that lies in links. The best container is kept, together
-with siblings that score nearly as well; an enclosing ``article`` or ``main``
-takes its place. Menus, headers, footers, forms, scripts, notices, adverts and
+share of its text that lies in links. The ``article`` or ``main`` around the
+best container is the text. Without one, the best container is kept whole, and
+of what stands around it, such as titles, leads and further sections, all but
+blocks that are mostly links. Menus, headers, footers, forms, scripts, notices, adverts and
 reader comments are never part of it.
 
 A part is left out for its tag, or for a class or id name that says as a whole
@@ -186,27 +187,43 @@ def _worth(node: Node) -> float:
     return node.points * (1 - _density(node))
 
 
-def choose(root: Node, nodes: list[Node]) -> list[Node]:
-    """The best container and its siblings that belong to the text."""
+def _drop_links_beside(node: Node) -> None:
+    """Take blocks and lines that are mostly links out of the parent of ``node``; a title may be a link."""
+    lines: list[list[str | Node]] = [[]]
+    for item in node.parent.parts:
+        if isinstance(item, str) or item.tag in INLINE or item.tag == "br":
+            lines[-1].append(item)
+        else:
+            lines += [[item], []]
+    kept = []
+    for line in lines:
+        inside = [x for x in line if isinstance(x, Node) and not x.out]
+        chars = sum(len(x.strip()) if isinstance(x, str) else 0 for x in line) + sum(x.chars for x in inside)
+        if node in line or any(x.tag == "h1" for x in inside) or 2 * sum(x.link_chars for x in inside) <= chars:
+            kept += line
+    node.parent.parts = kept
+
+
+def choose(root: Node, nodes: list[Node]) -> Node:
+    """The element whose text is the page's."""
     leave_out(nodes)
     score(nodes)
     open_nodes = [n for n in nodes if not n.out and n.points]
     if not open_nodes:
-        return [root]
-    best = max(open_nodes, key=_worth)
-    node = best
+        return root
+    best = node = max(open_nodes, key=_worth)
     while node:
         if node.tag in ("article", "main"):
-            return [node]
+            return node
         node = node.parent
-    if not best.parent or best.tag == "body":
-        return [best]
-    least = max(3.0, 0.2 * _worth(best))
-    return [n for n in best.parent.parts if isinstance(n, Node) and not n.out and (n is best or _worth(n) >= least or n.tag == "p" and n.chars > 80 and _density(n) < 0.25)]
+    while best.parent:
+        _drop_links_beside(best)
+        best = best.parent
+    return root
 
 
-def blocks(top: list[Node]) -> list[str]:
-    """Text of the chosen nodes, cut where a block begins or ends."""
+def blocks(top: Node) -> list[str]:
+    """Text of the chosen element, cut where a block begins or ends."""
     done, now = [], []
 
     def cut():
@@ -214,7 +231,7 @@ def blocks(top: list[Node]) -> list[str]:
             done.append(text)
         now.clear()
 
-    stack: list[str | Node | None] = [x for n in reversed(top) for x in (None, n)]
+    stack: list[str | Node | None] = [None, top]
     while stack:
         item = stack.pop()
         if item is None:

@@ -237,6 +237,18 @@ def test_parts_that_wrap_the_text_stay():
     assert html_text.main_text('<article><p>Work, and more.</p><section id="related-work"><p>Others, too.</p></section></article>') == "Work, and more.\nOthers, too."
 
 
+def test_text_beside_the_best_container_stays():
+    said = "One, two, three, and a sentence that is long enough to count."
+    text, links = f"<p>{said}</p>" * 5, '<ul><li><a href="/a">Another page</a></li><li><a href="/b">One more</a></li></ul>'
+    for shell, before, after in (
+        ("<div><h1>Title</h1><p>Short lead.</p><div>{}</div></div>", ["Title", "Short lead."], []),
+        ('<h1><a href="/t">Title</a></h1><div><div>{}</div><h2>Sources</h2><ul><li>A book</li></ul></div>', ["Title"], ["Sources", "A book"]),
+        ('<div>Bare <a href="/x">lead</a> text.<div>{}</div><section><div><p>The end.</p></div></section></div>', ["Bare lead text."], ["The end."]),
+    ):
+        page = f'<body>{links}<header>Site</header>{shell.format(text)}<a href="/c">Next</a> | <a href="/d">Last</a><footer>Foot</footer></body>'
+        assert html_text.main_text(page) == "\n".join([*before, *[said] * 5, *after]), shell
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 3 != 1"))
