@@ -10,8 +10,9 @@ there must equal the window exactly.
 
 Only DataFrame functions are used. Words are runs of letters, digits and
 non-ASCII characters, compared after lower-casing A-Z. Null and empty texts
-have no words. Items without an id count for hits but not as items. A repeated
-document id is one document.
+have no words. Items without an id count for hits but not as items. Hits are
+reported by document id, so there a repeated id is one document;
+``drop_contaminated`` looks at every text, also those that share an id or have none.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardlens.functions.lineage import as_table
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id
+from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
 
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -103,6 +104,6 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, id_col: s
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark window."""
-    docs = one_row_per_id(docs, id_col)
-    hit = as_table(benchmark_hits(docs, items, width, id_col, text).where("n_hit > 0").select(F.col(id_col).alias("_hit")), "contaminated")
-    return docs.join(broadcast_if_small(hit), docs[id_col].eqNullSafe(F.col("_hit")), "left_anti")
+    keyed = with_keys(docs, id_col, text)
+    hit = as_table(benchmark_hits(keyed, items, width, "_key", text).where("n_hit > 0").select(F.col("_key").alias("_hit")), "contaminated")
+    return keyed.join(broadcast_if_small(hit), F.col("_key") == F.col("_hit"), "left_anti").select(*docs.columns)

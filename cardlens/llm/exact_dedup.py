@@ -6,8 +6,10 @@ the whole text; each step looks only at groups that still hold several
 documents. Grouping moves keys, never texts, and counts are combined before
 the shuffle, so a text copied a billion times costs one row for each task.
 
-Null counts as an empty text, and empty texts equal each other. A repeated id
-is one document. Of equal texts the document with the largest id stays.
+Null counts as an empty text, and empty texts equal each other. Of equal texts
+the document with the largest id stays. Groups are reported by id, so there a
+repeated id is one document; ``drop_duplicates`` compares every text, also those
+that share an id or have none.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlens.functions.lineage import as_table
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id
+from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEAD_CHARS = 64
@@ -77,6 +79,6 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns kept."""
-    docs = one_row_per_id(docs, id_col)
-    dropped = as_table(duplicate_groups(docs, id_col, text).where("not kept").select(F.col(id_col).alias("_dropped")), "dropped-copies")
-    return docs.join(broadcast_if_small(dropped), docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    keyed = with_keys(docs, id_col, text)
+    dropped = as_table(duplicate_groups(keyed, "_key", text).where("not kept").select(F.col("_key").alias("_dropped")), "dropped-copies")
+    return keyed.join(broadcast_if_small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(*docs.columns)

@@ -20,7 +20,9 @@ blocks that such links have not put together yet are compared with each other,
 so a group of any size is spread over many tasks of a bounded size.
 
 Links are reported as connected components. Null and empty texts have no
-shingles and no links. A repeated id is one document.
+shingles and no links. Groups are reported by id, so there a repeated id is one
+document; ``drop_similar`` compares every text, also those that share an id or
+have none.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from cardlens.functions.lineage import as_table
 from cardlens.llm.components import components
 from cardlens.llm.repeats import _groups, without_copies
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id
+from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
 from cardlens.llm.tokens import BYTE_VALUES, LOWER, Sums, chunks, mix, rows_of, words
 
 REGION_DOCS = 5000
@@ -318,7 +320,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of linked ones."""
-    docs = one_row_per_id(docs, id_col)
-    groups = similar_groups(docs, width, percent, id_col, text)
-    dropped = as_table(groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped")), "similar-documents")
-    return docs.join(broadcast_if_small(dropped), docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    keyed = with_keys(docs, id_col, text, nulls_last=True)
+    groups = similar_groups(keyed, width, percent, "_key", text)
+    dropped = as_table(groups.where(F.col("component_id") != F.col("_key")).select(F.col("_key").alias("_dropped")), "similar-documents")
+    return keyed.join(broadcast_if_small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(*docs.columns)

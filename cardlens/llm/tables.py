@@ -1,9 +1,11 @@
-"""Helpers shared by the text operators: one row per document, size-checked broadcasts."""
+"""Helpers shared by the text operators: one row or one key per document, size-checked broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cardlens.functions.lineage import as_table
+
 # A row of a broadcast lookup table holds a few longs, so this many rows stay
 # near 100 MB on each executor.
 BROADCAST_ROWS = 1_000_000
@@ -30,3 +32,25 @@ def one_row_per_id(docs: DataFrame, id_col: str) -> DataFrame:
     rest = [c for c in docs.columns if c != id_col]
     smallest = docs.groupBy(id_col).agg(F.min(F.struct(*[docs[c] for c in rest])).alias("_row"))
     return smallest.select(*[F.col(id_col) if c == id_col else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
+def with_keys(docs: DataFrame, id_col: str, text: str, nulls_last: bool = False) -> DataFrame:
+    """``docs`` with a ``_key`` that no two documents share, in the order of their ids.
+
+    Rows are one document if they have the same id and the same text; the
+    smallest of them stays. Different texts under one id are different
+    documents, and so is every row without an id. Ids that are unique and not
+    null, which a count over the id column alone confirms, are the keys
+    themselves. Otherwise documents are sorted by id and numbered.
+    """
+    if not docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).limit(1).take(1):
+        return docs.withColumn("_key", F.col(id_col))
+    # Stored before they are dealt out, so that a task that runs again sees the same places.
+    placed = as_table(docs.withColumn("_place", F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())), "placed-documents")
+    rest = [c for c in docs.columns if c not in (id_col, text)]
+    single = placed.groupBy(id_col, text, "_place").agg(F.min(F.struct("_place", *rest)).alias("_row"))
+    by_id = F.col(id_col).asc_nulls_last() if nulls_last else F.col(id_col).asc_nulls_first()
+    order = [by_id, F.xxhash64(text), F.col("_place")]
+    dealt = single.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = [F.col(c) if c in (id_col, text) else F.col("_row")[c].alias(c) for c in docs.columns]
+    return as_table(dealt.select(*columns, F.monotonically_increasing_id().alias("_key")), "documents-with-keys")

@@ -188,6 +188,26 @@ def test_benchmark_hits(spark, docs, texts, empty):
     assert decontamination.drop_contaminated(docs, bench.where("false")).count() == len(texts)
 
 
+def test_filters_keep_texts_that_share_an_id_or_have_none(spark):
+    a, b, c, d, e, leak = (passage(seed, 60) for seed in range(101, 107))
+    near = " ".join([*d.split()[:-1], "other"])
+    # Made up for the test: a source without ids, and one id given to several texts.
+    rows = [(None, a, "x"), (None, b, "x"), (None, c, "x"), (None, leak, "x"), (7, d, "y"), (7, e, "y"), (7, e, "z"), (7, leak, "y"), (8, a.replace("b", "B"), "y"), (None, near, "x"), (9, "", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    bench = spark.createDataFrame([(1, " ".join(leak.split()[5:20]))], "item_id long, text string")
+
+    def left(kept):
+        assert kept.columns == docs.columns
+        return sorted(((r["doc_id"] or 0, r["text"], r["source"]) for r in kept.collect()))
+
+    once = [(r[0] or 0, *r[1:]) for r in rows if r != (7, e, "z")]
+    assert left(exact_dedup.drop_duplicates(docs)) == sorted(r for r in once if r not in [(0, a, "x"), (0, leak, "x")])
+    assert left(jaccard_join.drop_similar(docs)) == sorted(r for r in once if r not in [(0, a, "x"), (0, leak, "x"), (0, near, "x")])
+    assert left(decontamination.drop_contaminated(docs, bench)) == sorted(r for r in once if r[1] != leak)
+    unnamed = spark.createDataFrame([(None, a), (None, a)], "doc_id long, text string")
+    assert decontamination.drop_contaminated(unnamed, bench).count() == 2
+
+
 def test_tokens_round_trip(docs, texts):
     ranks = byte_bpe.rank_file()
     rows = {r["doc_id"]: r for r in byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()}
