@@ -1,11 +1,11 @@
-"""Removing repeated byte strings with longest-previous-factor arrays.
+"""Removing byte strings that occur earlier, by the order of suffixes up to a fixed length.
 
 The longest previous factor of a place is the longest string starting there
-that also starts earlier. In suffix order, the best earlier match of a place is
-its nearest neighbour, on either side, that lies earlier in the corpus. Here
-only one question matters: is that factor at least ``length`` bytes long? So
-suffixes are ordered by their first ``length`` bytes, and then by place; a
-suffix then has a long enough factor exactly if the one before it is equal.
+that also starts earlier. Here only one question matters: is that factor at
+least ``length`` bytes long? So the lengths themselves are not computed.
+Suffixes that share an anchor are ordered by their first ``length`` bytes, and
+then by place; a suffix then has a long enough factor exactly if the one before
+it is equal.
 
 Later copies go and the first stays. Matches never cross documents; null and
 empty texts have no bytes and nothing to remove; a repeated id is one document.
