@@ -1,11 +1,10 @@
-"""Removing passages of words that repeat across documents, with suffix trees.
+"""Removing passages of words that repeat across documents, by comparing windows in groups.
 
-Suffixes that share a prefix belong to one subtree, so subtrees can be built
-apart, each in memory. The prefix is an anchor of some words; where too many
-suffixes share it, it is lengthened. Within a subtree, sorting the suffixes
-brings those below one node together: an internal node ``length`` words deep is
-a passage that occurs several times, and all its leaves but those of the first
-document are later copies.
+Each window of ``length`` words is grouped by an anchor, a short run of words
+inside it, so groups can be compared apart, each in memory; where too many
+share an anchor, they are grouped by whole windows. Within a group, windows are
+numbered by content. A number that occurs several times is a repeated passage,
+and all its windows but those of the first document are later copies.
 
 Words are runs without ASCII white space, compared unchanged. A passage that
 repeats only within one document stays. Null and empty texts have no words; a
@@ -23,19 +22,19 @@ from cardlens.llm.repeats import covered, suffix_ranks, with_repeats, word_token
 from cardlens.llm.tables import one_row_per_id
 
 
-def below_shared_node(values: np.ndarray, start: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Which suffixes lie below a node ``length`` words deep together with one of a smaller document."""
-    node = suffix_ranks(np.unique(values, return_inverse=True)[1], start, length)
-    order = np.lexsort((ids, node))
+def in_earlier_document(values: np.ndarray, start: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Which windows also occur in a document of a smaller id."""
+    number = suffix_ranks(np.unique(values, return_inverse=True)[1], start, length)
+    order = np.lexsort((ids, number))
     first = np.ones(len(order), bool)
-    first[1:] = node[order[1:]] != node[order[:-1]]
-    return ids > ids[order[first]][node]
+    first[1:] = number[order[1:]] != number[order[:-1]]
+    return ids > ids[order[first]][number]
 
 
 def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed`` and ``kept``, the words that stay, joined by spaces."""
     docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
-    marked = with_repeats(docs, word_tokens, length, length * 3 // 5, below_shared_node, same_document=False)
+    marked = with_repeats(docs, word_tokens, length, length * 3 // 5, in_earlier_document, same_document=False)
     schema = StructType([StructField(id_col, docs.schema["id"].dataType), StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
 
     def run(batches):
