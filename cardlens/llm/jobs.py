@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, importance, jaccard_join, language_id, quality, repeated_bytes, repeated_passages
+from cardlens.llm import byte_bpe, decontamination, exact_dedup, html_text, importance, jaccard_join, language_id, minhash, quality, repeated_bytes, repeated_passages
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -69,3 +69,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight and score of every document, and the rank of the quarter drawn for its likeness to benchmark items."""
     return importance.draw(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document under links of 0.8 Jaccard similarity over four-word shingles, and whether it stays."""
+    return minhash.near_copies(read(spark, tables_dir, "documents"), width=4, percent=80)
