@@ -110,10 +110,16 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _signed(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``rows`` with the signature of each ``id``; signatures of other documents don't move."""
+    wanted = broadcast_if_small(as_table(rows.select("id").distinct(), "candidates"))
+    return rows.join(sketches.select("id", "signature").join(wanted, "id", "left_semi"), "id")
+
+
 def _surviving(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) whose signatures may belong to similar sets. Few different ``a`` stand for many pairs."""
-    first = as_table(pairs.select("a").distinct().join(sketches.select(F.col("id").alias("a"), F.col("signature").alias("of_a")), "a"), "first-signatures")
-    both = pairs.join(sketches.select(F.col("id").alias("b"), F.col("signature").alias("of_b")), "b").join(broadcast_if_small(first, 100_000), "a")
+    first = as_table(_signed(pairs.select(F.col("a").alias("id")).distinct(), sketches).select(F.col("id").alias("a"), F.col("signature").alias("of_a")), "first-signatures")
+    both = _signed(pairs.withColumnRenamed("b", "id"), sketches).withColumnsRenamed({"id": "b", "signature": "of_b"}).join(broadcast_if_small(first, 100_000), "a")
 
     def run(batches):
         for batch in batches:
@@ -150,7 +156,7 @@ def _compared_throughout(bands: DataFrame, sketches: DataFrame, percent: int) ->
     tasks = bands.join(crowded, "key", "left_anti").select(F.col("key").alias("task"), "id", "group")
     if crowded.take(1):
         tasks = tasks.unionByName(in_blocks(bands.join(crowded, "key", "left_semi"), BLOCK_DOCS))
-    rows = tasks.join(sketches.select("id", "signature"), "id").select(F.col("task").alias("key"), "group", "signature")
+    rows = _signed(as_table(tasks, "tasks"), sketches).select(F.col("task").alias("key"), "group", "signature")
     schema = StructType([StructField(c, bands.schema["group"].dataType) for c in ("a", "b")])
 
     def run(batches):
@@ -180,7 +186,8 @@ def _regions(sketches: DataFrame, percent: int) -> DataFrame:
     # Bands with the same members are one.
     shared = as_table(shared.groupBy("size", "first", "members").agg(F.min("key").alias("key")).select("key", "first"), "shared-bands")
     bands = as_table(rows.join(broadcast_if_small(shared), "key"), "documents-in-bands")
-    likely = as_table(_surviving(bands.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), sketches, percent), "likely-pairs")
+    candidates = as_table(bands.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "candidate-pairs")
+    likely = as_table(_surviving(candidates, sketches, percent), "likely-pairs")
     groups = as_table(components(likely), "likely-groups").select("id", F.col("component").alias("group"))
     grouped = as_table(bands.select("key", "id").join(broadcast_if_small(groups), "id", "left").withColumn("group", F.coalesce("group", "id")), "bands-with-groups")
     split = as_table(grouped.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key"), "bands-in-several-groups")
