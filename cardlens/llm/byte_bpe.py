@@ -3,7 +3,8 @@
 The rank file is read once where the job is submitted and broadcast (under a
 megabyte), so executors need no copy of it. Texts are encoded whole: a long
 text is cut where a word ends and white space begins, which no match of the
-split pattern crosses, so the ids equal those of an uncut text. Decoding joins
+split pattern crosses, and very long white space is encoded by itself, so the
+ids equal those of an uncut text. Decoding joins
 raw bytes and therefore also works on ids that split a character.
 
 Null counts as an empty text. Control strings such as ``<|endoftext|>`` are
@@ -28,6 +29,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stri
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 PIECE_CHARS = 1 << 16
+# White space as the split pattern sees it. The pattern's own matcher fails on very long runs.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = re.compile(f"(?<!{BLANK}){BLANK}{{1000,}}")
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -57,6 +61,15 @@ class Codec:
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # A run is one match as a whole at the end of a text; elsewhere its last character belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode_pieces(text[start : run.start()]) + self.bpe._encode_single_piece(text[run.start() : end])
+            start = end
+        return ids + self._encode_pieces(text[start:])
+
+    def _encode_pieces(self, text: str) -> list[int]:
         if len(text) <= PIECE_CHARS:
             return self.bpe.encode_ordinary(text)
         return [i for piece in pieces(text) for i in self.bpe.encode_ordinary(piece)]
