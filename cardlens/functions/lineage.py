@@ -76,16 +76,17 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def as_table(df: DataFrame, name: str) -> DataFrame:
+def as_table(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
     Readers of the result get column pruning and filter pushdown on the
     written files (a checkpoint stores whole rows), and the lineage is cut:
-    a lost executor costs a re-read, not a recomputation.
+    a lost executor costs a re-read, not a recomputation. With ``by``, a column
+    of few values, readers that filter on it open only the files they need.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     _CREATED.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -44,9 +44,12 @@ def customer_totals(t: PaymentTables) -> DataFrame:
     taken from whole cents, so customers with equal means compare as equal.
     """
     ua = base.authorizations(t, ["merchant_id", "card_number_masked", "amount"])
-    return base.card_totals(ua).withColumn(
-        "mean_spend", (F.col("spend_sum") * 100).cast("double") / F.col("spend_n") / 100
-    )
+    return with_mean_spend(base.card_totals(ua))
+
+
+def with_mean_spend(cards: DataFrame) -> DataFrame:
+    """``cards`` (``spend_sum``, ``spend_n``) with ``mean_spend`` as in :func:`customer_totals`."""
+    return cards.withColumn("mean_spend", (F.col("spend_sum") * 100).cast("double") / F.col("spend_n") / 100)
 
 
 def shared_customer_totals(t: PaymentTables) -> DataFrame:

@@ -19,7 +19,20 @@ from cardlens.sources.tables import PaymentTables
 ALERT_TYPE = "struct<fraud_type:string,risk_score:int,reason:string,detected_time:timestamp_ntz>"
 
 
-def fraud_monitor(t: PaymentTables, totals: DataFrame | None = None) -> DataFrame:
+def event_totals(matches: DataFrame) -> DataFrame:
+    """Number of events and sums of their scores by merchant and fraud type."""
+    return (
+        matches.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id", "fraud_type")
+        .agg(
+            F.count("*").alias("fraud_txns"),
+            F.sum("risk_score").alias("risk_sum"),
+            F.count("risk_score").alias("risk_n"),
+        )
+    )
+
+
+def fraud_monitor(t: PaymentTables, totals: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
     """Event counts, rates and mean risk by fraud type for every active merchant.
 
     Each authorization contributes one row per fraud event (of that event's
@@ -32,21 +45,13 @@ def fraud_monitor(t: PaymentTables, totals: DataFrame | None = None) -> DataFram
     event join, and the clean-authorization count (authorizations minus
     flagged ones) is added to the null-type group by a union and a second
     small aggregation.  ``totals`` may supply precomputed merchant totals
-    with ``n`` and ``flagged``.
+    with ``n`` and ``flagged``, and ``events`` precomputed :func:`event_totals`.
     """
     if totals is None:
         totals = base.merchant_totals(base.auth_facts(t, ["auth_id", "merchant_id"]))
-    events = (
-        base.fraud_matches(t)
-        .where(F.col("merchant_id").isNotNull())
-        .groupBy("merchant_id", "fraud_type")
-        .agg(
-            F.count("*").alias("fraud_txns"),
-            F.sum("risk_score").alias("risk_sum"),
-            F.count("risk_score").alias("risk_n"),
-        )
-        .withColumn("clean", F.lit(0).cast("long"))
-    )
+    if events is None:
+        events = event_totals(base.fraud_matches(t))
+    events = events.withColumn("clean", F.lit(0).cast("long"))
     clean = totals.select(
         "merchant_id",
         F.lit(None).cast("string").alias("fraud_type"),

@@ -39,7 +39,8 @@ def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None, tota
 
     The industry mean pools every merchant's authorizations carrying that
     code (the merchant's own included) and is weighted by authorization.  A
-    merchant appears when it has authorizations and its code has a mean.
+    merchant appears when it has authorizations and some authorization has its
+    code; without any amount under that code, industry figures are null.
     The gap is one exact fraction rounded once.  ``industry`` may supply
     precomputed :func:`industry_sums` (for example maintained incrementally).
     """
@@ -47,9 +48,7 @@ def industry_benchmark(t: PaymentTables, industry: DataFrame | None = None, tota
         totals = base.merchant_totals(base.authorizations(t, ["merchant_id", "amount"]))
     totals = totals.select("merchant_id", "amount_sum", "amount_n")
     sums = industry if industry is not None else industry_sums(t)
-    ind = sums.where(F.col("amount_n") > 0).select(
-        "mcc", F.col("amount_sum").alias("i_sum"), F.col("amount_n").alias("i_n")
-    )
+    ind = sums.select("mcc", F.col("amount_sum").alias("i_sum"), F.col("amount_n").alias("i_n"))
     m = t.merchants.select("merchant_id", "merchant_name", "mcc")
     joined = m.join(totals, "merchant_id").join(ind, "mcc")
     return joined.select(
@@ -91,16 +90,17 @@ def _category_columns(sums: DataFrame) -> list:
     ]
 
 
-def category_insights(t: PaymentTables, k: int = 8) -> DataFrame:
+def category_insights(t: PaymentTables, k: int = 8, sums: DataFrame | None = None) -> DataFrame:
     """Each merchant's top ``k`` sales categories by revenue.
 
     Authorizations are grouped by their own code (null is a group) and named
     by :func:`code_categories`.  Ranked by revenue descending with null
     revenue first, then code and category ascending with nulls last.
+    ``sums`` may supply precomputed totals by merchant and code.
     """
-    ua = base.authorizations(t, ["merchant_id", "mcc", "amount"])
-    sums = base.code_totals(ua.where(F.col("merchant_id").isNotNull()), ["merchant_id", "mcc"])
-    named = sums.join(code_categories(t), "mcc", "left")
+    if sums is None:
+        sums = base.code_totals(base.authorizations(t, ["merchant_id", "mcc", "amount"]), ["merchant_id", "mcc"])
+    named = sums.where(F.col("merchant_id").isNotNull()).join(code_categories(t), "mcc", "left")
     ranked = named.select("merchant_id", "mcc", "category", *_category_columns(named)).withColumn(
         "rank", F.row_number().over(_rank_order("merchant_id"))
     )

@@ -1,10 +1,8 @@
 """The merchant dashboard: one row per merchant with eleven nested sections.
 
-All sections are derived from a single de-duplication of the
-authorizations, written once as Parquet under the checkpoint folder: each
-section then scans only the columns it needs, and the optimizer cannot push
-a section's own filters into the shared step and so compute it again per
-section.  Lists
+All sections are derived from sums that one pass over the authorizations
+yields (:mod:`cardlens.operators.sums`). Only these sums are written, so no
+section reads the authorizations again.  Lists
 are collected per merchant only after the per-section aggregation has
 reduced them to a bounded size (24 hours plus a null hour, the fraud types,
 three segments, eight categories, three recommendations, two alerts).
@@ -19,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.lineage import as_table, share
-from cardlens.operators import activity, base, customers, fraud, health, rules
+from cardlens.operators import base, customers, fraud, health, rules
 from cardlens.operators import industry as industry_mod
 from cardlens.operators.filters import between_dates, for_merchants, period_bounds
+from cardlens.operators.sums import Sums, add_up
 from cardlens.sources.tables import PaymentTables
 
 HEALTH_FIELDS = ["health_score", "approval_rate", "fraud_rate", "status"]
@@ -63,41 +62,50 @@ def _listed(df: DataFrame, name: str, fields: list[str], sort_key: F.Column) ->
     )
 
 
+def benchmarked(benchmark: DataFrame) -> DataFrame:
+    """The section ``benchmarks``."""
+    return _single(benchmark, "benchmarks", BENCH_FIELDS)
+
+
+def recommended(recommendations: DataFrame) -> DataFrame:
+    """The section ``recommendations``."""
+    return _listed(recommendations, "recommendations", REC_FIELDS, F.col("position"))
+
+
 def sections(
     t: PaymentTables,
     thresholds: rules.Thresholds = rules.DEFAULT,
     industry: DataFrame | None = None,
     compat: bool = False,
+    sums: Sums | None = None,
 ) -> dict[str, DataFrame]:
-    """Every dashboard section as a merchant-keyed DataFrame, sharing intermediate results.
+    """Every dashboard section as a merchant-keyed DataFrame, derived from one set of sums.
 
+    ``sums`` may supply stored sums, so that the authorizations are not read.
     ``industry`` optionally supplies the industry sums behind the benchmark
     (see :func:`cardlens.operators.industry.industry_sums`).  ``compat=True``
     uses the row-weighted health score and the code-and-description category
     join (see the ``compat`` modes of those operators) in the sections and
     in the rules built on them.
     """
-    if not t.auths_unique:
+    if compat and not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
-    # One merchant-grain aggregation feeds health, transaction health, pricing,
-    # benchmark and fraud monitor, and one customer-grain aggregation feeds
-    # segments and repeat analysis.  Both are shared (persisted): each consumer
-    # prunes different columns, so without it every consumer would repeat
-    # the aggregation over the authorizations.
-    totals = share(base.merchant_totals(base.auth_facts(t)))
+    sums = sums or add_up(t)
+    totals = share(sums.totals())
     hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)
     txn = health.transaction_health(t, totals=totals)
     pricing = health.pricing_signal(t, totals=totals)
-    bench = industry_mod.industry_benchmark(t, industry, totals=totals)
-    cards = share(customers.customer_totals(t))
+    bench = industry_mod.industry_benchmark(t, industry if industry is not None else sums.industries(), totals=totals)
+    cards = customers.with_mean_spend(sums.cards)
     segs = customers.customer_segments(t, cards=cards)
     repeat = customers.repeat_analysis(t, cards=cards)
-    monitor = fraud.fraud_monitor(t, totals=totals)
+    monitor = fraud.fraud_monitor(t, totals=totals, events=sums.events)
+    hours = sums.hours.select("merchant_id", "hour", F.col("n").alias("transaction_count"), F.col("amount_sum").alias("total_volume"))
     figures = rules.Figures(health=hs, txn_health=txn, pricing=pricing, benchmark=bench, repeat=repeat, monitor=monitor)
     return {
         "health_score": _single(hs, "health_score", HEALTH_FIELDS),
         "peak_hours": _listed(
-            activity.peak_hours(t), "peak_hours", HOUR_FIELDS,
+            hours, "peak_hours", HOUR_FIELDS,
             F.struct(F.col("hour").isNull(), F.col("hour")),
         ),
         "customer_segments": _listed(
@@ -106,19 +114,17 @@ def sections(
         "fraud_monitor": _listed(
             monitor, "fraud_monitor", FRAUD_FIELDS, F.struct(F.col("fraud_type").isNotNull(), F.col("fraud_type"))
         ),
-        "benchmarks": _single(bench, "benchmarks", BENCH_FIELDS),
+        "benchmarks": benchmarked(bench),
         "pricing_signal": _single(pricing, "pricing_signal", PRICING_FIELDS),
         "transaction_health": _single(txn, "transaction_health", TXN_FIELDS),
         "repeat_analysis": _single(repeat, "repeat_analysis", REPEAT_FIELDS),
         "category_insights": _listed(
-            industry_mod.category_insights_compat(t) if compat else industry_mod.category_insights(t),
+            industry_mod.category_insights_compat(t) if compat else industry_mod.category_insights(t, sums=sums.codes),
             "category_insights",
             CATEGORY_FIELDS,
             F.col("rank"),
         ),
-        "recommendations": _listed(
-            rules.recommendations(t, thresholds, figures), "recommendations", REC_FIELDS, F.col("position")
-        ),
+        "recommendations": recommended(rules.recommendations(t, thresholds, figures)),
         "alerts": _listed(rules.merchant_alerts(t, thresholds, figures), "alerts", ALERT_FIELDS, F.col("position")),
     }
 
@@ -139,21 +145,23 @@ def merchant_dashboards(
     thresholds: rules.Thresholds = rules.DEFAULT,
     industry: DataFrame | None = None,
     compat: bool = False,
+    sums: Sums | None = None,
 ) -> DataFrame:
     """One dashboard row per merchant (or per selected merchant id).
 
     With ``ids``, only the selected merchants' authorizations are read for
     the per-merchant sections (a list becomes a filter pushed to the scan),
     while industry sums and category names still use every merchant, so a
-    selected merchant's row equals its row of the full build.
+    selected merchant's row equals its row of the full build.  ``sums`` may
+    supply the selected merchants' stored sums, together with ``industry``.
     """
-    if ids is not None:
+    if ids is not None and sums is None:
         # Per-merchant sections only need the selected merchants' authorizations;
         # industry means still pool every merchant's.
         if industry is None:
             industry = industry_mod.industry_sums(t)
         t = t.replace(auths=for_merchants(t.auths, ids))
-    parts = sections(t, thresholds, industry, compat)
+    parts = sections(t, thresholds, industry, compat, sums)
     out = t.merchants.select("merchant_id")
     for name in SECTIONS:
         out = out.join(parts[name], "merchant_id", "left")

@@ -1,40 +1,39 @@
 """Folding new authorizations and fraud events into a stored dashboard table.
 
-The store is a folder of versioned Parquet tables:
-
-``auths/v=<k>``      authorizations first seen at version ``k`` (one row per ``auth_id``)
-``frauds/v=<k>``     fraud events first seen at version ``k``
-``industry/v=<k>``   cumulative industry sums (per code) at version ``k``
-``dashboard/v=<k>``  the full dashboard table at version ``k``
-``_commits/<k>``     marker written last; uncommitted versions are ignored
-
-A refresh reads the latest committed version, keeps only authorizations and
-events not seen before (so a re-delivered ``auth_id`` counts once, even
-across batches), and recomputes dashboards only for affected merchants:
-those with new authorizations, those whose authorizations gained fraud
-events, and those whose stored code had its industry mean changed.  Their
-rows replace the stored ones; every other row is carried over unchanged.
-Industry means come from the cumulative per-code sums, so restricting the
-recomputation to affected merchants leaves them exact.
-
-Replaying a batch is harmless: after a commit its rows are already in the
-state, nothing is affected and no version is written; after a failure before
-the commit, the version is recomputed from the same committed state and
-overwritten.
+The store keeps sums (:mod:`cardlens.operators.sums`), not authorizations. Of
+every authorization only its id, merchant and hour stay, so that a re-delivered
+one counts once and a late fraud event finds its merchant. A refresh adds up the
+new rows, appends their sums, and derives dashboards from the sums of merchants
+with new rows. Of merchants that only share a category code with new sales, just
+the comparison with their industry and the recommendations are renewed. All other
+rows are carried over. Cutoffs and distinct cards stay exact, because the sums
+hold every customer.
+
+A version is a folder of each table, written under a name of its own and valid
+once a marker of that name lies in ``_commits``. So a refresh that fails leaves no
+trace in later results and can be run again, and a repeated batch changes nothing.
+After FOLD_AFTER versions the sums are added up into one. One refresh may run at a
+time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardlens.operators import base, industry
+from cardlens.functions.lineage import as_table, folder_names, path_exists
+from cardlens.operators import base, fraud, industry, rules
+from cardlens.operators.sums import Sums, add, add_hours, add_up
 from cardlens.plans import dashboard
 from cardlens.sources.tables import PaymentTables
 
+FOLD_AFTER = 20
+PROFILE = ["merchant_id", "merchant_name", "mcc", "mcc_description"]
+SUM_TABLES = ("cards", "hours", "codes", "events")
+
 
 class DashboardStore:
     """A stored dashboard table under ``folder`` that can be refreshed with new rows."""
@@ -43,110 +42,144 @@ class DashboardStore:
         self.spark = spark
         self.folder = folder
 
-    # Paths and versions
-
-    def _path(self, table: str, version: int | None = None) -> str:
-        base_path = os.path.join(self.folder, table)
-        return base_path if version is None else os.path.join(base_path, f"v={version}")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def committed_version(self) -> int | None:
-        """The latest committed version, or None for an empty store."""
-        fs, jvm = self._fs()
-        commits = jvm.org.apache.hadoop.fs.Path(self._path("_commits"))
-        if not fs.exists(commits):
-            return None
-        versions = [int(st.getPath().getName()) for st in fs.listStatus(commits)]
-        return max(versions) if versions else None
-
-    def _commit(self, version: int) -> None:
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(self._path("_commits"), str(version)), True).close()
-
-    def _upto(self, table: str, version: int, schema) -> DataFrame:
-        """Rows of an append-style state table added at or before ``version``."""
-        full = T.StructType([*schema.fields, T.StructField("v", T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self._path(table)).where(F.col("v") <= version).drop("v")
+    def versions(self) -> list[str]:
+        """Names of the committed versions, oldest first."""
+        commits = os.path.join(self.folder, "_commits")
+        return sorted(folder_names(self.spark, commits)) if path_exists(self.spark, commits) else []
 
     def current(self) -> DataFrame:
         """The stored dashboard table at the latest committed version."""
-        v = self.committed_version()
-        if v is None:
+        if not (versions := self.versions()):
             raise ValueError(f"no dashboard stored under {self.folder}")
-        return self.spark.read.parquet(self._path("dashboard", v))
+        return self._read("dashboard", versions[-1:])
 
-    # Building and refreshing
+    def _read(self, table: str, versions: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[os.path.join(self.folder, table, v) for v in versions])
 
-    def initialize(self, merchants: DataFrame, auths: DataFrame, frauds: DataFrame) -> DataFrame:
-        """Build version 0 from the given data (a full build)."""
-        ua = base.unique_auths(auths)
-        fr = frauds.dropDuplicates(["fraud_id"])
-        self._write_version(0, merchants, ua, fr, None, None)
+    def _write(self, table: str, version: str, rows: DataFrame) -> None:
+        rows.write.parquet(os.path.join(self.folder, table, version))
+
+    def _sums(self, versions: list[str]) -> Sums:
+        """Sums of all versions, in several rows for what several of them added to."""
+        start = max(i for i, v in enumerate(versions) if v.endswith("-whole"))
+        return Sums(*[self._read(table, versions[start:]) for table in SUM_TABLES])
+
+    def _commit(self, version: str, merchants: DataFrame, auths: DataFrame, frauds: DataFrame, board: DataFrame) -> DataFrame:
+        self._write("auths", version, auths.select("auth_id", "merchant_id", F.hour("transaction_time").cast("int").alias("hour")))
+        self._write("frauds", version, frauds.select("fraud_id", "auth_id", "fraud_type", "risk_score"))
+        self._write("merchants", version, merchants.select(*PROFILE))
+        self._write("dashboard", version, board)
+        self._write("_commits", version, self.spark.range(0))
         return self.current()
 
+    def initialize(self, merchants: DataFrame, auths: DataFrame, frauds: DataFrame) -> DataFrame:
+        """Store the dashboards of the given data as the first version."""
+        if self.versions():
+            raise ValueError(f"{self.folder} already holds a dashboard")
+        version = _name(0, whole=True)
+        t = PaymentTables(merchants=merchants, auths=auths, frauds=frauds.dropDuplicates(["fraud_id"]))
+        self._write_sums(version, add_up(t))
+        board = dashboard.merchant_dashboards(t, sums=self._sums([version]))
+        return self._commit(version, merchants, base.unique_auths(auths), t.frauds, board)
+
     def refresh(self, merchants: DataFrame, new_auths: DataFrame, new_frauds: DataFrame) -> DataFrame:
         """Fold new rows into the store; returns the dashboard table after the refresh."""
-        v = self.committed_version()
-        if v is None:
+        versions = self.versions()
+        if not versions:
             return self.initialize(merchants, new_auths, new_frauds)
-        old_auths = self._upto("auths", v, base.unique_auths(new_auths).schema)
-        old_frauds = self._upto("frauds", v, new_frauds.schema)
-        add_auths = base.unique_auths(new_auths).join(old_auths.select("auth_id"), "auth_id", "left_anti")
-        add_frauds = new_frauds.dropDuplicates(["fraud_id"]).join(old_frauds.select("fraud_id"), "fraud_id", "left_anti")
-        self._write_version(v + 1, merchants, add_auths, add_frauds, v, (old_auths, old_frauds))
-        return self.current()
-
-    def _write_version(self, version, merchants, add_auths, add_frauds, previous, old) -> None:
-        spark = self.spark
-        add_auths.write.mode("overwrite").parquet(self._path("auths", version))
-        add_frauds.write.mode("overwrite").parquet(self._path("frauds", version))
-        new_a = spark.read.schema(add_auths.schema).parquet(self._path("auths", version))
-        new_f = spark.read.schema(add_frauds.schema).parquet(self._path("frauds", version))
-        if previous is not None and new_a.isEmpty() and new_f.isEmpty():
-            return
-        all_auths = new_a if old is None else old[0].unionByName(new_a)
-        all_frauds = new_f if old is None else old[1].unionByName(new_f)
-
-        delta = industry.industry_sums(PaymentTables(merchants=merchants, auths=new_a, frauds=new_f, auths_unique=True))
-        if previous is None:
-            sums = delta
-        else:
-            prev = spark.read.parquet(self._path("industry", previous))
-            sums = prev.unionByName(delta).groupBy("mcc").agg(
-                F.sum("txn_count").alias("txn_count"), F.sum("amount_sum").alias("amount_sum"), F.sum("amount_n").alias("amount_n")
-            )
-        sums.write.mode("overwrite").parquet(self._path("industry", version))
-        sums = spark.read.parquet(self._path("industry", version))
-
-        if previous is None:
-            t = PaymentTables(merchants=merchants, auths=all_auths, frauds=all_frauds, auths_unique=True)
-            board = dashboard.merchant_dashboards(t, industry=sums)
-        else:
-            affected = self._affected(merchants, new_a, new_f, all_auths)
-            keep = affected.select("merchant_id")
-            t = PaymentTables(
-                merchants=merchants,
-                auths=all_auths.join(keep, "merchant_id", "left_semi"),
-                frauds=all_frauds,
-                auths_unique=True,
-            )
-            fresh = dashboard.merchant_dashboards(t, keep, industry=sums)
-            stored = spark.read.parquet(self._path("dashboard", previous))
-            board = stored.join(keep, "merchant_id", "left_anti").unionByName(fresh)
-        board.write.mode("overwrite").parquet(self._path("dashboard", version))
-        self._commit(version)
+        known, events = self._read("auths", versions), self._read("frauds", versions)
+        auths = _unseen(base.unique_auths(new_auths), known, "auth_id")
+        frauds = _unseen(new_frauds.dropDuplicates(["fraud_id"]), events, "fraud_id")
+        renamed = self._changed_profiles(merchants, versions)
+        if auths.isEmpty() and frauds.isEmpty() and renamed.isEmpty():
+            return self.current()
+
+        version = _name(len(versions), whole=False)
+        added = self._added(merchants, auths, frauds, known, events)
+        self._write_sums(version, added)
+        added, sums = Sums(*[self._read(table, [version]) for table in SUM_TABLES]), self._sums([*versions, version])
+        if len(versions) % FOLD_AFTER == 0:
+            version = _name(len(versions), whole=True)
+            self._write_sums(version, _folded(sums))
+            sums = self._sums([version])
+
+        industries = as_table(sums.industries(), "industry-sums")
+        touched = as_table(added.hours.select("merchant_id").union(added.events.select("merchant_id")).union(renamed).distinct(), "merchants-with-changes")
+        t = PaymentTables(merchants=merchants, auths=auths, frauds=frauds, auths_unique=True)
+        fresh = dashboard.merchant_dashboards(t, touched, industry=industries, sums=_folded(sums, touched))
+        codes = added.codes.select("mcc").distinct()
+        compared = as_table(merchants.join(codes, "mcc", "left_semi").join(touched, "merchant_id", "left_anti").select("merchant_id"), "merchants-to-compare")
+        stored = self.current().join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+        rest = stored.join(touched, "merchant_id", "left_anti").join(compared, "merchant_id", "left_anti")
+        board = rest.unionByName(fresh).unionByName(_compared_again(t, stored, compared, sums, industries))
+        return self._commit(version, merchants, auths, frauds, board)
+
+    def _write_sums(self, version: str, sums: Sums) -> None:
+        for table in SUM_TABLES:
+            self._write(table, version, getattr(sums, table))
+
+    def _changed_profiles(self, merchants: DataFrame, versions: list[str]) -> DataFrame:
+        """Merchants that are new, have a new name or code, or sell under a code whose description changed."""
+        before = PaymentTables(merchants=self._read("merchants", versions[-1:]), auths=None, frauds=None)
+        now = PaymentTables(merchants=merchants.select(*PROFILE), auths=None, frauds=None)
+        changed = as_table(now.merchants.subtract(before.merchants).union(before.merchants.subtract(now.merchants)), "changed-merchants")
+        if changed.isEmpty():
+            return changed.select("merchant_id")
+        old, new = industry.code_categories(before), industry.code_categories(now)
+        codes = new.subtract(old).union(old.subtract(new)).select("mcc")
+        sellers = self._sums(versions).codes.join(codes, "mcc", "left_semi").where("merchant_id is not null")
+        return changed.select("merchant_id").union(sellers.select("merchant_id")).distinct()
 
     @staticmethod
-    def _affected(merchants: DataFrame, new_a: DataFrame, new_f: DataFrame, all_auths: DataFrame) -> DataFrame:
-        """Merchants whose dashboard can change with this batch."""
-        with_new_auths = new_a.where(F.col("merchant_id").isNotNull()).select("merchant_id")
-        flagged = new_f.select("auth_id").join(all_auths.select("auth_id", "merchant_id"), "auth_id").select("merchant_id")
-        # An unseen authorization can also complete an earlier unmatched event; its
-        # merchant is already in ``with_new_auths``.
-        codes = new_a.where(F.col("mcc").isNotNull()).select("mcc").distinct()
-        by_code = merchants.join(codes, "mcc", "left_semi").select("merchant_id")
-        return with_new_auths.unionByName(flagged).unionByName(by_code).where(F.col("merchant_id").isNotNull()).distinct()
+    def _added(merchants: DataFrame, auths: DataFrame, frauds: DataFrame, known: DataFrame, events: DataFrame) -> Sums:
+        """What new rows add to the sums, also where only the event or only its authorization is new."""
+        both = events.unionByName(frauds.select(*events.columns))
+        new = add_up(PaymentTables(merchants=merchants, auths=auths, frauds=both.join(auths.select("auth_id"), "auth_id", "left_semi"), auths_unique=True))
+        late = as_table(known.join(frauds.select("auth_id"), "auth_id", "left_semi"), "authorizations-with-late-events")
+        first = late.where("merchant_id is not null").join(events.join(late.select("auth_id"), "auth_id", "left_semi").select("auth_id"), "auth_id", "left_anti")
+        flagged = first.groupBy("merchant_id", "hour").agg(F.count("*").alias("flagged"))
+        nothing = {f.name: F.lit(None if f.name == "amount_sum" else 0).cast(f.dataType) for f in new.hours.schema if f.name not in flagged.columns}
+        return Sums(
+            cards=new.cards,
+            hours=new.hours.unionByName(flagged.withColumns(nothing)),
+            codes=new.codes,
+            events=new.events.unionByName(fraud.event_totals(frauds.join(late.select("auth_id", "merchant_id"), "auth_id"))),
+        )
+
+
+def _name(number: int, whole: bool) -> str:
+    return f"{number:08d}-{uuid.uuid4().hex}-{'whole' if whole else 'added'}"
+
+
+def _unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose key is not known. Only known keys that return are moved, not the whole history."""
+    rows = as_table(rows, "new-rows")
+    seen = as_table(known.select(key).join(rows.select(key), key, "left_semi"), "seen-before")
+    return as_table(rows.join(seen, key, "left_anti"), "unseen-rows")
+
+
+def _folded(sums: Sums, merchants: DataFrame | None = None) -> Sums:
+    """One row for each key, of all or of the given merchants."""
+    cards, hours, codes, events = [s if merchants is None else s.join(merchants, "merchant_id", "left_semi") for s in (sums.cards, sums.hours, sums.codes, sums.events)]
+    return Sums(
+        cards=as_table(add(cards, ["merchant_id", "card_number_masked"]), "cards"),
+        hours=add_hours(hours, ["merchant_id", "hour"]),
+        codes=add(codes, ["merchant_id", "mcc"]),
+        events=add(events, ["merchant_id", "fraud_type"]),
+    )
+
+
+def _compared_again(t: PaymentTables, stored: DataFrame, ids: DataFrame, sums: Sums, industries: DataFrame) -> DataFrame:
+    """Stored rows of merchants ``ids`` with new industry figures; everything else about them is as it was."""
+    rows = as_table(stored.join(ids, "merchant_id", "left_semi"), "dashboards-to-compare")
+    t = t.replace(merchants=t.merchants.join(ids, "merchant_id", "left_semi"))
+    totals = Sums(None, sums.hours.join(ids, "merchant_id", "left_semi"), None, None).totals()
+    bench = as_table(industry.industry_benchmark(t, industries, totals), "industry-figures")
+    figures = rules.Figures(
+        pricing=rows.select("merchant_id", "pricing_signal.avg_ticket"),
+        benchmark=bench,
+        repeat=rows.select("merchant_id", "repeat_analysis.repeat_rate"),
+        txn_health=rows.select("merchant_id", "transaction_health.approval_rate"),
+    )
+    advice = dashboard.recommended(rules.recommendations(t, figures=figures))
+    return rows.drop("benchmarks", "recommendations").join(dashboard.benchmarked(bench), "merchant_id", "left").join(advice, "merchant_id", "left")
