@@ -7,9 +7,9 @@ documents. Grouping moves keys, never texts, and counts are combined before
 the shuffle, so a text copied a billion times costs one row for each task.
 
 Null counts as an empty text, and empty texts equal each other. Of equal texts
-the document with the largest id stays. Groups are reported by id, so there a
-repeated id is one document; ``drop_duplicates`` compares every text, also those
-that share an id or have none.
+the document with the largest id stays. Rows that are equal in id and text are
+one document; different texts that share an id, or have none, each count, and a
+null id is the smallest.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlens.functions.lineage import as_table
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
+from cardlens.llm.tables import broadcast_if_small, with_keys
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEAD_CHARS = 64
@@ -53,7 +53,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     ``text_sha256`` is null for documents already known to be unique, whose
     content is not hashed, unless ``hash_unique`` asks for it.
     """
-    docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
+    keyed = with_keys(docs.select(F.col(id_col).alias("name"), F.coalesce(text, F.lit("")).alias("text")), "name", "text")
+    return _groups_by_key(keyed, hash_unique).select(F.col("name").alias(id_col), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _groups_by_key(keyed: DataFrame, hash_unique: bool = False) -> DataFrame:
+    """Groups of documents (``_key``, ``name``, ``text``), whose keys differ and are never null."""
+    docs = keyed.select(F.col("_key").alias("id"), "name", "text")
     head = F.xxhash64(F.translate(F.substring("text", 1, HEAD_CHARS), UPPER, UPPER.lower()))
     keyed = docs.withColumns({"size": F.octet_length("text"), "head": head})
     if hash_unique:
@@ -62,17 +68,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     else:
         keys = as_table(keyed.drop("text"), "text-keys")
         ids = as_table(_in_groups(_in_groups(keys, ["size"]), ["size", "head"]).select("id"), "candidates")
-        candidates = as_table(_digests(keyed.join(broadcast_if_small(ids), keyed["id"].eqNullSafe(ids["id"]), "left_semi")), "candidate-digests")
+        candidates = as_table(_digests(keyed.join(broadcast_if_small(ids), "id", "left_semi")), "candidate-digests")
     same = ["size", "head", "text_sha256"]
-    groups = as_table(candidates.groupBy(*same).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "equal-texts")
+    groups = as_table(candidates.groupBy(*same).agg(F.max(F.struct("id", "name")).alias("keep"), F.count("*").alias("group_size")).where("group_size > 1"), "equal-texts")
     if not hash_unique:
-        rest = keys.join(candidates.select(F.col("id").alias("c")), F.col("id").eqNullSafe(F.col("c")), "left_anti")
+        rest = keys.join(candidates.select("id"), "id", "left_anti")
         keys = candidates.unionByName(rest.withColumn("text_sha256", F.lit(None).cast("string")))
     return keys.join(broadcast_if_small(groups), same, "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.col("id").alias("_key"),
+        "name",
+        F.when(F.col("keep").isNull(), F.col("name")).otherwise(F.col("keep.name")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("keep.id") == F.col("id"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
 
@@ -80,5 +87,6 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns kept."""
     keyed = with_keys(docs, id_col, text)
-    dropped = as_table(duplicate_groups(keyed, "_key", text).where("not kept").select(F.col("_key").alias("_dropped")), "dropped-copies")
+    named = keyed.select("_key", F.col("_key").alias("name"), F.coalesce(text, F.lit("")).alias("text"))
+    dropped = as_table(_groups_by_key(named).where("not kept").select(F.col("_key").alias("_dropped")), "dropped-copies")
     return keyed.join(broadcast_if_small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(*docs.columns)

@@ -3,10 +3,11 @@
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, nearer ones more. A container's points are discounted by the
 share of its text that lies in links. The ``article`` or ``main`` around the
-best container is the text. Without one, the best container is kept whole, and
+best container is the text; of a ``main`` that holds the article, titles and
+other blocks around it belong to it, but not further articles. Without one, the best container is kept whole, and
 of what stands around it, such as titles, leads and further sections, all but
 blocks that are mostly links. Menus, headers, footers, forms, scripts, notices, adverts and
-reader comments are never part of it.
+reader comments are never part of it, but the ``header`` within an ``article`` or ``main`` is.
 
 A part is left out for its tag, or for a class or id name that says as a whole
 what it is: ``sidebar`` does, ``has-sidebar`` does not. Such a part stays if it
@@ -47,14 +48,18 @@ PARAGRAPHS = {"p", "pre", "blockquote", "td", "li"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "part", "is_story", "out", "parts", "points", "chars", "link_chars", "commas", "worth", "held", "has_story")
+    __slots__ = ("tag", "parent", "part", "is_story", "out", "parts", "points", "chars", "link_chars", "commas", "worth", "held", "has_story", "in_story", "list", "items", "number")
 
     def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
         self.tag, self.parent, self.out = tag, parent, False
         self.parts: list[str | Node] = []
         self.points = 0.0
-        self.part = _part(tag, attributes)
+        self.in_story = parent is not None and (parent.in_story or parent.is_story)
+        self.part = _part("div" if tag == "header" and self.in_story else tag, attributes)
         self.is_story = tag in ("article", "main") and not self.part
+        # The outermost open item of each kind in the list around this element.
+        self.list = self if parent is None or tag in LIST_LIKE else parent.list
+        self.items: dict[str, Node] = {}
         if tag in ("html", "body", "article", "main"):
             self.part = ""
 
@@ -78,18 +83,24 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     """The page as a tree, and its nodes with parents before children."""
     root = Node("", None)
     here, nodes, at = root, [root], 0
+    # No tag ends behind the last ">", and looking for one from every "<" would take very long.
+    last_end = html.rfind(">") + 1
     open_tags: dict[str, int] = {}
 
     def close(node: Node) -> None:
         nonlocal here
         while here is not node.parent:
             open_tags[here.tag] -= 1
+            if here.tag in ENDS_SAME and here.parent.list.items.get(here.tag) is here:
+                del here.parent.list.items[here.tag]
             here = here.parent
 
-    while m := TAG.search(html, at):
+    while m := TAG.search(html, at, last_end):
         if m.start() > at:
             here.parts.append(html[at : m.start()])
         at = m.end()
+        if at == last_end and m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(html)
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue
@@ -106,19 +117,18 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             close(node)
         elif same := ENDS_SAME.get(tag):
-            node, last = here, None
-            while node.parent and node.tag not in LIST_LIKE:
-                last = node if node.tag in same else last
-                node = node.parent
-            if last:
-                close(last)
+            if still_open := [here.list.items[t] for t in same if t in here.list.items]:
+                close(min(still_open, key=lambda n: n.number))
         node = Node(tag, here, m[3] or m[6] or "")
+        node.number = len(nodes)
         here.parts.append(node)
         nodes.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID:
+            if tag in ENDS_SAME:
+                here.list.items.setdefault(tag, node)
             here = node
             open_tags[tag] = open_tags.get(tag, 0) + 1
     here.parts.append(html[at:])
@@ -188,7 +198,7 @@ def _worth(node: Node) -> float:
 
 
 def _drop_links_beside(node: Node) -> None:
-    """Take blocks and lines that are mostly links out of the parent of ``node``; a title may be a link."""
+    """Take other articles, and blocks and lines that are mostly links, out of the parent of ``node``; a title may be a link."""
     lines: list[list[str | Node]] = [[]]
     for item in node.parent.parts:
         if isinstance(item, str) or item.tag in INLINE or item.tag == "br":
@@ -199,6 +209,8 @@ def _drop_links_beside(node: Node) -> None:
     for line in lines:
         inside = [x for x in line if isinstance(x, Node) and not x.out]
         chars = sum(len(x.strip()) if isinstance(x, str) else 0 for x in line) + sum(x.chars for x in inside)
+        if node not in line and any(x.has_story for x in inside):
+            continue
         if node in line or any(x.tag == "h1" for x in inside) or 2 * sum(x.link_chars for x in inside) <= chars:
             kept += line
     node.parent.parts = kept
@@ -212,14 +224,17 @@ def choose(root: Node, nodes: list[Node]) -> Node:
     if not open_nodes:
         return root
     best = node = max(open_nodes, key=_worth)
+    above = []
     while node:
-        if node.tag in ("article", "main"):
-            return node
+        above.append(node)
         node = node.parent
-    while best.parent:
+    stories = [n for n in above if n.tag in ("article", "main")]
+    top = next((n for n in stories if n.tag == "main"), stories[0] if stories else root)
+    best = stories[0] if stories else best
+    while best is not top:
         _drop_links_beside(best)
         best = best.parent
-    return root
+    return top
 
 
 def blocks(top: Node) -> list[str]:
