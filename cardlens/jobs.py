@@ -294,24 +294,24 @@ def duplicate_authorizations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rules
 
 
-def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One to three rule-based recommendations per merchant."""
-    return rules.recommendations(tables(spark, tables_dir))
+def recommendations(spark: SparkSession, tables_dir: str, repeat: float = 30, approval: float = 85) -> DataFrame:
+    """One to three rule-based recommendations per merchant, below the given percent of repeat customers and approvals."""
+    return rules.recommendations(tables(spark, tables_dir), rules.Thresholds(repeat=repeat, approval=approval))
 
 
-def merchant_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fraud-spike and decline-surge alerts per merchant, or all-normal."""
-    return rules.merchant_alerts(tables(spark, tables_dir))
+def merchant_alerts(spark: SparkSession, tables_dir: str, fraud: float = 3, decline: float = 15) -> DataFrame:
+    """Fraud-spike and decline-surge alerts per merchant, or all-normal; alerts above the given percent."""
+    return rules.merchant_alerts(tables(spark, tables_dir), rules.Thresholds(fraud=fraud, decline=decline))
 
 
-def notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts followed by up to three high-risk fraud types per merchant."""
-    return rules.notifications(tables(spark, tables_dir))
+def notifications(spark: SparkSession, tables_dir: str, fraud: float = 3, decline: float = 15) -> DataFrame:
+    """Alerts followed by up to three high-risk fraud types per merchant; alerts above the given percent."""
+    return rules.notifications(tables(spark, tables_dir), rules.Thresholds(fraud=fraud, decline=decline))
 
 
-def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk band, non-approval rate and fraud totals per merchant."""
-    return rules.risk_summary(tables(spark, tables_dir))
+def risk_summary(spark: SparkSession, tables_dir: str, fraud: float = 3, decline: float = 15) -> DataFrame:
+    """Risk band, non-approval rate and fraud totals per merchant; alerts above the given percent."""
+    return rules.risk_summary(tables(spark, tables_dir), rules.Thresholds(fraud=fraud, decline=decline))
 
 
 def health_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
