@@ -17,7 +17,7 @@ larger than one range partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.lineage import cut
@@ -104,3 +104,23 @@ def global_positions(df: DataFrame, order: list, name: str = "position", partiti
     return positioned.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
         "_pid", "_local", "_offset"
     )
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list, amount: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = sum of ``amount`` over the rows of its group up to this one in ``order``.
+
+    With an amount of one this numbers the rows. Groups are split like those of
+    :func:`kth_smallest`: rows are range-partitioned on ``keys`` and ``order``
+    and added up chunk by chunk; a chunk starts from the sums of the chunks of
+    its group before it. ``keys`` must not be null, and ``order`` must leave no ties.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut(
+        df.withColumn("_amount", amount).repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    )
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = ranged.groupBy(*keys, "_pid").agg(F.sum("_amount").alias("_sum"))
+    starts = chunks.select(*keys, "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("_upto", F.sum("_amount").over(within)).join(starts, [*keys, "_pid"])
+    return summed.withColumn(name, (F.col("_start") + F.col("_upto")).cast("long")).drop("_amount", "_pid", "_upto", "_start")

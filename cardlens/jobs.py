@@ -12,10 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import activity, answers, base, customers, filters, fraud, fraud_model, health, industry, lookups, rules, search, settlements, trends, velocity
+from cardlens.operators import activity, alert_history as alert_runs, answers, base, campaigns, customers, filters, forecast, fraud, fraud_model
+from cardlens.operators import health, industry, lookups, ranking, rules, search, settlements, trends, velocity
 from cardlens.functions.lineage import full_path, work_folder
-from cardlens.plans import dashboard
-from cardlens.streaming import alerts as alert_stream
+from cardlens.plans import dashboard, reports
+from cardlens.streaming import alerts as alert_stream, retention
 from cardlens.sources import ingest
 from cardlens.sources.tables import PaymentTables, load_tables
 
@@ -484,3 +485,60 @@ def fraud_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_velocity_flags(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
     """Masked cards tried unusually often at one merchant within an hour."""
     return velocity.card_velocity_flags(tables(spark, tables_dir), min_count)
+
+
+# Campaigns, rankings and planning
+
+
+def win_back_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, absent_days: int = 30) -> DataFrame:
+    """Each merchant's customers who stayed away for a while, biggest spenders first."""
+    return campaigns.win_back_customers(tables(spark, tables_dir), as_of, absent_days)
+
+
+def lost_sales(spark: SparkSession, tables_dir: str, retry_minutes: int = 60) -> DataFrame:
+    """Sales lost to declined cards and those saved by a retry, per merchant and card range."""
+    return campaigns.lost_sales(tables(spark, tables_dir), retry_minutes)
+
+
+def industry_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every merchant within its industry code by five measures."""
+    return ranking.industry_ranking(tables(spark, tables_dir))
+
+
+def alert_history(spark: SparkSession, tables_dir: str, fraud: float = 3, decline: float = 15) -> DataFrame:
+    """When each merchant's fraud and decline alerts were on; alerts above the given percent."""
+    return alert_runs.alert_history(tables(spark, tables_dir), rules.Thresholds(fraud=fraud, decline=decline))
+
+
+def threshold_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    fraud: float = 5,
+    decline: float = 10,
+    repeat: float = 50,
+    saved_fraud: float = 3,
+    saved_decline: float = 15,
+    saved_repeat: float = 30,
+) -> DataFrame:
+    """Alerts and recommendations each merchant would gain or lose under new percent thresholds."""
+    saved = rules.Thresholds(fraud=saved_fraud, decline=saved_decline, repeat=saved_repeat)
+    return rules.threshold_preview(tables(spark, tables_dir), saved, rules.Thresholds(fraud=fraud, decline=decline, repeat=repeat))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 12, 1), days: int = 31) -> DataFrame:
+    """Expected authorizations and volume of every merchant for each coming day."""
+    return forecast.sales_forecast(tables(spark, tables_dir), start, days)
+
+
+def monthly_merchant_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Monthly business reports, written to ``out`` (by default a folder per input under
+    the checkpoint folder) with one folder per month; returns the reports as written."""
+    df = reports.monthly_merchant_reports(tables(spark, tables_dir))
+    target = out or output_folder(spark, "monthly_merchant_reports", tables_dir)
+    reports.write_by_month(df, target)
+    return spark.read.schema(df.schema).json(target).select(*df.columns)
+
+
+def stream_state_compaction(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Age of the authorization ids that the alert streams remember, and the cost of forgetting them."""
+    return retention.stream_state_compaction(tables(spark, tables_dir), as_of)

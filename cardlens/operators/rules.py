@@ -9,7 +9,7 @@ here are between merchant-grain tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ class Thresholds:
 DEFAULT = Thresholds()
 
 
-
 def _zero_rate() -> F.Column:
     return F.lit(0).cast("decimal(10,2)")
 
@@ -290,3 +289,30 @@ def attention_list(t: PaymentTables, thresholds: Thresholds = DEFAULT) -> DataFr
         .join(hs.select("merchant_id", "health_score", "status"), "merchant_id")
         .select("merchant_id", "merchant_name", "health_score", "status", "fraud_spike", "decline_surge")
     )
+
+
+def threshold_preview(t: PaymentTables, saved: Thresholds, new: Thresholds) -> DataFrame:
+    """Alerts and recommendations that each merchant gains or loses when ``new`` thresholds replace the ``saved`` ones.
+
+    Both sets of rules are applied to the same figures, which are computed once.
+    """
+    figures = replace(shared_figures(t), repeat=share(customers.repeat_analysis(t)))
+
+    def entries(thresholds: Thresholds, side: str) -> DataFrame:
+        alerts = merchant_alerts(t, thresholds, figures)
+        advice = recommendations(t, thresholds, figures)
+        return alerts.select(
+            "merchant_id", F.lit("alert").alias("kind"), F.col("title").alias("entry"), F.col("type").alias("level"), F.lit(side).alias("side")
+        ).unionByName(
+            advice.select(
+                "merchant_id",
+                F.lit("recommendation").alias("kind"),
+                F.col("type").alias("entry"),
+                F.col("priority").alias("level"),
+                F.lit(side).alias("side"),
+            )
+        )
+
+    both = entries(saved, "removed").unionByName(entries(new, "added"))
+    sides = both.groupBy("merchant_id", "kind", "entry", "level").agg(F.min("side").alias("change"), F.max("side").alias("_other"))
+    return sides.where(F.col("change") == F.col("_other")).drop("_other")

@@ -16,6 +16,9 @@ def fixed_columns(name, df):
         return df.select("merchant_id", F.posexplode("alerts").alias("p", "a")).select(
             "merchant_id", (F.col("p") + 1).alias("position"), "a.fraud_type", "a.risk_score", "a.reason", "a.detected_time"
         )
+    if name == "monthly_merchant_reports":
+        paid = F.aggregate("payouts", F.lit(0).cast("decimal(28,2)"), lambda total, p: (total + p["payout"]).cast("decimal(28,2)"))
+        return df.withColumns({"currencies": F.size("payouts"), "payout": paid}).drop("payouts")
     drop = {"text", "message"}
     return df.select(*[c for c in df.columns if c not in drop])
 
