@@ -59,12 +59,6 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote in this run."""
-    fs, hpath = _file_system(spark, path)
-    fs.delete(hpath, True)
-
-
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from its root, the same from any working directory."""
     fs, hpath = _file_system(spark, path)

@@ -1,7 +1,7 @@
 """Answers to merchants' questions with a figure from their own data.
 
-Each intent names one figure of the asking merchant. The figures of all
-merchants form one table of (merchant, intent), which the questions join once.
+Each intent names one figure of the asking merchant. The figures of the merchants
+that asked form one table of (merchant, intent), which the questions join once.
 """
 
 from __future__ import annotations
@@ -48,8 +48,14 @@ def weekend_lift(t: PaymentTables) -> DataFrame:
     return sums.select("merchant_id", exact.from_hundredths(lift, 28).alias("lift"))
 
 
-def merchant_figures(t: PaymentTables) -> DataFrame:
-    """``merchant_id, intent, label, figure``: what each merchant is told for each intent."""
+def merchant_figures(t: PaymentTables, asking: DataFrame) -> DataFrame:
+    """``merchant_id, intent, label, figure``: what each merchant in ``asking`` is told for each intent.
+
+    Only their authorizations are stored and read again; the industry's mean
+    tickets take one pass over all.
+    """
+    market = industry.industry_sums(t)
+    t = t.replace(auths=t.auths.join(asking, "merchant_id", "left_semi"))
     if not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
     totals = share(base.merchant_totals(base.auth_facts(t)))
@@ -59,7 +65,7 @@ def merchant_figures(t: PaymentTables) -> DataFrame:
         "fraud": (health.health_scores(t, totals=totals), "fraud_rate"),
         "retention": (customers.repeat_analysis(t, cards=cards), "repeat_rate"),
         "category": (industry.top_categories(t, 1), "revenue"),
-        "benchmark": (industry.industry_benchmark(t, totals=totals), "performance_gap"),
+        "benchmark": (industry.industry_benchmark(t, market, totals), "performance_gap"),
         "segments": (segments.where(F.col("segment") == "High Spenders"), "share_pct"),
         "revenue": (weekend_lift(t), "lift"),
         "general": (health.transaction_health(t, totals=totals), "decline_rate"),
@@ -87,6 +93,7 @@ def _sentence() -> Column:
 def question_answers(t: PaymentTables) -> DataFrame:
     """Intent, figure and a sentence for every non-blank question; without data the sentence says so."""
     asked = activity.question_intents(t)
-    return asked.join(merchant_figures(t), ["merchant_id", "intent"], "left").select(
+    asking = asked.select("merchant_id").dropna().distinct()
+    return asked.join(merchant_figures(t, asking), ["merchant_id", "intent"], "left").select(
         "question_id", "merchant_id", "intent", "label", "figure", _sentence().alias("answer")
     )

@@ -202,44 +202,39 @@ def retention_status(t: PaymentTables, repeat: DataFrame | None = None) -> DataF
     )
 
 
-def weekly_activity(t: PaymentTables, approximate: bool = False, repeat: DataFrame | None = None) -> DataFrame:
+def _weekday_customers(t: PaymentTables, approximate: bool) -> DataFrame:
+    """``merchant_id, total`` distinct cards and ``active``, those seen on each weekday from Monday."""
+    ua = base.authorizations(t, ["merchant_id", "card_number_masked", "transaction_time"])
+    carded = ua.where(F.col("merchant_id").isNotNull() & F.col("card_number_masked").isNotNull())
+    # One bit for each weekday on which a card was seen; cards without a time have none.
+    bit = F.coalesce(F.expr("shiftleft(1, weekday(transaction_time))"), F.lit(0))
+    visits = carded.select("merchant_id", "card_number_masked", bit.alias("bit"))
+    cards = visits.groupBy("merchant_id", "card_number_masked").agg(F.bit_or("bit").alias("days"))
+    exactly = [F.count_if(F.col("days").bitwiseAND(F.lit(1 << d)) > 0) for d in range(7)]
+    if not approximate:
+        return cards.groupBy("merchant_id").agg(F.count("*").alias("total"), F.array(*exactly).alias("active"))
+    sketched = visits.groupBy("merchant_id", "bit").agg(F.approx_count_distinct("card_number_masked", 0.01).alias("n"))
+    by_day = [F.max(F.when(F.col("bit") == 1 << d, F.col("n"))) for d in range(7)]
+    active = sketched.groupBy("merchant_id").agg(F.array(*by_day).alias("active"))
+    return cards.groupBy("merchant_id").agg(F.count("*").alias("total")).join(active, "merchant_id")
+
+
+def weekly_activity(t: PaymentTables, approximate: bool = False) -> DataFrame:
     """Estimated and observed active customers per weekday (1 = Monday .. 7 = Sunday).
 
     The estimate is the merchant's distinct cards times a fixed weekday
-    share; the observation counts distinct cards active on that weekday,
-    exactly or, with ``approximate=True``, with a HyperLogLog++ sketch that
-    needs no (merchant, weekday, card) shuffle.
+    share; the observation counts distinct cards active on that weekday.
+    Both come from one pass over the authorizations. With ``approximate=True``
+    the observation comes from HyperLogLog++ sketches instead.
     """
-    r = repeat if repeat is not None else repeat_analysis(t)
-    ua = base.authorizations(t, ["merchant_id", "card_number_masked", "transaction_time"]).where(
-        F.col("merchant_id").isNotNull() & F.col("transaction_time").isNotNull()
-    )
-    with_day = ua.withColumn("day", (F.weekday("transaction_time") + 1).cast("int"))
-    if approximate:
-        observed = with_day.groupBy("merchant_id", "day").agg(
-            F.approx_count_distinct("card_number_masked", 0.01).alias("observed_active")
-        )
-    else:
-        observed = (
-            with_day.where(F.col("card_number_masked").isNotNull())
-            .select("merchant_id", "day", "card_number_masked")
-            .distinct()
-            .groupBy("merchant_id", "day")
-            .agg(F.count("*").alias("observed_active"))
-        )
-    weights = F.array(
+    days = F.array(
         *[F.struct(F.lit(i + 1).alias("day"), F.lit(Decimal(w)).alias("weight")) for i, w in enumerate(WEEKDAY_WEIGHTS)]
     )
-    grid = (
-        t.merchants.select("merchant_id")
-        .join(r.select("merchant_id", "total_customers"), "merchant_id", "left")
-        .select("merchant_id", F.coalesce(F.col("total_customers"), F.lit(0)).alias("total"), F.inline(weights))
-    )
-    joined = grid.join(observed, ["merchant_id", "day"], "left")
-    estimate = F.round(F.col("total").cast("decimal(20,0)") * F.col("weight"), 0).cast("long")
-    return joined.select(
+    seen = t.merchants.select("merchant_id").join(_weekday_customers(t, approximate), "merchant_id", "left")
+    estimate = F.round(F.coalesce(F.col("total"), F.lit(0)).cast("decimal(20,0)") * F.col("weight"), 0).cast("long")
+    return seen.select("*", F.inline(days)).select(
         "merchant_id",
-        F.col("day").cast("int").alias("day"),
+        "day",
         estimate.alias("estimated_active"),
-        F.coalesce(F.col("observed_active"), F.lit(0)).cast("long").alias("observed_active"),
+        F.coalesce(F.get("active", F.col("day") - 1), F.lit(0)).cast("long").alias("observed_active"),
     )

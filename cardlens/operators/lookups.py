@@ -28,6 +28,21 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# Requests for the same merchant or authorization are spread over this many join keys.
+SPREAD = 16
+
+
+def join_spread(requests: DataFrame, answers: DataFrame, key: str, answer_key: str) -> DataFrame:
+    """Left join of ``requests`` to their one answer, with the requests of each key in :data:`SPREAD` parts.
+
+    Callers that leave out the id all ask for the same default, which may be a
+    large share of the table. The answers, one row per id asked for, are copied to every part.
+    """
+    part = F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)).cast("int")
+    copies = answers.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = requests.withColumn("_part", part)
+    return placed.join(copies, (F.col(key) == F.col(answer_key)) & (F.col("_part") == F.col("_copy")), "left").drop("_part", "_copy")
+
 
 def last_parameter(name: str) -> tuple[Column, Column]:
     """``(present, value)`` of the last pair called ``name``; a null list is empty."""
@@ -116,9 +131,9 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     is_fa = F.col("kind") == FRAUD_ALERTS
     # Each request joins only the answers of its function.
     parts = [
-        req.where(is_perf).join(perf_ans, F.col("mid_ok") & (F.col("mid") == F.col("_pm")), "left"),
-        req.where(is_st).join(st_ans, F.col("aid") == F.col("_sa"), "left"),
-        req.where(is_fa).join(fa_ans, F.col("mid_ok") & (F.col("mid") == F.col("_fm")), "left"),
+        join_spread(req.where(is_perf), perf_ans, "mid", "_pm"),
+        join_spread(req.where(is_st), st_ans, "aid", "_sa"),
+        join_spread(req.where(is_fa), fa_ans, "mid", "_fm"),
         req.where(F.col("kind").isNull()),
     ]
     joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -139,14 +154,14 @@ def answer_requests(t: PaymentTables, requests: DataFrame | None = None) -> Data
     )
     body = (
         F.when(is_perf & F.col("_perf_body").isNotNull(), F.col("_perf_body"))
-        .when(is_perf & F.col("mid_ok"), _error(F.concat(F.lit("Merchant "), F.col("mid").cast("string"), F.lit(" not found."))))
+        .when(is_perf & F.col("mid_ok"), _error(F.concat(F.lit("there is no merchant with id "), F.col("mid").cast("string"))))
         .when(is_st & (F.col("_st_status") == "success"), F.col("_st_body"))
         .when(is_st & F.col("aid").isNull(), _error(F.lit("auth_id must not be null")))
-        .when(is_st, _error(F.concat(F.lit("No settlement found for auth_id "), F.to_json(F.array(F.col("aid"))))))
+        .when(is_st, _error(F.concat(F.lit("nothing has been settled under auth_id "), F.to_json(F.array(F.col("aid"))))))
         .when(is_fa & F.col("mid_ok"), fa_body)
         .when(is_perf | is_fa, _error(bad_id))
         .otherwise(
-            _error(F.concat(F.lit("Function "), F.coalesce(F.to_json(F.array(F.col("function"))), F.lit("null")), F.lit(" not supported")))
+            _error(F.concat(F.lit("unknown lookup "), F.coalesce(F.to_json(F.array(F.col("function"))), F.lit("null"))))
         )
     )
     uses_mid = is_perf | is_fa

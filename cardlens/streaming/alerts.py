@@ -15,16 +15,17 @@ per micro-batch grows with the batch, not with everything seen before:
 
 The three change streams are tagged and unioned into one ``foreachBatch``
 that folds them into merchant-grain tables under ``state_dir``, each written
-under the micro-batch's ``batch_id`` partition:
+to one of a few slots that the micro-batches use in turn:
 
 ``totals``   cumulative per-merchant counts after that batch
 ``types``    cumulative per-(merchant, fraud type) event counts and risk sums
 ``top``      cumulative top five high-risk events per merchant
 ``<output>`` the result snapshot after that batch
 
-Batch ``k`` reads the latest partitions below ``k`` and overwrites its own,
+Batch ``k`` reads what batch ``k - 1`` wrote and overwrites its own slot,
 so a replayed batch (which Spark recomputes from the same offsets and state
-version) rewrites the same rows.  The streaming state lives in the query's
+version) rewrites the same rows, and the slots hold the last few batches
+however often the stream is restarted.  The streaming state lives in the query's
 checkpoint; the RocksDB state store is selected when the session has not
 chosen one, so state larger than memory spills to local disk and is
 checkpointed incrementally.
@@ -40,14 +41,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions import exact
-from cardlens.functions.lineage import folder_names, full_path, is_folder, path_exists, remove_own, work_folder
+from cardlens.functions.lineage import full_path, is_folder, path_exists, work_folder
 from cardlens.operators import base, fraud, rules
 from cardlens.sources.schemas import AUTHORIZATIONS, FRAUD_EVENTS
 from cardlens.sources.tables import PaymentTables
 
 OUTPUTS = ("merchant_alerts", "notifications", "fraud_alerts")
 # Part of the state folder's key: a job never resumes from state of another layout.
-STATE_LAYOUT = "keyed-changes-1"
+STATE_LAYOUT = "keyed-changes-2"
 CHANGE_COLUMNS = ["auth_id", "merchant_id", "auth_status", "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time"]
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,46 +85,42 @@ def changes(auths: DataFrame, frauds: DataFrame) -> DataFrame:
     return _tagged(a, "auth").unionByName(_tagged(matches, "match")).unionByName(_tagged(first, "flag"))
 
 
+# Slots that the micro-batches write in turn. Only the last batch can be replayed, and
+# it needs the one before it; the third keeps a snapshot readable while it is replaced.
+KEPT_BATCHES = 3
+
+
 def _with_batch(schema) -> T.StructType:
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    return T.StructType([*st.fields, T.StructField("batch_id", T.LongType())])
+    return T.StructType([*st.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
 
 
 def stored_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the micro-batches whose rows are stored at ``path``, from its folder names."""
-    return [int(name.removeprefix("batch_id=")) for name in folder_names(spark, path) if name.startswith("batch_id=")]
-
-
-def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """The cumulative state written by the latest batch before ``batch_id``."""
+    """Ids of the micro-batches whose rows are stored at ``path``, at most one per slot."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    earlier = [b for b in stored_batches(spark, path) if b < batch_id]
-    return _written(spark, path, schema, max(earlier)) if earlier else spark.createDataFrame([], schema)
+        return []
+    return [r.batch_id for r in spark.read.schema(_with_batch("")).parquet(path).select("batch_id").distinct().collect()]
 
 
 def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
-    """The rows this batch wrote to ``path`` (read back, so later steps do not recompute them)."""
+    """The rows that batch ``batch_id`` wrote to ``path``; none if it wrote nothing."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+    stored = spark.read.schema(_with_batch(schema)).parquet(path)
+    own = (F.col("slot") == batch_id % KEPT_BATCHES) & (F.col("batch_id") == batch_id)
+    return stored.where(own).drop("batch_id", "slot")
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % KEPT_BATCHES)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("slot")
         .parquet(path)
     )
 
 
-# Micro-batches whose tables are kept, and those that this process wrote, oldest first, by state folder.
-KEPT_BATCHES = 3
-_OWN_BATCHES: dict[str, list[int]] = {}
-
-
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -142,13 +139,6 @@ def process_batch(
         _fold(spark, batch, batch_id, merchants, p, thresholds)
     finally:
         batch.unpersist()
-    # Only the last batch can be replayed, and it needs the one before it.
-    own = _OWN_BATCHES.setdefault(state_dir, [])
-    own += [batch_id] if batch_id not in own else []
-    while len(own) > KEPT_BATCHES:
-        old = own.pop(0)
-        for path in p.values():
-            remove_own(spark, os.path.join(path, f"batch_id={old}"))
 
 
 def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataFrame, p: dict, thresholds) -> None:
@@ -167,7 +157,7 @@ def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataF
         )
     )
     totals = (
-        _latest_before(spark, p["totals"], TOTALS_SCHEMA, batch_id)
+        _written(spark, p["totals"], TOTALS_SCHEMA, batch_id - 1)
         .unionByName(delta)
         .groupBy("merchant_id")
         .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "approved", "declined", "flagged")])
@@ -182,13 +172,13 @@ def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataF
         )
     )
     types = (
-        _latest_before(spark, p["types"], TYPES_SCHEMA, batch_id)
+        _written(spark, p["types"], TYPES_SCHEMA, batch_id - 1)
         .unionByName(type_delta)
         .groupBy("merchant_id", "fraud_type")
         .agg(*[F.sum(c).cast("long").alias(c) for c in ("fraud_txns", "risk_sum", "risk_n")])
     )
     top = fraud.top_alerts(
-        _latest_before(spark, p["top"], TOP_SCHEMA, batch_id).unionByName(
+        _written(spark, p["top"], TOP_SCHEMA, batch_id - 1).unionByName(
             matches.select("merchant_id", "fraud_id", "fraud_type", "risk_score", "fraud_reason", "detected_time")
         )
     ).drop("rn")
@@ -235,7 +225,7 @@ def latest_snapshot(spark: SparkSession, state_dir: str, name: str) -> DataFrame
     """The most recent snapshot of ``name`` (one of ``merchant_alerts``, ``notifications``, ``fraud_alerts``)."""
     path = os.path.join(state_dir, name)
     last = max(stored_batches(spark, path))
-    return spark.read.parquet(path).where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(path).where(F.col("batch_id") == last).drop("batch_id", "slot")
 
 
 def current_result(
@@ -243,7 +233,8 @@ def current_result(
 ) -> DataFrame:
     """``name`` from the stored state and today's ``merchants``, also those added since the last micro-batch."""
     stored = {"totals": TOTALS_SCHEMA, "types": TYPES_SCHEMA, "top": TOP_SCHEMA}
-    state = [_latest_before(spark, os.path.join(state_dir, k), schema, 1 << 62) for k, schema in stored.items()]
+    last = max(stored_batches(spark, os.path.join(state_dir, OUTPUTS[0])), default=0)
+    state = [_written(spark, os.path.join(state_dir, k), schema, last) for k, schema in stored.items()]
     return snapshots(merchants, *state, thresholds)[name]
 
 
