@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, S
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
 CHUNK_CHARS = 1 << 20
+CHUNK_CELLS = 1 << 22
 MAX_LANGUAGES = 1000
 
 
@@ -95,6 +96,23 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
     return [r["lang"] for r in rows], np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def log_likelihoods(starts: np.ndarray, found: list[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """Sum of the matrix rows of each text's n-grams (texts x languages).
+
+    At most CHUNK_CELLS cells are looked up at a time, so memory follows
+    neither the length of a text nor the number of languages.
+    """
+    sums = np.zeros((len(starts) - 1, matrix.shape[1]))
+    step = max(1, CHUNK_CELLS // matrix.shape[1])
+    for begin in range(0, starts[-1], step):
+        end = min(begin + step, starts[-1])
+        first, last = np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end)
+        cuts = np.maximum(starts[first:last], begin) - begin
+        for buckets in found:
+            sums[first:last] += np.add.reduceat(matrix[buckets[begin:end]], cuts, axis=0, dtype=np.float64)
+    return sums
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the posterior probability of that language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -111,7 +129,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
                     names += ["und"] * len(known)
                     scores += [0.0] * len(known)
                     continue
-                sums = sum(np.add.reduceat(matrix[buckets], starts[:-1], axis=0, dtype=np.float64) for buckets in found)
+                sums = log_likelihoods(starts, found, matrix)
                 best = sums.argmax(axis=1)
                 p = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                 names += [langs[i] if k else "und" for i, k in zip(best, known, strict=True)]
