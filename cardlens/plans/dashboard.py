@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.lineage import as_table, share
+from cardlens.functions.together import together
 from cardlens.operators import base, customers, fraud, health, rules
 from cardlens.operators import industry as industry_mod
 from cardlens.operators.filters import between_dates, for_merchants, period_bounds
@@ -91,13 +92,12 @@ def sections(
     if compat and not t.auths_unique:
         t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
     sums = sums or add_up(t)
-    totals = share(sums.totals())
+    cards = customers.with_mean_spend(sums.cards)
+    totals, segs = together(lambda: share(sums.totals()), lambda: customers.customer_segments(t, cards=cards))
     hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)
     txn = health.transaction_health(t, totals=totals)
     pricing = health.pricing_signal(t, totals=totals)
     bench = industry_mod.industry_benchmark(t, industry if industry is not None else sums.industries(), totals=totals)
-    cards = customers.with_mean_spend(sums.cards)
-    segs = customers.customer_segments(t, cards=cards)
     repeat = customers.repeat_analysis(t, cards=cards)
     monitor = fraud.fraud_monitor(t, totals=totals, events=sums.events)
     hours = sums.hours.select("merchant_id", "hour", F.col("n").alias("transaction_count"), F.col("amount_sum").alias("total_volume"))

@@ -20,11 +20,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlens.functions.lineage import as_table, folder_names, path_exists
+from cardlens.functions.together import together
 from cardlens.operators import base, fraud, industry, rules
 from cardlens.operators.sums import Sums, add, add_hours, add_up
 from cardlens.plans import dashboard
@@ -41,6 +44,7 @@ class DashboardStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[str]:
         """Names of the committed versions, oldest first."""
@@ -54,7 +58,11 @@ class DashboardStore:
         return self._read("dashboard", versions[-1:])
 
     def _read(self, table: str, versions: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[os.path.join(self.folder, table, v) for v in versions])
+        # A known schema saves a look into the files at every read.
+        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
+        rows = reader.parquet(*[os.path.join(self.folder, table, v) for v in versions])
+        self._schemas[table] = rows.schema
+        return rows
 
     def _write(self, table: str, version: str, rows: DataFrame) -> None:
         rows.write.parquet(os.path.join(self.folder, table, version))
@@ -65,10 +73,13 @@ class DashboardStore:
         return Sums(*[self._read(table, versions[start:]) for table in SUM_TABLES])
 
     def _commit(self, version: str, merchants: DataFrame, auths: DataFrame, frauds: DataFrame, board: DataFrame) -> DataFrame:
-        self._write("auths", version, auths.select("auth_id", "merchant_id", F.hour("transaction_time").cast("int").alias("hour")))
-        self._write("frauds", version, frauds.select("fraud_id", "auth_id", "fraud_type", "risk_score"))
-        self._write("merchants", version, merchants.select(*PROFILE))
-        self._write("dashboard", version, board)
+        hour = F.hour("transaction_time").cast("int").alias("hour")
+        together(
+            lambda: self._write("dashboard", version, board),
+            lambda: self._write("auths", version, auths.select("auth_id", "merchant_id", hour)),
+            lambda: self._write("frauds", version, frauds.select("fraud_id", "auth_id", "fraud_type", "risk_score")),
+            lambda: self._write("merchants", version, merchants.select(*PROFILE)),
+        )
         self._write("_commits", version, self.spark.range(0))
         return self.current()
 
@@ -88,9 +99,11 @@ class DashboardStore:
         if not versions:
             return self.initialize(merchants, new_auths, new_frauds)
         known, events = self._read("auths", versions), self._read("frauds", versions)
-        auths = _unseen(base.unique_auths(new_auths), known, "auth_id")
-        frauds = _unseen(new_frauds.dropDuplicates(["fraud_id"]), events, "fraud_id")
-        renamed = self._changed_profiles(merchants, versions)
+        auths, frauds, renamed = together(
+            lambda: _unseen(base.unique_auths(new_auths), known, "auth_id"),
+            lambda: _unseen(new_frauds.dropDuplicates(["fraud_id"]), events, "fraud_id"),
+            lambda: self._changed_profiles(merchants, versions),
+        )
         if auths.isEmpty() and frauds.isEmpty() and renamed.isEmpty():
             return self.current()
 
@@ -103,20 +116,21 @@ class DashboardStore:
             self._write_sums(version, _folded(sums))
             sums = self._sums([version])
 
-        industries = as_table(sums.industries(), "industry-sums")
-        touched = as_table(added.hours.select("merchant_id").union(added.events.select("merchant_id")).union(renamed).distinct(), "merchants-with-changes")
+        changed = added.hours.select("merchant_id").union(added.events.select("merchant_id")).union(renamed).distinct()
+        industries, touched = together(lambda: as_table(sums.industries(), "industry-sums"), lambda: as_table(changed, "merchants-with-changes"))
         t = PaymentTables(merchants=merchants, auths=auths, frauds=frauds, auths_unique=True)
-        fresh = dashboard.merchant_dashboards(t, touched, industry=industries, sums=_folded(sums, touched))
+        stored = self.current().join(merchants.select("merchant_id"), "merchant_id", "left_semi").join(touched, "merchant_id", "left_anti")
         codes = added.codes.select("mcc").distinct()
-        compared = as_table(merchants.join(codes, "mcc", "left_semi").join(touched, "merchant_id", "left_anti").select("merchant_id"), "merchants-to-compare")
-        stored = self.current().join(merchants.select("merchant_id"), "merchant_id", "left_semi")
-        rest = stored.join(touched, "merchant_id", "left_anti").join(compared, "merchant_id", "left_anti")
-        board = rest.unionByName(fresh).unionByName(_compared_again(t, stored, compared, sums, industries))
+        same_code = merchants.join(codes, "mcc", "left_semi").join(touched, "merchant_id", "left_anti").select("merchant_id")
+        fresh, carried = together(
+            lambda: dashboard.merchant_dashboards(t, touched, industry=industries, sums=_folded(sums, touched)),
+            lambda: _compared_again(t, stored, same_code, sums, industries),
+        )
+        board = fresh.unionByName(carried)
         return self._commit(version, merchants, auths, frauds, board)
 
     def _write_sums(self, version: str, sums: Sums) -> None:
-        for table in SUM_TABLES:
-            self._write(table, version, getattr(sums, table))
+        together(*[partial(self._write, table, version, getattr(sums, table)) for table in SUM_TABLES])
 
     def _changed_profiles(self, merchants: DataFrame, versions: list[str]) -> DataFrame:
         """Merchants that are new, have a new name or code, or sell under a code whose description changed."""
@@ -134,8 +148,11 @@ class DashboardStore:
     def _added(merchants: DataFrame, auths: DataFrame, frauds: DataFrame, known: DataFrame, events: DataFrame) -> Sums:
         """What new rows add to the sums, also where only the event or only its authorization is new."""
         both = events.unionByName(frauds.select(*events.columns))
-        new = add_up(PaymentTables(merchants=merchants, auths=auths, frauds=both.join(auths.select("auth_id"), "auth_id", "left_semi"), auths_unique=True))
-        late = as_table(known.join(frauds.select("auth_id"), "auth_id", "left_semi"), "authorizations-with-late-events")
+        named = PaymentTables(merchants=merchants, auths=auths, frauds=both.join(auths.select("auth_id"), "auth_id", "left_semi"), auths_unique=True)
+        new, late = together(
+            lambda: add_up(named),
+            lambda: as_table(known.join(frauds.select("auth_id"), "auth_id", "left_semi"), "authorizations-with-late-events"),
+        )
         first = late.where("merchant_id is not null").join(events.join(late.select("auth_id"), "auth_id", "left_semi").select("auth_id"), "auth_id", "left_anti")
         flagged = first.groupBy("merchant_id", "hour").agg(F.count("*").alias("flagged"))
         nothing = {f.name: F.lit(None if f.name == "amount_sum" else 0).cast(f.dataType) for f in new.hours.schema if f.name not in flagged.columns}
@@ -155,7 +172,7 @@ def _unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """``rows`` whose key is not known. Only known keys that return are moved, not the whole history."""
     rows = as_table(rows, "new-rows")
     seen = as_table(known.select(key).join(rows.select(key), key, "left_semi"), "seen-before")
-    return as_table(rows.join(seen, key, "left_anti"), "unseen-rows")
+    return rows.join(seen, key, "left_anti")
 
 
 def _folded(sums: Sums, merchants: DataFrame | None = None) -> Sums:
@@ -169,8 +186,11 @@ def _folded(sums: Sums, merchants: DataFrame | None = None) -> Sums:
     )
 
 
-def _compared_again(t: PaymentTables, stored: DataFrame, ids: DataFrame, sums: Sums, industries: DataFrame) -> DataFrame:
-    """Stored rows of merchants ``ids`` with new industry figures; everything else about them is as it was."""
+def _compared_again(t: PaymentTables, stored: DataFrame, same_code: DataFrame, sums: Sums, industries: DataFrame) -> DataFrame:
+    """``stored`` rows, with new industry figures where merchants share a code with new sales (``same_code``)."""
+    ids = as_table(same_code, "merchants-to-compare")
+    if ids.isEmpty():
+        return stored
     rows = as_table(stored.join(ids, "merchant_id", "left_semi"), "dashboards-to-compare")
     t = t.replace(merchants=t.merchants.join(ids, "merchant_id", "left_semi"))
     totals = Sums(None, sums.hours.join(ids, "merchant_id", "left_semi"), None, None).totals()
@@ -182,4 +202,5 @@ def _compared_again(t: PaymentTables, stored: DataFrame, ids: DataFrame, sums: S
         txn_health=rows.select("merchant_id", "transaction_health.approval_rate"),
     )
     advice = dashboard.recommended(rules.recommendations(t, figures=figures))
-    return rows.drop("benchmarks", "recommendations").join(dashboard.benchmarked(bench), "merchant_id", "left").join(advice, "merchant_id", "left")
+    renewed = rows.drop("benchmarks", "recommendations").join(dashboard.benchmarked(bench), "merchant_id", "left").join(advice, "merchant_id", "left")
+    return stored.join(ids, "merchant_id", "left_anti").unionByName(renewed)
