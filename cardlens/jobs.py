@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import activity, alert_history as alert_runs, answers, base, campaigns, customers, filters, forecast, fraud, fraud_model
 from cardlens.operators import health, industry, lookups, ranking, rules, search, settlements, trends, velocity
 from cardlens.functions.lineage import full_path, work_folder
-from cardlens.plans import dashboard, reports
+from cardlens.plans import daily, dashboard, reports
 from cardlens.streaming import alerts as alert_stream, retention
 from cardlens.sources import ingest
 from cardlens.sources.tables import PaymentTables, load_tables
@@ -77,14 +77,35 @@ def monthly_health_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.monthly_health_scores(tables(spark, tables_dir))
 
 
-def health_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Health scores of every merchant for each period preset ending on a date."""
-    return health.health_by_period(tables(spark, tables_dir), as_of)
+def health_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: str | None = None) -> DataFrame:
+    """Health scores of every merchant for each period preset ending on a date;
+    ``days`` may name a folder of ``daily_sums``, read instead of the authorizations."""
+    stored = daily.stored_days(spark, days) if days else None
+    return health.health_by_period(tables(spark, tables_dir), as_of, stored)
 
 
-def transaction_health_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Approval and decline rates per merchant for each period preset."""
-    return health.transaction_health_by_period(tables(spark, tables_dir), as_of)
+def transaction_health_by_period(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: str | None = None
+) -> DataFrame:
+    """Approval and decline rates per merchant for each period preset; ``days`` as in ``health_by_period``."""
+    stored = daily.stored_days(spark, days) if days else None
+    return health.transaction_health_by_period(tables(spark, tables_dir), as_of, stored)
+
+
+def daily_sums(spark: SparkSession, tables_dir: str, days: str | None = None) -> DataFrame:
+    """Counts, volume and approximate customers per merchant and day, stored in the
+    folder ``days`` (by default one per input under the checkpoint folder)."""
+    target = days or output_folder(spark, "daily_sums", tables_dir)
+    stored = daily.store_days(tables(spark, tables_dir), target)
+    customers_seen = F.coalesce(F.hll_sketch_estimate("cards"), F.lit(0)).alias("customers")
+    return stored.select("merchant_id", "day", "n", "approved", "declined", "flagged", "volume", customers_seen)
+
+
+def activity_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: str | None = None) -> DataFrame:
+    """Authorizations, volume, approval rate and approximate customers per merchant and
+    period preset; ``days`` as in ``health_by_period``."""
+    stored = daily.stored_days(spark, days) if days else daily.daily_sums(tables(spark, tables_dir))
+    return daily.activity_by_period(stored, as_of)
 
 
 # Activity

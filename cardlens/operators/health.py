@@ -10,6 +10,7 @@ fact-sized shuffle is the authorization de-duplication.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,19 +177,19 @@ def monthly_health_scores(t: PaymentTables) -> DataFrame:
     )
 
 
-def _period_counts(facts: DataFrame, as_of: dt.date | str, measures: dict[str, F.Column]) -> DataFrame:
-    """Per merchant, each measure counted inside each preset, in one pass.
+def by_preset(rows: DataFrame, as_of: dt.date | str, measures: dict[str, Callable[[F.Column], F.Column]], time: str) -> DataFrame:
+    """``merchant_id, preset`` and each measure inside the preset, in one pass.
 
-    Instead of filtering the authorizations six times, every preset becomes a
-    conditional count of the same aggregation; the result is one row per
-    merchant carrying an array of ``(preset, measure...)`` structs.
+    A measure is an aggregate that takes the condition for a row to count.
+    Instead of filtering the rows six times, every preset becomes a
+    conditional aggregate; merchants without any row are left out.
     """
     aggs = []
     for preset in PRESETS:
-        inside = date_window(*period_bounds(preset, as_of))
-        for name, cond in measures.items():
-            aggs.append(F.count_if(inside & cond).alias(f"{name}__{preset}"))
-    per_merchant = facts.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(*aggs)
+        inside = date_window(*period_bounds(preset, as_of), time)
+        for name, measure in measures.items():
+            aggs.append(measure(inside).alias(f"{name}__{preset}"))
+    per_merchant = rows.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(*aggs)
     periods = F.array(
         *[
             F.struct(
@@ -201,14 +202,26 @@ def _period_counts(facts: DataFrame, as_of: dt.date | str, measures: dict[str, F
     return per_merchant.select("merchant_id", F.inline(periods))
 
 
-def health_by_period(t: PaymentTables, as_of: dt.date | str = "2025-12-31") -> DataFrame:
-    """Health scores of every merchant for each preset ending on ``as_of``."""
-    facts = base.auth_facts(t, ["auth_id", "merchant_id", "auth_status", "transaction_time"])
-    counts = _period_counts(
-        facts,
-        as_of,
-        {"n": F.lit(True), "approved": base.status_is("approved"), "flagged": F.col("events") > 0},
-    )
+def _counted(condition: F.Column) -> Callable[[F.Column], F.Column]:
+    return lambda inside: F.count_if(inside & condition)
+
+
+def _summed(column: str) -> Callable[[F.Column], F.Column]:
+    return lambda inside: F.sum(F.when(inside, F.col(column)).otherwise(0))
+
+
+def health_by_period(t: PaymentTables, as_of: dt.date | str = "2025-12-31", days: DataFrame | None = None) -> DataFrame:
+    """Health scores of every merchant for each preset ending on ``as_of``.
+
+    ``days`` may supply stored daily sums (:mod:`cardlens.plans.daily`); the
+    authorizations are then not read.
+    """
+    if days is not None:
+        counts = by_preset(days, as_of, {c: _summed(c) for c in ("n", "approved", "flagged")}, "day")
+    else:
+        facts = base.auth_facts(t, ["auth_id", "merchant_id", "auth_status", "transaction_time"])
+        conditions = {"n": F.lit(True), "approved": base.status_is("approved"), "flagged": F.col("events") > 0}
+        counts = by_preset(facts, as_of, {name: _counted(c) for name, c in conditions.items()}, "transaction_time")
     presets = F.array(*[F.lit(p) for p in PRESETS])
     grid = _merchant_ids(t).select("merchant_id", F.explode(presets).alias("preset"))
     joined = grid.join(counts, ["merchant_id", "preset"], "left")
@@ -217,14 +230,14 @@ def health_by_period(t: PaymentTables, as_of: dt.date | str = "2025-12-31") -> D
     )
 
 
-def transaction_health_by_period(t: PaymentTables, as_of: dt.date | str = "2025-12-31") -> DataFrame:
-    """Approval and decline rates per merchant for each preset with activity."""
-    ua = base.authorizations(t, ["merchant_id", "auth_status", "transaction_time"])
-    counts = _period_counts(
-        ua,
-        as_of,
-        {"n": F.lit(True), "approved": base.status_is("approved"), "declined": base.status_is("declined")},
-    )
+def transaction_health_by_period(t: PaymentTables, as_of: dt.date | str = "2025-12-31", days: DataFrame | None = None) -> DataFrame:
+    """Approval and decline rates per merchant for each preset with activity; ``days`` as in :func:`health_by_period`."""
+    if days is not None:
+        counts = by_preset(days, as_of, {c: _summed(c) for c in ("n", "approved", "declined")}, "day")
+    else:
+        ua = base.authorizations(t, ["merchant_id", "auth_status", "transaction_time"])
+        conditions = {"n": F.lit(True), "approved": base.status_is("approved"), "declined": base.status_is("declined")}
+        counts = by_preset(ua, as_of, {name: _counted(c) for name, c in conditions.items()}, "transaction_time")
     return counts.where(F.col("n") > 0).select(
         "merchant_id",
         "preset",

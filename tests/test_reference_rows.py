@@ -19,6 +19,8 @@ def fixed_columns(name, df):
     if name == "monthly_merchant_reports":
         paid = F.aggregate("payouts", F.lit(0).cast("decimal(28,2)"), lambda total, p: (total + p["payout"]).cast("decimal(28,2)"))
         return df.withColumns({"currencies": F.size("payouts"), "payout": paid}).drop("payouts")
+    if name == "daily_sums":
+        return df.drop("customers")
     drop = {"text", "message"}
     return df.select(*[c for c in df.columns if c not in drop])
 
