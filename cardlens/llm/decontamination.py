@@ -10,9 +10,9 @@ there must equal the window exactly.
 
 Only DataFrame functions are used. Words are runs of letters, digits and
 non-ASCII characters, compared after lower-casing A-Z. Null and empty texts
-have no words. Items without an id count for hits but not as items. Hits are
-reported by document id, so there a repeated id is one document;
-``drop_contaminated`` looks at every text, also those that share an id or have none.
+have no words. Items without an id count for hits but not as items. Rows that
+are equal in id and text are one document; different texts that share an id, or
+have none, each get a row.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardlens.functions.lineage import as_table
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
+from cardlens.llm.tables import broadcast_if_small, for_each_document, with_keys
 
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -72,7 +72,10 @@ def _rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``n_hit`` (words inside any occurring window) and ``items`` (ids, sorted as strings)."""
-    docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "id")
+    return for_each_document(docs, id_col, text, lambda own: _hits(own, items, width))
+
+
+def _hits(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     windows = as_table(windows_of(items, width), "benchmark-windows")
     rarest = as_table(_rarest_words(docs, windows), "rarest-words")
 
@@ -98,12 +101,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, id_col: s
     which = occurring.select("id", "words").distinct().join(windows, "words").groupBy("id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     hits = hit.join(which, hit["id"].eqNullSafe(which["id"])).select(hit["id"].alias("_id"), "n_hit", "items")
     return found.where("words is null").join(hits, F.col("id").eqNullSafe(F.col("_id")), "left").select(
-        F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark window."""
     keyed = with_keys(docs, id_col, text)
-    hit = as_table(benchmark_hits(keyed, items, width, "_key", text).where("n_hit > 0").select(F.col("_key").alias("_hit")), "contaminated")
+    hit = as_table(_hits(keyed.select(F.col("_key").alias("id"), F.col(text).alias("text")), items, width).where("n_hit > 0").select(F.col("id").alias("_hit")), "contaminated")
     return keyed.join(broadcast_if_small(hit), F.col("_key") == F.col("_hit"), "left_anti").select(*docs.columns)

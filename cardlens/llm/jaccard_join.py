@@ -20,9 +20,9 @@ blocks that such links have not put together yet are compared with each other,
 so a group of any size is spread over many tasks of a bounded size.
 
 Links are reported as connected components. Null and empty texts have no
-shingles and no links. Groups are reported by id, so there a repeated id is one
-document; ``drop_similar`` compares every text, also those that share an id or
-have none.
+shingles and no links. Rows that are equal in id and text are one document;
+different texts that share an id, or have none, are different documents, and a
+null id is the largest.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from cardlens.functions.lineage import as_table
 from cardlens.llm.components import components
 from cardlens.llm.repeats import _groups, without_copies
-from cardlens.llm.tables import broadcast_if_small, one_row_per_id, with_keys
+from cardlens.llm.tables import broadcast_if_small, for_each_document, with_keys
 from cardlens.llm.tokens import BYTE_VALUES, LOWER, Sums, chunks, mix, rows_of, words
 
 REGION_DOCS = 5000
@@ -287,7 +287,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     Two documents are linked when their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
     """
-    docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
+    return for_each_document(docs, id_col, text, lambda own: _groups_of(own, width, percent), ("component_id",), nulls_last=True)
+
+
+def _groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     single, copies = without_copies(docs)
     sets = as_table(_signatures(single, width, percent), "shingle-sets")
     places = as_table(_placements(sets, percent), "placements")
@@ -315,12 +318,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     groups = as_table(components(links).select(F.col("id").alias("_id"), "component"), "components")
     known = sets.select("id", "n").join(broadcast_if_small(groups), F.col("id") == F.col("_id"), "left").select("id", "n", F.coalesce("component", "id").alias("component"))
     later = known.join(copies, F.col("id") == F.col("first")).select(F.col("_copy").alias("id"), "n", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("_copy")).alias("component"))
-    return known.unionByName(later).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+    return known.unionByName(later).select("id", F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of linked ones."""
     keyed = with_keys(docs, id_col, text, nulls_last=True)
-    groups = similar_groups(keyed, width, percent, "_key", text)
-    dropped = as_table(groups.where(F.col("component_id") != F.col("_key")).select(F.col("_key").alias("_dropped")), "similar-documents")
+    groups = _groups_of(keyed.select(F.col("_key").alias("id"), F.coalesce(text, F.lit("")).alias("text")), width, percent)
+    dropped = as_table(groups.where("component_id != id").select(F.col("id").alias("_dropped")), "similar-documents")
     return keyed.join(broadcast_if_small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(*docs.columns)

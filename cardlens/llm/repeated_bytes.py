@@ -8,18 +8,20 @@ then by place; a suffix then has a long enough factor exactly if the one before
 it is equal.
 
 Later copies go and the first stays. Matches never cross documents; null and
-empty texts have no bytes and nothing to remove; a repeated id is one document.
+empty texts have no bytes and nothing to remove.
+Rows that are equal in id and text are one document. Different texts that share
+an id, or have none, are different documents; those without an id come first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cardlens.llm.repeats import byte_tokens, covered, suffix_ranks, with_repeats
-from cardlens.llm.tables import one_row_per_id
+from cardlens.llm.tables import for_each_document
 from cardlens.llm.tokens import BYTE_VALUES
 
 BYTES_IN_ORDER = np.sort(BYTE_VALUES)
@@ -38,9 +40,12 @@ def has_previous_factor(values: np.ndarray, start: np.ndarray, ids: np.ndarray,
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay."""
-    docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
+    return for_each_document(docs, id_col, text, lambda own: _without_repeats(own, length))
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
     marked = with_repeats(docs, byte_tokens, length, length * 3 // 8, has_previous_factor, same_document=True)
-    schema = StructType([StructField(id_col, docs.schema["id"].dataType), *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")], StructField("kept", BinaryType())])
+    schema = StructType([StructField("id", docs.schema["id"].dataType), *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")], StructField("kept", BinaryType())])
 
     def run(batches):
         for batch in batches:

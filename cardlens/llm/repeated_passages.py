@@ -7,19 +7,20 @@ numbered by content. A number that occurs several times is a repeated passage,
 and all its windows but those of the first document are later copies.
 
 Words are runs without ASCII white space, compared unchanged. A passage that
-repeats only within one document stays. Null and empty texts have no words; a
-repeated id is one document.
+repeats only within one document stays. Null and empty texts have no words.
+Rows that are equal in id and text are one document. Different texts that share
+an id, or have none, are different documents; those without an id come first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cardlens.llm.repeats import covered, suffix_ranks, with_repeats, word_tokens
-from cardlens.llm.tables import one_row_per_id
+from cardlens.llm.tables import for_each_document
 
 
 def in_earlier_document(values: np.ndarray, start: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -33,9 +34,12 @@ def in_earlier_document(values: np.ndarray, start: np.ndarray, ids: np.ndarray,
 
 def remove_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed`` and ``kept``, the words that stay, joined by spaces."""
-    docs = one_row_per_id(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "id")
+    return for_each_document(docs, id_col, text, lambda own: _without_passages(own, length))
+
+
+def _without_passages(docs: DataFrame, length: int) -> DataFrame:
     marked = with_repeats(docs, word_tokens, length, length * 3 // 5, in_earlier_document, same_document=False)
-    schema = StructType([StructField(id_col, docs.schema["id"].dataType), StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
+    schema = StructType([StructField("id", docs.schema["id"].dataType), StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
 
     def run(batches):
         for batch in batches:

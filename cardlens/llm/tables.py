@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.functions.lineage import as_table
@@ -20,18 +22,9 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def one_row_per_id(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` with repeated ids reduced to one row each.
-
-    Ids are normally unique, which a count over the id column alone confirms;
-    ``docs`` is then returned unchanged. Otherwise the smallest row of each id
-    stays (null counts as an id of its own).
-    """
-    if not docs.groupBy(id_col).count().where("count > 1").limit(1).take(1):
-        return docs
-    rest = [c for c in docs.columns if c != id_col]
-    smallest = docs.groupBy(id_col).agg(F.min(F.struct(*[docs[c] for c in rest])).alias("_row"))
-    return smallest.select(*[F.col(id_col) if c == id_col else F.col("_row")[c].alias(c) for c in docs.columns])
+def has_own_ids(docs: DataFrame, id_col: str) -> bool:
+    """Whether every row has an id that no other row has; this counts the id column alone."""
+    return not docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).limit(1).take(1)
 
 
 def with_keys(docs: DataFrame, id_col: str, text: str, nulls_last: bool = False) -> DataFrame:
@@ -43,7 +36,7 @@ def with_keys(docs: DataFrame, id_col: str, text: str, nulls_last: bool = False)
     null, which a count over the id column alone confirms, are the keys
     themselves. Otherwise documents are sorted by id and numbered.
     """
-    if not docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).limit(1).take(1):
+    if has_own_ids(docs, id_col):
         return docs.withColumn("_key", F.col(id_col))
     # Stored before they are dealt out, so that a task that runs again sees the same places.
     placed = as_table(docs.withColumn("_place", F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())), "placed-documents")
@@ -54,3 +47,23 @@ def with_keys(docs: DataFrame, id_col: str, text: str, nulls_last: bool = False)
     dealt = single.repartitionByRange(*order).sortWithinPartitions(*order)
     columns = [F.col(c) if c in (id_col, text) else F.col("_row")[c].alias(c) for c in docs.columns]
     return as_table(dealt.select(*columns, F.monotonically_increasing_id().alias("_key")), "documents-with-keys")
+
+
+def for_each_document(
+    docs: DataFrame, id_col: str, text: str, operator: Callable[[DataFrame], DataFrame], refers: tuple[str, ...] = (), nulls_last: bool = False
+) -> DataFrame:
+    """Result of ``operator`` on documents (``id``, ``text``), for operators that tell documents apart by id.
+
+    Documents that share an id, or have none, go in under keys of their own
+    (see :func:`with_keys`). In the result, their ids stand in ``id_col`` and in
+    the columns ``refers``, which name other documents. Null texts go in as empty ones.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    if has_own_ids(docs, "id"):
+        return operator(docs).withColumnRenamed("id", id_col)
+    keyed = with_keys(docs, "id", "text", nulls_last)
+    result = operator(keyed.select(F.col("_key").alias("id"), "text"))
+    for column in ("id", *refers):
+        names = keyed.select(F.col("_key").alias(column), F.col("id").alias("_name"))
+        result = result.join(names, column).select(*[F.col("_name").alias(c) if c == column else F.col(c) for c in result.columns])
+    return result.withColumnRenamed("id", id_col)
