@@ -63,6 +63,17 @@ def test_stream_matches_batch_after_restart(spark, data_root, tmp_path):
     assert _same(stream.current_result(spark, state, more.merchants, "merchant_alerts"), rules.merchant_alerts(more))
 
 
+def test_each_id_is_stored_once(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    t = load_tables(spark, str(folder))
+    paths = [stream.table_files(spark, str(folder), name) for name in ("authorization_transactions", "fraud_events")]
+    q = stream.start_alert_stream(spark, *paths, t.merchants, str(tmp_path / "state"), str(tmp_path / "ckpt"), {"availableNow": True})
+    q.awaitTermination()
+    updated = [op["numRowsUpdated"] for op in q.lastProgress["stateOperators"]]
+    ids = t.auths.select("auth_id").union(t.frauds.where("auth_id is not null").select("auth_id")).distinct().count()
+    assert sorted(updated) == sorted([ids, t.frauds.count()])
+
+
 def test_replayed_batch_changes_nothing(spark, data_root, tmp_path):
     t = load_tables(spark, str(data_root / "sf0.001"))
     state = str(tmp_path / "state")
