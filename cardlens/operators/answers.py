@@ -57,7 +57,7 @@ def merchant_figures(t: PaymentTables, asking: DataFrame) -> DataFrame:
     market = industry.industry_sums(t)
     t = t.replace(auths=t.auths.join(asking, "merchant_id", "left_semi"))
     if not t.auths_unique:
-        t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
+        t = t.replace(auths=as_table(base.authorizations(t), "unique_auths"), auths_unique=True)
     totals = share(base.merchant_totals(base.auth_facts(t)))
     cards = share(customers.customer_totals(t))
     segments = customers.segment_shares(t, customers.customer_segments(t, cards=cards))

@@ -36,19 +36,20 @@ def status_is(value: str) -> Column:
     return F.lower(F.col("auth_status")) == F.lit(value)
 
 
-def unique_auths(auths: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def unique_auths(auths: DataFrame, columns: list[str] | None = None, parts: int | None = None) -> DataFrame:
     """One row per ``auth_id`` (copies of a re-delivered authorization are identical).
 
     Because copies are equal in every column, a hash ``distinct`` over the
     selected columns is exact.  Repartitioning on ``auth_id`` first makes that
     single exchange satisfy both the distinct and later joins on ``auth_id``,
     and avoids the sort-based ``first()`` aggregation that a keyed
-    ``dropDuplicates`` plans for string columns.
+    ``dropDuplicates`` plans for string columns.  ``parts`` is the number of
+    partitions: a task holds its rows in memory, so it should grow with the input.
     """
     cols = list(columns or AUTH_COLUMNS)
     if "auth_id" not in cols:
         cols = ["auth_id", *cols]
-    return auths.select(*cols).repartition("auth_id").distinct()
+    return auths.select(*cols).repartition(*([parts] if parts else []), "auth_id").distinct()
 
 
 def authorizations(t: PaymentTables, columns: list[str] | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def authorizations(t: PaymentTables, columns: list[str] | None = None) -> DataFr
     if t.auths_unique:
         cols = list(columns or AUTH_COLUMNS)
         return t.auths.select(*(cols if "auth_id" in cols else ["auth_id", *cols]))
-    return unique_auths(t.auths, columns)
+    return unique_auths(t.auths, columns, t.auth_parts)
 
 
 def with_unique_auths(t: PaymentTables) -> PaymentTables:
@@ -65,7 +66,7 @@ def with_unique_auths(t: PaymentTables) -> PaymentTables:
     ``auth_id`` exchange, which Spark computes once and reuses."""
     if t.auths_unique:
         return t
-    return t.replace(auths=unique_auths(t.auths), auths_unique=True)
+    return t.replace(auths=unique_auths(t.auths, parts=t.auth_parts), auths_unique=True)
 
 
 def fraud_counts(frauds: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def sections(
     in the rules built on them.
     """
     if compat and not t.auths_unique:
-        t = t.replace(auths=as_table(base.unique_auths(t.auths), "unique_auths"), auths_unique=True)
+        t = t.replace(auths=as_table(base.authorizations(t), "unique_auths"), auths_unique=True)
     sums = sums or add_up(t)
     totals = share(sums.totals())
     hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)

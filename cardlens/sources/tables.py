@@ -9,6 +9,7 @@ declared types (keeping filter pushdown and column pruning intact).
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlens.functions.lineage import path_exists
+from cardlens.session import input_size
 from cardlens.sources.schemas import TABLES
 
 
@@ -26,6 +28,19 @@ from cardlens.sources.schemas import TABLES
 DATE_PARTITION = "transaction_month"
 
 
+# Stored bytes of authorizations for each partition in which they are de-duplicated: some
+# 800,000 rows, which need a few hundred MB of a task's memory. Up to FEW_PARTS partitions,
+# Spark's own choice keeps tasks as small.
+BYTES_PER_PART = 16 << 20
+FEW_PARTS = 8
+
+
+def parts_for(size: int) -> int | None:
+    """Number of partitions for ``size`` stored bytes of authorizations; None leaves it to Spark."""
+    parts = math.ceil(size / BYTES_PER_PART)
+    return parts if parts > FEW_PARTS else None
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order with declared types
     (plus the date partition column when the files are partitioned by it)."""
@@ -97,6 +112,7 @@ class PaymentTables:
         blocked: DataFrame | None = None,
         auths_unique: bool = False,
         loader: Callable[[str], DataFrame | None] | None = None,
+        auth_parts: int | None = None,
     ):
         given = dict(
             merchants=merchants,
@@ -113,6 +129,8 @@ class PaymentTables:
         # after :func:`cardlens.operators.base.with_unique_auths`), so operators
         # skip their own de-duplication and share the caller's.
         self.auths_unique = auths_unique
+        # Partitions for de-duplicating ``auths``, in step with their stored size.
+        self.auth_parts = auth_parts
 
     def _get(self, member: str) -> DataFrame | None:
         if member not in self._frames and self._loader is not None:
@@ -129,7 +147,8 @@ class PaymentTables:
 
     def replace(self, **changes) -> PaymentTables:
         """A copy with the given members (or ``auths_unique``) replaced."""
-        out = PaymentTables(auths_unique=changes.pop("auths_unique", self.auths_unique), loader=self._loader)
+        unique = changes.pop("auths_unique", self.auths_unique)
+        out = PaymentTables(auths_unique=unique, loader=self._loader, auth_parts=self.auth_parts)
         out._frames = {**self._frames, **changes}
         return out
 
@@ -161,4 +180,6 @@ def load_tables(
             return None
         return read_table(spark, location, name, fmt, options)
 
-    return PaymentTables(loader=read, auths_unique=deduplicated)
+    auths = os.path.join(location, f"authorization_transactions.{fmt}")
+    parts = parts_for(input_size(spark, auths)) if fmt != "jdbc" and path_exists(spark, auths) else None
+    return PaymentTables(loader=read, auths_unique=deduplicated, auth_parts=parts)
