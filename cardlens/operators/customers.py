@@ -32,10 +32,21 @@ from cardlens.sources.tables import PaymentTables
 # Share of a merchant's customers assumed active on each weekday, Monday to Sunday.
 WEEKDAY_WEIGHTS = ("0.12", "0.15", "0.18", "0.17", "0.22", "0.31", "0.28")
 
+# Size of sketches of distinct cards, as a power of two.
+SKETCH_BITS = 14
+
 # Labelled segment rows: (position, label, count column).
 SEGMENTS = ((1, "High Spenders", "high_spender"), (2, "Regular", "regular"), (3, "One-time", "one_time"))
 
 
+def about_distinct(column: str) -> F.Column:
+    """Approximate number of distinct values, with a standard error below one percent.
+
+    A sketch of few values takes a few bytes, so a task can keep one for each of many merchants.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0))
+
+
 def customer_totals(t: PaymentTables) -> DataFrame:
     """``merchant_id, card_number_masked, txn_count, spend_sum, spend_n, mean_spend``.
 
@@ -149,11 +160,11 @@ def repeat_analysis(t: PaymentTables, approximate: bool = False, cards: DataFram
 
     The null-card customer counts in both rates but not in
     ``total_customers``.  With ``approximate=True`` the distinct-card count
-    comes from a HyperLogLog++ sketch (relative error about 1%).
+    comes from HyperLogLog sketches (relative error about 1%).
     """
     c = cards if cards is not None else customer_totals(t)
     distinct_cards = (
-        F.approx_count_distinct("card_number_masked", 0.01) if approximate else F.count("card_number_masked")
+        about_distinct("card_number_masked") if approximate else F.count("card_number_masked")
     )
     agg = c.groupBy("merchant_id").agg(
         F.count("*").alias("customers"),
@@ -213,7 +224,7 @@ def _weekday_customers(t: PaymentTables, approximate: bool) -> DataFrame:
     exactly = [F.count_if(F.col("days").bitwiseAND(F.lit(1 << d)) > 0) for d in range(7)]
     if not approximate:
         return cards.groupBy("merchant_id").agg(F.count("*").alias("total"), F.array(*exactly).alias("active"))
-    sketched = visits.groupBy("merchant_id", "bit").agg(F.approx_count_distinct("card_number_masked", 0.01).alias("n"))
+    sketched = visits.groupBy("merchant_id", "bit").agg(about_distinct("card_number_masked").alias("n"))
     by_day = [F.max(F.when(F.col("bit") == 1 << d, F.col("n"))) for d in range(7)]
     active = sketched.groupBy("merchant_id").agg(F.array(*by_day).alias("active"))
     return cards.groupBy("merchant_id").agg(F.count("*").alias("total")).join(active, "merchant_id")
@@ -225,7 +236,7 @@ def weekly_activity(t: PaymentTables, approximate: bool = False) -> DataFrame:
     The estimate is the merchant's distinct cards times a fixed weekday
     share; the observation counts distinct cards active on that weekday.
     Both come from one pass over the authorizations. With ``approximate=True``
-    the observation comes from HyperLogLog++ sketches instead.
+    the observation comes from HyperLogLog sketches instead.
     """
     days = F.array(
         *[F.struct(F.lit(i + 1).alias("day"), F.lit(Decimal(w)).alias("weight")) for i, w in enumerate(WEEKDAY_WEIGHTS)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cardlens.operators import base
+from cardlens.operators import base, customers
 from cardlens.sources.tables import BYTES_PER_PART, FEW_PARTS, PaymentTables, parts_for
 
 
@@ -14,3 +14,12 @@ def test_deduplication_has_more_partitions_for_more_data(spark):
     unique = base.authorizations(t.replace(merchants=rows), ["merchant_id"])
     assert unique.rdd.getNumPartitions() == 3 * FEW_PARTS
     assert unique.count() == 300
+
+
+def test_sketches_of_few_cards_are_small_and_exact(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 15, 1).otherwise(2).alias("merchant"), F.col("id").cast("string").alias("card"))
+    found = {r.merchant: r.n for r in rows.groupBy("merchant").agg(customers.about_distinct("card").alias("n")).collect()}
+    assert found[1] == 15
+    assert abs(found[2] - 19_985) < 0.05 * 19_985
+    sketch = rows.where("merchant = 1").agg(F.length(F.hll_sketch_agg("card", customers.SKETCH_BITS)).alias("size")).first()
+    assert sketch.size < 200
