@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cardlens.operators import base, customers
+from cardlens.operators import base, customers, fraud_model
 from cardlens.sources.tables import BYTES_PER_PART, FEW_PARTS, PaymentTables, parts_for
 
 
@@ -23,3 +23,11 @@ def test_sketches_of_few_cards_are_small_and_exact(spark):
     assert abs(found[2] - 19_985) < 0.05 * 19_985
     sketch = rows.where("merchant = 1").agg(F.length(F.hll_sketch_agg("card", customers.SKETCH_BITS)).alias("size")).first()
     assert sketch.size < 200
+
+
+def test_training_rows_are_dealt_out(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    dealt = fraud_model.in_small_parts(rows, 100)
+    assert dealt.rdd.getNumPartitions() == 10
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert fraud_model.in_small_parts(rows, 1000).rdd.getNumPartitions() == 1
