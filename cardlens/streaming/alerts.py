@@ -104,6 +104,12 @@ def changes(auths: DataFrame, frauds: DataFrame) -> DataFrame:
     return seen.unionByName(events, allowMissingColumns=True)
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Change rows with ``times``, how often each occurs. Only ids with an event are needed
+    one by one, so the other authorizations of a merchant become a few rows."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+
+
 # Slots that the micro-batches write in turn. Only the last batch can be replayed, and
 # it needs the one before it; the third keeps a snapshot readable while it is replaced.
 KEPT_BATCHES = 3
@@ -153,7 +159,7 @@ def process_batch(
     p = {name: os.path.join(state_dir, name) for name in ("totals", "types", "top", "waiting", *OUTPUTS)}
     # The batch feeds several writes; persisting it runs the keyed streaming
     # operators once per micro-batch instead of once per write.
-    batch = batch.persist()
+    batch = counted(batch).persist()
     try:
         _fold(spark, batch, batch_id, merchants, p, thresholds)
     finally:
@@ -162,8 +168,6 @@ def process_batch(
 
 def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataFrame, p: dict, thresholds) -> None:
     ids, events = batch.where(F.col("_kind") == "id"), batch.where(F.col("_kind") == "event")
-    new_auths = ids.where("is_new").select("merchant_id", "auth_status")
-    flags = ids.where(F.col("is_flagged") & F.col("merchant_id").isNotNull())
     # Events wait until their authorization arrives, which its id row then tells.
     open_events = _written(spark, p["waiting"], WAITING_SCHEMA, batch_id - 1).unionByName(
         events.where(F.col("auth_id").isNotNull()).select(*EVENT_COLUMNS)
@@ -172,14 +176,16 @@ def _fold(spark: SparkSession, batch: DataFrame, batch_id: int, merchants: DataF
     matches = open_events.join(known, "auth_id")
     _write(open_events.join(known, "auth_id", "left_anti"), p["waiting"], batch_id)
 
+    measures = {
+        "n": F.col("is_new"),
+        "approved": F.col("is_new") & base.status_is("approved"),
+        "declined": F.col("is_new") & base.status_is("declined"),
+        "flagged": F.col("is_flagged"),
+    }
     delta = (
-        base.merchant_totals(new_auths)
-        .select("merchant_id", "n", "approved", "declined", F.lit(0).cast("long").alias("flagged"))
-        .unionByName(
-            flags.groupBy("merchant_id")
-            .agg(F.count("*").alias("flagged"))
-            .select("merchant_id", *[F.lit(0).cast("long").alias(c) for c in ("n", "approved", "declined")], "flagged")
-        )
+        ids.where(F.col("merchant_id").isNotNull() & (F.col("is_new") | F.col("is_flagged")))
+        .groupBy("merchant_id")
+        .agg(*[F.sum(F.when(which, F.col("times")).otherwise(0)).alias(name) for name, which in measures.items()])
     )
     totals = (
         _written(spark, p["totals"], TOTALS_SCHEMA, batch_id - 1)

@@ -86,3 +86,12 @@ def test_replayed_batch_changes_nothing(spark, data_root, tmp_path):
     assert first == again
     assert _same(stream.latest_snapshot(spark, state, "notifications"), rules.notifications(t))
     assert _same(stream.latest_snapshot(spark, state, "fraud_alerts"), fraud.fraud_alerts(t))
+
+
+def test_a_batch_keeps_few_rows_of_authorizations_without_events(spark, data_root):
+    t = load_tables(spark, str(data_root / "sf0.001"))
+    changes = stream.changes(t.auths, t.frauds)
+    kept = stream.counted(changes)
+    plain = "_kind = 'id' and auth_id is null"
+    assert kept.where(plain).count() <= 12 * t.auths.select("merchant_id").distinct().count()
+    assert kept.agg(F.sum("times")).first()[0] == changes.count()
