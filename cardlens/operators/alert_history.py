@@ -36,14 +36,17 @@ def alert_history(t: PaymentTables, thresholds: Thresholds = DEFAULT) -> DataFra
     """
     facts = base.auth_facts(t, ["auth_id", "merchant_id", "auth_status", "transaction_time"])
     timed = facts.where(F.col("merchant_id").isNotNull() & F.col("transaction_time").isNotNull())
-    daily = timed.groupBy("merchant_id", F.to_date("transaction_time").alias("date")).agg(
+    dated = timed.select("merchant_id", F.to_date("transaction_time").alias("date"), "auth_status", "events")
+    daily = base.dealt_by(t, dated, "merchant_id", "date").groupBy("merchant_id", "date").agg(
         F.count("*").alias("n"), F.count_if(base.status_is("declined")).alias("declined"), F.count_if(F.col("events") > 0).alias("flagged")
     )
     steps = F.array(
         F.struct("date", *COUNTS),
         F.struct(F.date_add("date", _window_days()).alias("date"), *[(-F.col(c)).alias(c) for c in COUNTS]),
     )
-    changes = daily.select("merchant_id", F.inline(steps)).groupBy("merchant_id", "date").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    # At most two rows for each day of a merchant, so all of a merchant's can be in one partition from here on.
+    stepped = base.dealt_by(t, daily.select("merchant_id", F.inline(steps)), "merchant_id")
+    changes = stepped.groupBy("merchant_id", "date").agg(*[F.sum(c).alias(c) for c in COUNTS])
     by_day = Window.partitionBy("merchant_id").orderBy("date")
     # The last date is one row.
     last = F.broadcast(t.auths.agg(F.to_date(F.max("transaction_time")).alias("last")).withColumn("_one", F.lit(1)))

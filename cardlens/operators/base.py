@@ -69,6 +69,15 @@ def with_unique_auths(t: PaymentTables) -> PaymentTables:
     return t.replace(auths=unique_auths(t.auths, parts=t.auth_parts), auths_unique=True)
 
 
+def dealt_by(t: PaymentTables, rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with equal ``keys`` together, in as many partitions as the authorizations are de-duplicated in.
+
+    For groups that are nearly as many as the authorizations, such as merchants' days:
+    adding them up before the shuffle saves little, and a task holds its groups in memory.
+    """
+    return rows.repartition(t.auth_parts, *keys) if t.auth_parts else rows
+
+
 def fraud_counts(frauds: DataFrame) -> DataFrame:
     """``auth_id, events``: number of fraud events naming each authorization id."""
     return frauds.where(F.col("auth_id").isNotNull()).groupBy("auth_id").agg(F.count("*").alias("events"))

@@ -1,9 +1,13 @@
 """Tasks stay small however much data there is."""
 
+import datetime as dt
+import re
+
 from pyspark.sql import functions as F
 
-from cardlens.operators import base, customers, fraud_model
+from cardlens.operators import alert_history, base, customers, fraud_model
 from cardlens.sources.tables import BYTES_PER_PART, FEW_PARTS, PaymentTables, parts_for
+from tables import T0, auth, merchant, tables
 
 
 def test_deduplication_has_more_partitions_for_more_data(spark):
@@ -31,3 +35,15 @@ def test_training_rows_are_dealt_out(spark):
     assert dealt.rdd.getNumPartitions() == 10
     assert sorted(r.id for r in dealt.collect()) == list(range(1000))
     assert fraud_model.in_small_parts(rows, 1000).rdd.getNumPartitions() == 1
+
+
+def test_alert_history_spreads_merchants_days(spark):
+    days = [T0 + dt.timedelta(days=d) for d in range(40)]
+    auths = [auth(f"A{m}-{d}", m, status="DECLINED" if d % 3 else "APPROVED", time=day) for m in (1, 2) for d, day in enumerate(days)]
+    few = tables(spark, [merchant(1), merchant(2)], auths)
+    many = PaymentTables(merchants=few.merchants, auths=few.auths, frauds=few.frauds, auth_parts=3 * FEW_PARTS)
+    found = alert_history.alert_history(many)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_merchant = re.findall(r"hashpartitioning\(merchant_id#\d+L, (?:date#\d+, )?(\d+)\)", plan)
+    assert by_merchant.count(str(3 * FEW_PARTS)) >= 2
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, alert_history.alert_history(few).collect()))
