@@ -130,7 +130,9 @@ def stored_batches(spark: SparkSession, path: str) -> list[int]:
 def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
     """The rows that batch ``batch_id`` wrote to ``path``; none if it wrote nothing."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        # Made by Spark alone: an empty list would start Python workers in every first micro-batch.
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in _with_batch(schema)]
+        return spark.range(0).select(*nothing).drop("batch_id", "slot")
     stored = spark.read.schema(_with_batch(schema)).parquet(path)
     own = (F.col("slot") == batch_id % KEPT_BATCHES) & (F.col("batch_id") == batch_id)
     return stored.where(own).drop("batch_id", "slot")

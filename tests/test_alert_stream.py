@@ -95,3 +95,10 @@ def test_a_batch_keeps_few_rows_of_authorizations_without_events(spark, data_roo
     plain = "_kind = 'id' and auth_id is null"
     assert kept.where(plain).count() <= 12 * t.auths.select("merchant_id").distinct().count()
     assert kept.agg(F.sum("times")).first()[0] == changes.count()
+
+
+def test_first_batch_starts_from_empty_tables_without_python(spark, tmp_path):
+    none = stream._written(spark, str(tmp_path / "missing"), stream.TOP_SCHEMA, -1)
+    assert none.dtypes == spark.createDataFrame([], stream.TOP_SCHEMA).dtypes
+    assert none.count() == 0
+    assert "RDD" not in none._jdf.queryExecution().toString()
