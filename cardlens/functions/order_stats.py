@@ -25,13 +25,16 @@ from cardlens.functions.lineage import cut
 _GROUP = "_group"
 
 
-def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: DataFrame, partitions: int | None = None) -> DataFrame:
+def kth_smallest(
+    values: DataFrame, keys: list[str], value: str, positions: DataFrame, partitions: int | None = None, upto: str | None = None
+) -> DataFrame:
     """The value at zero-based ascending position ``k`` of each group.
 
     ``values`` holds ``keys`` and ``value`` (nulls are ignored); ``positions``
     holds ``keys`` and ``k``.  Returns ``keys`` and ``kth``; a group whose
     ``k`` is outside ``[0, count)`` gets no row.  With no ``keys`` the whole
-    input is one group and ``positions`` has a single row.
+    input is one group and ``positions`` has a single row.  ``upto`` names an
+    additional column: how many values of the group are not above ``kth``.
     """
     if not keys:
         values = values.withColumn(_GROUP, F.lit(0))
@@ -55,14 +58,14 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, positions: Data
     target = (
         chunks.join(positions.select(*keys, "k"), keys)
         .where((F.col("k") >= start) & (F.col("k") < F.col("_end")))
-        .select(*keys, "_pid", (F.col("k") - start).alias("_local"))
+        .select(*keys, "_pid", start.alias("_start"), (F.col("k") - start).alias("_local"))
     )
     within = Window.partitionBy(*keys, "_pid").orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
         ranged.join(target, [*keys, "_pid"])
         .withColumn("_upto", F.sum("_times").over(within))
         .where((F.col("_local") < F.col("_upto")) & (F.col("_local") >= F.col("_upto") - F.col("_times")))
-        .select(*keys, F.col(value).alias("kth"))
+        .select(*keys, F.col(value).alias("kth"), *([(F.col("_start") + F.col("_upto")).alias(upto)] if upto else []))
     )
     return picked.drop(_GROUP) if keys == [_GROUP] else picked
 

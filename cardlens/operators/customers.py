@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import exact
@@ -32,6 +32,9 @@ from cardlens.sources.tables import PaymentTables
 # Share of a merchant's customers assumed active on each weekday, Monday to Sunday.
 WEEKDAY_WEIGHTS = ("0.12", "0.15", "0.18", "0.17", "0.22", "0.31", "0.28")
 
+# Customers of one merchant that a single task may sort by their mean spend.
+SORTED_AT_ONCE = 100_000
+
 # Size of sketches of distinct cards, as a power of two.
 SKETCH_BITS = 14
 
@@ -101,6 +104,42 @@ def approximate_platform_cutoff(cards: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
+def customer_counts(cards: DataFrame, approximate: bool = False) -> DataFrame:
+    """Per merchant: all ``customers``, those of each kind, and ``priced`` ones, whose mean spend is known.
+
+    ``total_customers`` are the distinct cards, counted exactly or approximately.
+    """
+    distinct_cards = about_distinct("card_number_masked") if approximate else F.count("card_number_masked")
+    return cards.groupBy("merchant_id").agg(
+        F.count("*").alias("customers"),
+        distinct_cards.alias("total_customers"),
+        F.count_if(F.col("txn_count") == 1).alias("one_time"),
+        F.count_if(F.col("txn_count") > 1).alias("repeat"),
+        F.count_if(F.col("txn_count").between(2, 10)).alias("regular"),
+        F.count("mean_spend").alias("priced"),
+    )
+
+
+def _merchant_segments(cards: DataFrame, counts: DataFrame) -> DataFrame:
+    """Segments with a cutoff per merchant; no customer is compared with it, as the rank at its position
+    tells how many spend more. Only merchants of more than SORTED_AT_ONCE customers are split to be sorted."""
+    counts = counts.withColumn("k", upper_quartile_position("priced"))
+    priced = cards.where(F.col("mean_spend").isNotNull()).select("merchant_id", "mean_spend")
+    large = counts.where(F.col("priced") > SORTED_AT_ONCE).select("merchant_id", "priced", "k")
+    split = None
+    if not large.isEmpty():
+        # Each stands for many customers, so there are few of them.
+        ids = F.broadcast(large.select("merchant_id"))
+        cutoffs = kth_smallest(priced.join(ids, "merchant_id", "left_semi"), ["merchant_id"], "mean_spend", large, upto="not_above")
+        split = large.join(cutoffs, "merchant_id").select("merchant_id", (F.col("priced") - F.col("not_above")).alias("above"))
+        priced = priced.join(ids, "merchant_id", "left_anti")
+    downward = Window.partitionBy("merchant_id").orderBy(F.col("mean_spend").desc())
+    ranked = priced.select("merchant_id", F.row_number().over(downward).alias("row"), (F.rank().over(downward) - 1).cast("long").alias("above"))
+    above = ranked.join(counts.select("merchant_id", "priced", "k"), "merchant_id").where(F.col("row") == F.col("priced") - F.col("k")).select("merchant_id", "above")
+    high = F.coalesce(F.col("above"), F.lit(0).cast("long")).alias("high_spender")
+    return counts.join(above if split is None else above.unionByName(split), "merchant_id", "left").select("merchant_id", "one_time", "regular", high)
+
+
 def _segment_counts(cards: DataFrame, is_high: F.Column) -> DataFrame:
     return cards.groupBy("merchant_id").agg(
         F.count_if(F.col("txn_count") == 1).alias("one_time"),
@@ -119,17 +158,20 @@ def _with_single_cutoff(cards: DataFrame, cutoff: DataFrame) -> DataFrame:
     return cards.withColumn("_one", F.lit(1)).join(one, "_one", "left").drop("_one")
 
 
-def customer_segments(t: PaymentTables, cutoff: str = "merchant", cards: DataFrame | None = None) -> DataFrame:
+def customer_segments(
+    t: PaymentTables, cutoff: str = "merchant", cards: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """One-time (1 authorization), regular (2-10) and high-spending customers per merchant.
 
     ``cutoff="merchant"`` takes the spend cutoff per merchant;
     ``"platform"`` takes one exact cutoff over every customer;
     ``"approximate"`` takes one sketch-based platform cutoff.
+    ``counts`` may supply the :func:`customer_counts` of ``cards``.
     """
     c = cards if cards is not None else shared_customer_totals(t)
     if cutoff == "merchant":
-        with_cut = _with_merchant_cutoff(c)
-    elif cutoff == "platform":
+        return _merchant_segments(c, counts if counts is not None else share(customer_counts(c)))
+    if cutoff == "platform":
         with_cut = _with_single_cutoff(c, platform_cutoff(c))
     elif cutoff == "approximate":
         with_cut = _with_single_cutoff(c, approximate_platform_cutoff(c))
@@ -155,27 +197,23 @@ def customer_profiles(t: PaymentTables) -> DataFrame:
     )
 
 
-def repeat_analysis(t: PaymentTables, approximate: bool = False, cards: DataFrame | None = None) -> DataFrame:
+def repeat_analysis(
+    t: PaymentTables, approximate: bool = False, cards: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Shares of customers seen more than once and exactly once, and distinct cards.
 
     The null-card customer counts in both rates but not in
     ``total_customers``.  With ``approximate=True`` the distinct-card count
     comes from HyperLogLog sketches (relative error about 1%).
+    ``counts`` may supply :func:`customer_counts`.
     """
-    c = cards if cards is not None else customer_totals(t)
-    distinct_cards = (
-        about_distinct("card_number_masked") if approximate else F.count("card_number_masked")
-    )
-    agg = c.groupBy("merchant_id").agg(
-        F.count("*").alias("customers"),
-        F.count_if(F.col("txn_count") > 1).alias("repeat"),
-        F.count_if(F.col("txn_count") == 1).alias("once"),
-        distinct_cards.alias("total_customers"),
-    )
-    return agg.select(
+    if counts is None:
+        c = cards if cards is not None else customer_totals(t)
+        counts = customer_counts(c, approximate)
+    return counts.select(
         "merchant_id",
         exact.rate(F.col("repeat"), F.col("customers")).alias("repeat_rate"),
-        exact.rate(F.col("once"), F.col("customers")).alias("new_customer_rate"),
+        exact.rate(F.col("one_time"), F.col("customers")).alias("new_customer_rate"),
         F.col("total_customers").cast("long").alias("total_customers"),
     )
 

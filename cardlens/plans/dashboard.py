@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.lineage import as_table, share
+from cardlens.functions.together import together
 from cardlens.operators import base, customers, fraud, health, rules
 from cardlens.operators import industry as industry_mod
 from cardlens.operators.filters import between_dates, for_merchants, period_bounds
@@ -58,7 +59,7 @@ def _listed(df: DataFrame, name: str, fields: list[str], sort_key: F.Column) ->
     """``merchant_id, name``: the rows of ``df`` as a list ordered by ``sort_key``."""
     keyed = df.select("merchant_id", F.struct(sort_key.alias("k"), F.struct(*fields).alias("v")).alias("e"))
     return keyed.groupBy("merchant_id").agg(
-        F.transform(F.array_sort(F.collect_list("e")), lambda x: x["v"]).alias(name)
+        F.sort_array(F.collect_list("e"))["v"].alias(name)
     )
 
 
@@ -91,14 +92,14 @@ def sections(
     if compat and not t.auths_unique:
         t = t.replace(auths=as_table(base.authorizations(t), "unique_auths"), auths_unique=True)
     sums = sums or add_up(t)
-    totals = share(sums.totals())
+    cards = customers.with_mean_spend(sums.cards)
+    totals, counts = together(lambda: share(sums.totals()), lambda: share(customers.customer_counts(cards)))
     hs = health.health_scores(t, compat=True) if compat else health.health_scores(t, totals=totals)
     txn = health.transaction_health(t, totals=totals)
     pricing = health.pricing_signal(t, totals=totals)
     bench = industry_mod.industry_benchmark(t, industry if industry is not None else sums.industries(), totals=totals)
-    cards = customers.with_mean_spend(sums.cards)
-    segs = customers.customer_segments(t, cards=cards)
-    repeat = customers.repeat_analysis(t, cards=cards)
+    segs = customers.customer_segments(t, cards=cards, counts=counts)
+    repeat = customers.repeat_analysis(t, counts=counts)
     monitor = fraud.fraud_monitor(t, totals=totals, events=sums.events)
     hours = sums.hours.select("merchant_id", "hour", F.col("n").alias("transaction_count"), F.col("amount_sum").alias("total_volume"))
     figures = rules.Figures(health=hs, txn_health=txn, pricing=pricing, benchmark=bench, repeat=repeat, monitor=monitor)

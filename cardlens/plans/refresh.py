@@ -2,7 +2,8 @@
 
 The store keeps sums (:mod:`cardlens.operators.sums`), not authorizations. Of
 every authorization only its id, merchant and hour stay, so that a re-delivered
-one counts once and a late fraud event finds its merchant. A refresh adds up the
+one counts once and a late fraud event finds its merchant. The first version keeps
+them as delivered, which needs no shuffle; copies are removed where rows are counted. A refresh adds up the
 new rows, appends their sums, and derives dashboards from the sums of merchants
 with new rows. Of merchants that only share a category code with new sales, just
 the comparison with their industry and the recommendations are renewed. All other
@@ -91,7 +92,7 @@ class DashboardStore:
         t = PaymentTables(merchants=merchants, auths=auths, frauds=frauds.dropDuplicates(["fraud_id"]))
         self._write_sums(version, add_up(t))
         board = dashboard.merchant_dashboards(t, sums=self._sums([version]))
-        return self._commit(version, merchants, base.unique_auths(auths), t.frauds, board)
+        return self._commit(version, merchants, auths, t.frauds, board)
 
     def refresh(self, merchants: DataFrame, new_auths: DataFrame, new_frauds: DataFrame) -> DataFrame:
         """Fold new rows into the store; returns the dashboard table after the refresh."""
@@ -151,7 +152,7 @@ class DashboardStore:
         named = PaymentTables(merchants=merchants, auths=auths, frauds=both.join(auths.select("auth_id"), "auth_id", "left_semi"), auths_unique=True)
         new, late = together(
             lambda: add_up(named),
-            lambda: as_table(known.join(frauds.select("auth_id"), "auth_id", "left_semi"), "authorizations-with-late-events"),
+            lambda: as_table(known.join(frauds.select("auth_id"), "auth_id", "left_semi").distinct(), "authorizations-with-late-events"),
         )
         first = late.where("merchant_id is not null").join(events.join(late.select("auth_id"), "auth_id", "left_semi").select("auth_id"), "auth_id", "left_anti")
         flagged = first.groupBy("merchant_id", "hour").agg(F.count("*").alias("flagged"))
@@ -178,9 +179,13 @@ def _unseen(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 def _folded(sums: Sums, merchants: DataFrame | None = None) -> Sums:
     """One row for each key, of all or of the given merchants."""
     cards, hours, codes, events = [s if merchants is None else s.join(merchants, "merchant_id", "left_semi") for s in (sums.cards, sums.hours, sums.codes, sums.events)]
+    cards, hours = together(
+        lambda: as_table(add(cards, ["merchant_id", "card_number_masked"]), "cards"),
+        lambda: as_table(add_hours(hours, ["merchant_id", "hour"]), "hours"),
+    )
     return Sums(
-        cards=as_table(add(cards, ["merchant_id", "card_number_masked"]), "cards"),
-        hours=add_hours(hours, ["merchant_id", "hour"]),
+        cards=cards,
+        hours=hours,
         codes=add(codes, ["merchant_id", "mcc"]),
         events=add(events, ["merchant_id", "fraud_type"]),
     )

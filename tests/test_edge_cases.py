@@ -96,6 +96,25 @@ def test_kth_smallest_matches_sorting_with_a_hot_group(spark):
         assert sum(v > p75 for v in vals) == sum(v > got[g] for v in vals)
 
 
+def test_only_large_merchants_are_split_to_find_high_spenders(spark, monkeypatch):
+    rnd = random.Random(5)
+    means = {1: [rnd.randint(1, 9) for _ in range(60)], 2: [rnd.randint(1, 9) for _ in range(20)], 3: [4], 4: [None, 3, 5]}
+    auths = [auth(f"{m}-{i}", m, f"c{i}", None if v is None else str(v)) for m, values in means.items() for i, v in enumerate(values)]
+    t = tables(spark, [merchant(m) for m in means], auths)
+    priced = {m: [v for v in values if v is not None] for m, values in means.items()}
+    expected = {m: sum(v > np.percentile(values, 75) for v in values) for m, values in priced.items()}
+    split = []
+
+    def seen(values, *args, **kwargs):
+        split.extend(r.merchant_id for r in values.select("merchant_id").distinct().collect())
+        return kth_smallest(values, *args, **kwargs)
+
+    monkeypatch.setattr(customers, "kth_smallest", seen)
+    assert {m: r.high_spender for m, r in by_id(customers.customer_segments(t)).items()} == expected and split == []
+    monkeypatch.setattr(customers, "SORTED_AT_ONCE", 30)
+    assert {m: r.high_spender for m, r in by_id(customers.customer_segments(t)).items()} == expected and split == [1]
+
+
 def test_equal_means_are_no_high_spenders(spark):
     # One sale of 0.10 and three of 0.10 have the same mean.
     auths = [auth("a", 1, "x", "0.10")] + [auth(f"b{i}", 1, "y", "0.10") for i in range(3)]

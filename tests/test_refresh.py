@@ -60,6 +60,15 @@ def test_new_rows_reach_only_what_they_change(spark, store):
     assert after == rows(dashboard.merchant_dashboards(everything))
 
 
+def test_first_version_is_stored_as_delivered_and_counts_copies_once(spark, store):
+    first = payments(spark, SHOPS, [*SALES, SALES[0], SALES[0]], [])
+    store.initialize(first.merchants, first.auths, first.frauds)
+    assert store._read("auths", store.versions()).count() == len(SALES) + 2
+    more = payments(spark, SHOPS, [SALES[0]], [("f1", "a", "theft", 90)])
+    after = rows(store.refresh(more.merchants, more.auths, more.frauds))
+    assert after == rows(dashboard.merchant_dashboards(payments(spark, SHOPS, SALES, [("f1", "a", "theft", 90)])))
+
+
 def test_another_industry_figure_renews_the_comparison(spark, store):
     first = payments(spark, SHOPS, SALES, [])
     store.initialize(first.merchants, first.auths, first.frauds)
